@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-_V4_TAIL = r"^(.*:)([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+_V4 = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
+_MAPPED = "0" * 80 + "1" * 16
 
 # Networks listed in site configuration are tested inline, one prefix
 # comparison each, up to this many; longer lists are matched with a join.
@@ -25,62 +26,57 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _octets_ok(parts: list[Column]) -> Column:
-    ok = F.lit(True)
-    for p in parts:
-        ok = ok & (p.cast("int") <= 255)
-    return ok
-
-
 def ipv4_to_long(c: Column | str) -> Column:
     """Numeric value of a dotted IPv4 address, null when it is not one."""
-    parts = F.split(F.trim(_col(c)), r"\.", -1)
-    o = [F.get(parts, i) for i in range(4)]
-    ok = F.size(parts) == 4
-    for p in o:
-        ok = ok & (F.length(p) >= 1) & (F.length(p) <= 3) & p.try_cast("int").between(0, 255)
-    value = (o[0].try_cast("bigint") * 16777216 + o[1].try_cast("bigint") * 65536
-             + o[2].try_cast("bigint") * 256 + o[3].try_cast("bigint"))
-    return F.when(ok, value)
+    s = F.trim(_col(c))
+    octets = [F.substring_index(s, ".", 1),
+              F.substring_index(F.substring_index(s, ".", 2), ".", -1),
+              F.substring_index(F.substring_index(s, ".", 3), ".", -1),
+              F.substring_index(s, ".", -1)]
+    o = [x.cast("bigint") for x in octets]
+    ok = s.rlike(_V4)
+    for x in o:
+        ok = ok & (x <= 255)
+    return F.when(ok, o[0] * 16777216 + o[1] * 65536 + o[2] * 256 + o[3])
+
+
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and apply ``body`` to it (a one-element transform)."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _v6_groups(halves: Column) -> Column:
+    """Eight hex groups from an address split at '::', or null when malformed."""
+    lt, rt = F.get(halves, 0), F.get(halves, 1)
+    empty = F.array().cast("array<string>")
+    left = F.when(lt == "", empty).otherwise(F.split(lt, ":", -1))
+    right = F.when(rt.isNull() | (rt == ""), empty).otherwise(F.split(rt, ":", -1))
+    fill = 8 - F.size(left) - F.size(right)
+    return (F.when(F.size(halves) == 1, left)
+            .when((F.size(halves) == 2) & (fill >= 1),
+                  F.concat(left, F.array_repeat(F.lit("0"), fill), right)))
 
 
-def _bits(n: Column, width: int) -> Column:
-    return F.lpad(F.bin(n), width, "0")
+def _v6_bits(groups: Column) -> Column:
+    ok = (F.size(groups) == 8) & F.forall(groups, lambda g: g.rlike("^[0-9a-f]{1,4}$"))
+    return F.when(ok, F.array_join(
+        F.transform(groups, lambda g: F.lpad(F.conv(g, 16, 2), 16, "0")), ""))
+
+
+def ipv6_bits(c: Column | str) -> Column:
+    """128 bits of an IPv6 address in hex-group notation (zone id dropped), or null."""
+    s = F.regexp_replace(F.lower(F.trim(_col(c))), "%.*$", "")
+    return _let(_let(F.split(s, "::", -1), _v6_groups), _v6_bits)
 
 
 def address_bits(c: Column | str) -> Column:
-    """128 bits of an IPv4 or IPv6 address as a '0'/'1' string, or null."""
-    raw = F.lower(F.trim(_col(c)))
-    raw = F.regexp_replace(raw, "%.*$", "")
-    v4 = ipv4_to_long(raw)
-    v4_bits = F.concat(F.lit("0" * 80 + "1" * 16), _bits(v4, 32))
-
-    # An IPv6 address may end in dotted IPv4 (``::ffff:1.2.3.4``): rewrite
-    # that tail as two hex groups first.
-    t = [F.regexp_extract(raw, _V4_TAIL, i) for i in range(2, 6)]
-    tail_ok = raw.rlike(_V4_TAIL) & _octets_ok(t)
-    hi = F.lower(F.hex(t[0].cast("bigint") * 256 + t[1].cast("bigint")))
-    lo = F.lower(F.hex(t[2].cast("bigint") * 256 + t[3].cast("bigint")))
-    s6 = F.when(tail_ok, F.concat(F.regexp_extract(raw, _V4_TAIL, 1), hi, F.lit(":"), lo)) \
-          .otherwise(raw)
-
-    halves = F.split(s6, "::", -1)
-    left_txt = F.get(halves, 0)
-    right_txt = F.get(halves, 1)
-    empty = F.array().cast("array<string>")
-    left = F.when(left_txt == "", empty).otherwise(F.split(left_txt, ":", -1))
-    right = F.when(right_txt.isNull() | (right_txt == ""), empty) \
-             .otherwise(F.split(right_txt, ":", -1))
-    fill = 8 - F.size(left) - F.size(right)
-    groups = F.when(F.size(halves) == 1, left).otherwise(
-        F.concat(left, F.array_repeat(F.lit("0"), F.greatest(fill, F.lit(0))), right))
-    v6_ok = (raw.contains(":") & (F.size(halves) <= 2)
-             & ((F.size(halves) == 1) | (fill >= 1))
-             & (F.size(groups) == 8)
-             & F.forall(groups, lambda g: g.rlike("^[0-9a-f]{1,4}$")))
-    v6_bits = F.array_join(
-        F.transform(groups, lambda g: F.lpad(F.conv(g, 16, 2), 16, "0")), "")
-    return F.when(v4.isNotNull(), v4_bits).when(v6_ok, v6_bits)
+    """128 bits of an IPv4 or IPv6 address as a '0'/'1' string, or null.
+
+    IPv4 becomes the IPv4-mapped IPv6 address ``::ffff:a.b.c.d``.
+    """
+    v4 = ipv4_to_long(c)
+    v4_bits = F.concat(F.lit(_MAPPED), F.lpad(F.bin(v4), 32, "0"))
+    return F.when(v4.isNotNull(), v4_bits).when(_col(c).contains(":"), ipv6_bits(c))
 
 
 @dataclass(frozen=True)
@@ -93,9 +89,6 @@ class Network:
     v4_hi: int | None = None
 
 
-_MAPPED = "0" * 80 + "1" * 16
-
-
 def parse_cidr_text(text: str) -> Network | None:
     """Parse one CIDR (or a bare address) with the same rules as ``address_bits``.
 
@@ -146,17 +139,18 @@ def is_local(c: Column | str, nets: list[Network]) -> Column:
     """
     if len(nets) > INLINE_NETWORKS:
         raise ValueError("too many networks for an inline test; use with_local_flag")
-    v4 = ipv4_to_long(c)
-    v4_test = F.lit(False)
-    for n in nets:
-        if n.v4_lo is not None:
-            v4_test = v4_test | v4.between(n.v4_lo, n.v4_hi)
-    bits = address_bits(c)
-    v6_test = F.lit(False)
-    for n in nets:
-        v6_test = v6_test | bits.startswith(n.prefix)
-    return F.coalesce(F.when(v4.isNotNull(), v4_test)
-                      .when(_col(c).contains(":"), v6_test), F.lit(False))
+    v4_ranges = [(n.v4_lo, n.v4_hi) for n in nets if n.v4_lo is not None]
+    prefixes = F.array(*[F.lit(n.prefix) for n in nets]) if nets else F.array().cast("array<string>")
+
+    def v4_test(v: Column) -> Column:
+        t = F.lit(False)
+        for lo, hi in v4_ranges:
+            t = t | v.between(lo, hi)
+        return t
+
+    v6_test = _let(ipv6_bits(c), lambda b: F.exists(prefixes, lambda p: b.startswith(p)))
+    return F.coalesce(F.when(_col(c).contains(":"), v6_test)
+                      .otherwise(_let(ipv4_to_long(c), v4_test)), F.lit(False))
 
 
 def with_local_flag(df: DataFrame, addr_col: str, nets: list[Network],
@@ -182,3 +176,46 @@ def with_local_flag(df: DataFrame, addr_col: str, nets: list[Network],
                .withColumn("_hit", F.lit(True))
     out = df.join(hits, df[addr_col].eqNullSafe(hits["_addr"]), "left")
     return out.withColumn(out_col, F.coalesce(F.col("_hit"), F.lit(False))).drop("_addr", "_hit")
+
+
+# Reference SQL (DuckDB dialect): the same 128-bit string of an address held
+# in the placeholder {S}, and the CTE ``local_nets(prefix)`` of the site's
+# local networks as bit prefixes. Used by the reference SQL of the queries.
+ADDRESS_BITS_SQL = r"""
+CASE WHEN regexp_full_match({S}, '[0-9]{{1,3}}\.[0-9]{{1,3}}\.[0-9]{{1,3}}\.[0-9]{{1,3}}')
+      AND list_bool_and(list_transform(string_split({S}, '.'), lambda o: o::INT <= 255)) THEN
+  repeat('0', 80) || repeat('1', 16)
+  || array_to_string(list_transform(string_split({S}, '.'), lambda o: lpad(bin(o::INT), 8, '0')), '')
+WHEN {S} LIKE '%:%' AND len(string_split({S}, '::')) <= 2 THEN
+  (SELECT CASE WHEN len(g) = 8 AND list_bool_and(list_transform(g, lambda x: regexp_full_match(x, '[0-9a-f]{{1,4}}')))
+     THEN array_to_string(list_transform(g, lambda x: lpad(bin(('0x' || x)::INT), 16, '0')), '') END
+   FROM (SELECT CASE WHEN len(p) = 1 THEN l
+                     WHEN 8 - len(l) - len(r) >= 1 THEN l || list_transform(range(8 - len(l) - len(r)), lambda x: '0') || r END AS g
+         FROM (SELECT p, CASE WHEN p[1] = '' THEN []::VARCHAR[] ELSE string_split(p[1], ':') END AS l,
+                      CASE WHEN len(p) = 2 AND p[2] <> '' THEN string_split(p[2], ':') ELSE []::VARCHAR[] END AS r
+               FROM (SELECT string_split({S}, '::') AS p))))
+END"""
+
+
+def address_bits_sql(expr: str) -> str:
+    """``ADDRESS_BITS_SQL`` applied to a SQL expression."""
+    return ADDRESS_BITS_SQL.replace("{S}", f"lower(trim({expr}))").replace("{{", "{").replace("}}", "}")
+
+
+LOCAL_NETS_SQL = f"""
+local_nets AS (
+  SELECT DISTINCT left(bits, CASE WHEN strpos(item, ':') > 0 THEN coalesce(plen, 128)
+                                  ELSE 96 + coalesce(plen, 32) END) AS prefix
+  FROM (SELECT item, TRY_CAST(split_part(item, '/', 2) AS INTEGER) AS plen,
+               {address_bits_sql("split_part(item, '/', 1)")} AS bits
+        FROM (SELECT trim(item) AS item FROM site_lists WHERE list_name = 'local_net'))
+  WHERE bits IS NOT NULL)"""
+
+
+def local_addresses_sql(name: str, addr_query: str) -> str:
+    """CTE ``name(addr)``: the local addresses among those ``addr_query`` yields."""
+    return f"""
+{name} AS (
+  SELECT addr FROM (SELECT addr, {address_bits_sql("addr")} AS bits
+                    FROM (SELECT DISTINCT addr FROM ({addr_query}) WHERE addr IS NOT NULL))
+  WHERE EXISTS (SELECT 1 FROM local_nets n WHERE starts_with(bits, n.prefix)))"""

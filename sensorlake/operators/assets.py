@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.addresses import Network, is_local
+from sensorlake.functions.addresses import LOCAL_NETS_SQL, Network, is_local, local_addresses_sql
 from sensorlake.functions.timefn import utc_day
 from sensorlake.operators.traffic import ESTABLISHED
 
@@ -140,3 +140,95 @@ def software_version_changes(http: DataFrame, ssh: DataFrame) -> DataFrame:
             .select("ts", "host", "software_type", "name",
                     F.col("prev_version").alias("old_version"),
                     F.col("version").alias("new_version")))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views.
+_DAY = "(DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER))"
+_EST = "('SF', 'S1', 'S2', 'S3', 'RSTO', 'RSTR')"
+
+KNOWN_HOSTS_SQL = f"""
+WITH {LOCAL_NETS_SQL},
+{local_addresses_sql("loc", "SELECT id_orig_h AS addr FROM conn_log UNION ALL SELECT id_resp_h FROM conn_log")},
+h AS (SELECT ts, id_orig_h AS host FROM conn_log WHERE conn_state IN {_EST}
+      UNION ALL SELECT ts, id_resp_h FROM conn_log WHERE conn_state IN {_EST})
+SELECT {_DAY} AS day, host, min(ts) AS first_seen FROM h
+WHERE host IN (SELECT addr FROM loc) GROUP BY 1, 2
+"""
+
+KNOWN_SERVICES_SQL = f"""
+WITH {LOCAL_NETS_SQL},
+{local_addresses_sql("loc", "SELECT id_resp_h AS addr FROM conn_log")},
+c AS (SELECT * FROM conn_log WHERE id_resp_h IN (SELECT addr FROM loc)
+        AND ((proto = 'tcp' AND conn_state IN {_EST}) OR (proto = 'udp' AND resp_pkts > 0)))
+SELECT {_DAY} AS day, id_resp_h, id_resp_p, proto, min(ts) AS first_seen,
+       coalesce(list_sort(list_distinct(flatten(list(list_filter(
+         list_transform(coalesce(string_split(service, ','), []), lambda x: trim(x)),
+         lambda x: x <> ''))))), []) AS services
+FROM c GROUP BY 1, 2, 3, 4
+"""
+
+KNOWN_CERTS_SQL = f"""
+WITH {LOCAL_NETS_SQL},
+{local_addresses_sql("loc", "SELECT id_resp_h AS addr FROM ssl_log")},
+s AS (SELECT ts, id_resp_h, id_resp_p, cert_chain_fps[1] AS fingerprint FROM ssl_log
+      WHERE len(cert_chain_fps) > 0 AND id_resp_h IN (SELECT addr FROM loc)),
+x AS (SELECT fingerprint, any_value(certificate_subject) AS subject,
+             any_value(certificate_issuer) AS issuer FROM x509_log GROUP BY 1)
+SELECT {_DAY} AS day, id_resp_h, id_resp_p, s.fingerprint, min(ts) AS first_seen,
+       any_value(subject) AS subject, any_value(issuer) AS issuer
+FROM s JOIN x ON s.fingerprint = x.fingerprint GROUP BY 1, 2, 3, 4
+"""
+
+_SIGHTINGS_SQL = r"""
+sightings AS (
+  SELECT ts, id_orig_h AS host, 'http_client' AS software_type,
+         regexp_extract(user_agent, '^([A-Za-z][A-Za-z0-9 ._-]*?)/([0-9][0-9A-Za-z.]*)', 1) AS name,
+         regexp_extract(user_agent, '^([A-Za-z][A-Za-z0-9 ._-]*?)/([0-9][0-9A-Za-z.]*)', 2) AS version
+  FROM http_log WHERE regexp_matches(user_agent, '^([A-Za-z][A-Za-z0-9 ._-]*?)/([0-9][0-9A-Za-z.]*)')
+  UNION ALL
+  SELECT ts, id_orig_h, 'ssh_client',
+         regexp_extract(client, '^SSH-[0-9.]+-([A-Za-z][A-Za-z0-9.]*?)[_-]([0-9][0-9A-Za-z.]*)', 1),
+         regexp_extract(client, '^SSH-[0-9.]+-([A-Za-z][A-Za-z0-9.]*?)[_-]([0-9][0-9A-Za-z.]*)', 2)
+  FROM ssh_log WHERE regexp_matches(client, '^SSH-[0-9.]+-([A-Za-z][A-Za-z0-9.]*?)[_-]([0-9][0-9A-Za-z.]*)')
+  UNION ALL
+  SELECT ts, id_resp_h, 'ssh_server',
+         regexp_extract(server, '^SSH-[0-9.]+-([A-Za-z][A-Za-z0-9.]*?)[_-]([0-9][0-9A-Za-z.]*)', 1),
+         regexp_extract(server, '^SSH-[0-9.]+-([A-Za-z][A-Za-z0-9.]*?)[_-]([0-9][0-9A-Za-z.]*)', 2)
+  FROM ssh_log WHERE regexp_matches(server, '^SSH-[0-9.]+-([A-Za-z][A-Za-z0-9.]*?)[_-]([0-9][0-9A-Za-z.]*)'))"""
+
+SOFTWARE_INVENTORY_SQL = f"""
+WITH {_SIGHTINGS_SQL}
+SELECT host, software_type, name, version, min(ts) AS first_seen, max(ts) AS last_seen,
+       count(*) AS sightings
+FROM sightings GROUP BY 1, 2, 3, 4
+"""
+
+_VKEY = ("list_transform(list_filter(string_split(regexp_extract({v}, '^[0-9.]*', 0), '.'), "
+         "lambda x: x <> ''), lambda x: x::BIGINT)")
+
+
+def _padded(v: str) -> str:
+    key = _VKEY.format(v=v)
+    return f"list_transform(range(8), lambda i: coalesce({key}[i + 1], 0))"
+
+
+VULNERABLE_SOFTWARE_SQL = f"""
+WITH {_SIGHTINGS_SQL}, {LOCAL_NETS_SQL},
+{local_addresses_sql("loc", "SELECT host AS addr FROM sightings")},
+inv AS (SELECT host, name, version, min(ts) AS first_seen FROM sightings
+        WHERE host IN (SELECT addr FROM loc) GROUP BY 1, 2, 3),
+rules AS (SELECT DISTINCT lower(trim(item)) AS rule_name, lo, hi FROM site_lists
+          WHERE list_name = 'vulnerable_software')
+SELECT DISTINCT host, name, version, lo, hi, first_seen
+FROM inv JOIN rules ON lower(inv.name) = rules.rule_name
+WHERE {_padded('version')} >= {_padded('lo')} AND {_padded('version')} < {_padded('hi')}
+"""
+
+SOFTWARE_VERSION_CHANGES_SQL = f"""
+WITH {_SIGHTINGS_SQL},
+s AS (SELECT DISTINCT * FROM sightings),
+p AS (SELECT *, lag(version) OVER (PARTITION BY host, software_type, name ORDER BY ts, version) AS old_version
+      FROM s)
+SELECT ts, host, software_type, name, old_version, version AS new_version
+FROM p WHERE old_version IS NOT NULL AND old_version <> version
+"""

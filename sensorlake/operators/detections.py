@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.addresses import Network, ipv4_to_long, is_local
+from sensorlake.functions.addresses import (LOCAL_NETS_SQL, Network, ipv4_to_long, is_local,
+                                          local_addresses_sql)
 from sensorlake.functions.names import normalize_name
 from sensorlake.functions.timefn import tumbling_start
 from sensorlake.operators.traffic import one_per_uid
@@ -220,3 +221,93 @@ def file_payloads(files: DataFrame) -> DataFrame:
     f = files.filter(F.col("content").isNotNull()).dropDuplicates(["fuid"])
     return f.select("ts", "uid", "fuid", "is_orig",
                     F.col("content").cast("string").alias("payload"))
+
+
+# Reference SQL (DuckDB dialect) with the jobs' default parameters.
+NEW_DEVICES_SQL = """
+SELECT f.ts, f.uid, id_orig_h, id_orig_p, f.id_resp_h, f.id_resp_p, proto,
+       'New device seen: ' || id_orig_h || '-' || CAST(id_orig_p AS VARCHAR) || '/' || proto AS msg
+FROM (SELECT id_orig_h, id_orig_p, proto,
+             min({'ts': ts, 'uid': uid, 'id_resp_h': id_resp_h, 'id_resp_p': id_resp_p}) AS f
+      FROM conn_log GROUP BY 1, 2, 3)
+"""
+
+PLAINTEXT_HTTP_SQL = """
+SELECT ts, uid, id_orig_h, id_orig_p, id_resp_h, id_resp_p,
+       'Plaintext HTTP request: ' || coalesce(method, '-') || ' ' || coalesce(uri, '-') AS msg
+FROM http_log WHERE id_resp_p = 80
+"""
+
+NOTICE_FEED_SQL = f"""
+SELECT ts, uid, id_orig_h, id_orig_p, id_resp_h, id_resp_p, 'NewDevice' AS note, msg
+FROM ({NEW_DEVICES_SQL})
+UNION ALL
+SELECT ts, uid, id_orig_h, id_orig_p, id_resp_h, id_resp_p, 'PlaintextHTTP', msg
+FROM ({PLAINTEXT_HTTP_SQL})
+"""
+
+SSH_BRUTEFORCE_SQL = """
+WITH f AS (SELECT DISTINCT ON (uid) uid, ts, id_orig_h, id_resp_h FROM ssh_log
+           WHERE auth_success = false)
+SELECT to_timestamp(epoch_us(ts) // 3600000000 * 3600) AS window_start,
+       to_timestamp(epoch_us(ts) // 3600000000 * 3600 + 3600) AS window_end,
+       id_orig_h, count(*) AS failures, count(DISTINCT id_resp_h) AS targets
+FROM f GROUP BY 1, 2, 3 HAVING count(*) >= 5
+"""
+
+FTP_ACTIVITY_SQL = """
+SELECT ts, uid, id_orig_h, id_resp_h, command, arg, reply_code FROM ftp_log
+WHERE reply_code BETWEEN 200 AND 299
+  AND upper(trim(command)) IN (SELECT upper(trim(item)) FROM site_lists WHERE list_name = 'ftp_watch')
+"""
+
+_V4_SQL = ("CASE WHEN regexp_full_match({a}, '[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}') "
+           "AND list_bool_and(list_transform(string_split({a}, '.'), lambda o: o::INT <= 255)) THEN "
+           "list_reduce(list_transform(string_split({a}, '.'), lambda o: o::BIGINT), "
+           "lambda x, y: x * 256 + y) END")
+
+SSH_GEO_SQL = f"""
+WITH {LOCAL_NETS_SQL},
+{local_addresses_sql("loc", "SELECT id_orig_h AS addr FROM ssh_log UNION ALL SELECT id_resp_h FROM ssh_log")},
+s AS (SELECT DISTINCT ON (uid) uid, ts, id_orig_h, id_resp_h, auth_success,
+             id_orig_h IN (SELECT addr FROM loc) AS ol, id_resp_h IN (SELECT addr FROM loc) AS rl
+      FROM ssh_log),
+r AS (SELECT uid, ts, auth_success, CASE WHEN ol THEN id_resp_h ELSE id_orig_h END AS remote_h
+      FROM s WHERE ol <> rl),
+g AS (SELECT DISTINCT upper(trim(item)) AS country, {_V4_SQL.format(a="trim(lo)")} AS lo,
+             {_V4_SQL.format(a="trim(hi)")} AS hi
+      FROM site_lists WHERE list_name = 'geo_range'),
+hit AS (SELECT uid, min({{'size': hi - lo, 'country': country}}).country AS country
+        FROM r JOIN g ON {_V4_SQL.format(a="trim(remote_h)")} BETWEEN g.lo AND g.hi GROUP BY uid),
+w AS (SELECT DISTINCT upper(trim(item)) AS country FROM site_lists WHERE list_name = 'watched_country')
+SELECT r.ts, r.uid, r.remote_h, hit.country,
+       coalesce(hit.country IN (SELECT country FROM w), false) AS watched, r.auth_success
+FROM r LEFT JOIN hit ON r.uid = hit.uid
+"""
+
+_NAME = ("(CASE WHEN translate(query, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') LIKE '%.' "
+         "THEN left(translate(query, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), length(query) - 1) "
+         "ELSE translate(query, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') END)")
+
+SSH_INTERESTING_HOSTS_SQL = f"""
+WITH names AS (SELECT DISTINCT {_NAME} AS name, unnest(answers) AS addr FROM dns_log
+               WHERE query IS NOT NULL),
+pats AS (SELECT DISTINCT trim(item) AS pattern FROM site_lists WHERE list_name = 'interesting_hostname'),
+hits AS (SELECT DISTINCT addr, name FROM names, pats WHERE regexp_matches(name, '(?i)' || pattern)),
+s AS (SELECT uid, ts, id_orig_h AS host FROM ssh_log WHERE auth_success
+      UNION ALL SELECT uid, ts, id_resp_h FROM ssh_log WHERE auth_success)
+SELECT uid, min(ts) AS ts, host, name FROM s JOIN hits ON s.host = hits.addr GROUP BY uid, host, name
+"""
+
+FILE_HASHES_SQL = """
+SELECT DISTINCT ON (fuid) fuid, uid, mime_type, CAST(octet_length(content) AS BIGINT) AS size,
+       md5(content) AS md5, sha1(content) AS sha1
+FROM files_log WHERE content IS NOT NULL
+"""
+
+MALWARE_HASH_MATCH_SQL = """
+WITH f AS (SELECT DISTINCT ON (fuid) fuid, ts, uid, id_orig_h, id_resp_h, sha1(content) AS sha1
+           FROM files_log WHERE content IS NOT NULL),
+bad AS (SELECT DISTINCT lower(trim(item)) AS sha1, tag AS family FROM site_lists WHERE list_name = 'bad_sha1')
+SELECT fuid, family, ts, uid, id_orig_h, id_resp_h, f.sha1 FROM f JOIN bad ON f.sha1 = bad.sha1
+"""

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.addresses import Network, is_local
+from sensorlake.functions.addresses import LOCAL_NETS_SQL, Network, is_local, local_addresses_sql
 from sensorlake.functions.names import normalize_name, parent_domain, query_key
 from sensorlake.functions.timefn import utc_day
 from sensorlake.operators.traffic import approx_distinct_exact_small
@@ -136,3 +136,53 @@ def approx_top_dns_queries(dns: DataFrame, share: float = 0.01, k: int = 400) ->
     exact = (names.join(F.broadcast(cand_df), "query", "left_semi")
              .groupBy("query").agg(F.count(F.lit(1)).cast("double").alias("est_count")))
     return exact.filter(F.col("est_count") >= F.lit(bound))
+
+
+# Reference SQL (DuckDB dialect) with the jobs' default parameters. ``_NAME``
+# lower-cases ASCII letters of query and drops one trailing dot.
+_DAY = "(DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER))"
+_LOW = ("translate(query, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')")
+_NAME = f"(CASE WHEN {_LOW} LIKE '%.' THEN left({_LOW}, length({_LOW}) - 1) ELSE {_LOW} END)"
+
+DNS_NXDOMAIN_BY_HOST_SQL = f"""
+SELECT {_DAY} AS day, id_orig_h, count(*) AS requests,
+       count(*) FILTER (WHERE rcode_name = 'NXDOMAIN') AS nxdomain,
+       count(DISTINCT CASE WHEN rcode_name = 'NXDOMAIN' THEN {_NAME} END) AS nx_names
+FROM dns_log GROUP BY 1, 2
+"""
+
+NEWLY_SEEN_DOMAINS_SQL = f"""
+WITH d AS (SELECT ts, id_orig_h, {_NAME} AS name FROM dns_log WHERE query IS NOT NULL),
+f AS (SELECT name, min(ts) AS first_seen, count(*) AS total_requests FROM d GROUP BY name)
+SELECT f.name, f.first_seen,
+       (DATE '1970-01-01' + CAST(epoch_us(f.first_seen) // 86400000000 AS INTEGER)) AS first_day,
+       (SELECT count(DISTINCT d.id_orig_h) FROM d WHERE d.name = f.name
+          AND epoch_us(d.ts) // 86400000000 = epoch_us(f.first_seen) // 86400000000) AS clients_first_day,
+       f.total_requests
+FROM f
+"""
+
+DNS_TUNNELING_SUSPECTS_SQL = f"""
+WITH d AS (SELECT id_orig_h, {_NAME} AS name FROM dns_log WHERE query IS NOT NULL),
+l AS (SELECT id_orig_h, name,
+             CASE WHEN len(string_split(name, '.')) <= 2 THEN name
+                  ELSE array_to_string(string_split(name, '.')[-2:], '.') END AS parent
+      FROM d WHERE length(name) >= 52)
+SELECT id_orig_h, parent, count(*) AS long_queries, count(DISTINCT name) AS distinct_long,
+       CAST(max(length(name)) AS INTEGER) AS max_length
+FROM l GROUP BY 1, 2 HAVING count(*) >= 10
+"""
+
+EXTERNAL_DNS_NAMES_SQL = f"""
+WITH {LOCAL_NETS_SQL},
+{local_addresses_sql("loc", "SELECT unnest(answers) AS addr FROM dns_log")},
+zones AS (SELECT DISTINCT CASE WHEN z LIKE '%.' THEN left(z, length(z) - 1) ELSE z END AS zone
+          FROM (SELECT translate(trim(item), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS z
+                FROM site_lists WHERE list_name = 'local_zone')),
+d AS (SELECT ts, {_NAME} AS query, list_distinct(answers) AS answers FROM dns_log
+      WHERE query IS NOT NULL),
+e AS (SELECT ts, query, unnest(answers) AS answer FROM d
+      WHERE NOT EXISTS (SELECT 1 FROM zones WHERE d.query = zone OR d.query LIKE '%.' || zone))
+SELECT query, answer, min(ts) AS first_seen, count(*) AS requests
+FROM e WHERE answer IN (SELECT addr FROM loc) GROUP BY 1, 2
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.names import normalize_name
+from sensorlake.operators import detections
 from sensorlake.operators.detections import NOTICE_COLUMNS
 from sensorlake.operators.traffic import one_per_uid
 
@@ -83,3 +84,36 @@ def http_with_conn(http: DataFrame, conn: DataFrame) -> DataFrame:
     return h.join(c, "uid", "left").select(
         "uid", "trans_depth", "ts", "method", "host", "uri", "status_code",
         "duration", "orig_bytes", "resp_bytes", "conn_state")
+
+
+# Reference SQL (DuckDB dialect): DuckDB's ASOF join over answers reduced to
+# the smallest name per (address, time).
+_ANSWERS_SQL = """
+ans AS (SELECT addr, ts, min(name) AS name FROM (
+          SELECT ts, CASE WHEN translate(query, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') LIKE '%.'
+                          THEN left(translate(query, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), length(query) - 1)
+                          ELSE translate(query, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') END AS name,
+                 unnest(list_distinct(answers)) AS addr
+          FROM dns_log WHERE query IS NOT NULL) GROUP BY addr, ts)"""
+
+NOTICE_HOSTNAMES_SQL = f"""
+WITH {_ANSWERS_SQL},
+n AS ({detections.NOTICE_FEED_SQL}),
+o AS (SELECT n.*, a.name AS orig_name FROM n ASOF LEFT JOIN ans a ON n.id_orig_h = a.addr AND n.ts >= a.ts)
+SELECT o.ts, uid, id_orig_h, id_orig_p, id_resp_h, id_resp_p, note, msg, orig_name, b.name AS resp_name
+FROM o ASOF LEFT JOIN ans b ON o.id_resp_h = b.addr AND o.ts >= b.ts
+"""
+
+CONN_DESTINATION_NAMES_SQL = f"""
+WITH {_ANSWERS_SQL},
+c AS (SELECT DISTINCT ON (uid) uid, ts, id_resp_h, id_resp_p FROM conn_log)
+SELECT uid, c.ts, id_resp_h, id_resp_p, a.name AS resp_name
+FROM c ASOF LEFT JOIN ans a ON c.id_resp_h = a.addr AND c.ts >= a.ts
+"""
+
+HTTP_WITH_CONN_SQL = """
+WITH h AS (SELECT DISTINCT ON (uid, trans_depth) * FROM http_log),
+c AS (SELECT DISTINCT ON (uid) uid, duration, orig_bytes, resp_bytes, conn_state FROM conn_log)
+SELECT h.uid, trans_depth, ts, method, host, uri, status_code, duration, orig_bytes, resp_bytes, conn_state
+FROM h LEFT JOIN c ON h.uid = c.uid
+"""

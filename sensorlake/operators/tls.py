@@ -77,3 +77,56 @@ def tls_sessions_by_certificate(ssl: DataFrame, x509: DataFrame) -> DataFrame:
     subj = x509.groupBy("fingerprint").agg(F.first("certificate_subject").alias("subject"))
     return g.join(subj, "fingerprint", "left").select(
         "fingerprint", "sessions", "server_names", "first_seen", "last_seen", "subject")
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views.
+_CERTS = """
+certs AS (SELECT fingerprint, any_value(certificate_subject) AS subject,
+                 any_value(certificate_issuer) AS issuer,
+                 any_value(certificate_not_valid_before) AS nvb,
+                 any_value(certificate_not_valid_after) AS nva
+          FROM x509_log GROUP BY 1)"""
+
+CERTIFICATE_CHECKS_SQL = f"""
+WITH {_CERTS},
+s AS (SELECT DISTINCT ON (uid) uid, ts, id_resp_h, server_name,
+             CASE WHEN len(cert_chain_fps) > 0 THEN cert_chain_fps[1] END AS fingerprint
+      FROM ssl_log WHERE resumed = false),
+j AS (SELECT s.*, certs.subject, certs.issuer, certs.nvb, certs.nva,
+             CASE WHEN certs.subject IS NULL THEN 'missing'
+                  WHEN s.ts > certs.nva THEN 'expired'
+                  WHEN s.ts < certs.nvb THEN 'not_yet_valid'
+                  WHEN certs.subject = certs.issuer THEN 'self_signed' END AS status
+      FROM s LEFT JOIN certs ON s.fingerprint = certs.fingerprint)
+SELECT ts, uid, id_resp_h, server_name, fingerprint, status FROM j WHERE status IS NOT NULL
+"""
+
+HOST_CERTS_ONLY_SQL = """
+SELECT ts, fingerprint, certificate_subject, certificate_issuer, certificate_not_valid_before,
+       certificate_not_valid_after, san_dns
+FROM x509_log WHERE host_cert
+"""
+
+CERTIFICATE_EXPIRY_SOON_SQL = """
+WITH r AS (SELECT max(ts) AS r FROM x509_log),
+c AS (SELECT fingerprint, any_value(certificate_subject) AS subject,
+             any_value(certificate_not_valid_after) AS not_valid_after, max(ts) AS last_seen
+      FROM x509_log WHERE host_cert GROUP BY 1)
+SELECT fingerprint, subject, not_valid_after, last_seen,
+       CAST(floor((epoch_us(not_valid_after) - epoch_us(r)) / 86400000000) AS INTEGER) AS days_left
+FROM c, r
+WHERE not_valid_after >= r AND epoch_us(not_valid_after) <= epoch_us(r) + 30 * 86400000000
+"""
+
+TLS_SESSIONS_BY_CERTIFICATE_SQL = """
+WITH s AS (SELECT DISTINCT ON (uid) uid, ts, server_name, cert_chain_fps[1] AS fingerprint
+           FROM ssl_log WHERE len(cert_chain_fps) > 0),
+g AS (SELECT fingerprint, count(*) AS sessions,
+             list_sort(list_distinct(list(lower(server_name)) FILTER (WHERE server_name IS NOT NULL)))
+               AS server_names,
+             min(ts) AS first_seen, max(ts) AS last_seen FROM s GROUP BY 1),
+x AS (SELECT fingerprint, any_value(certificate_subject) AS subject FROM x509_log GROUP BY 1)
+SELECT g.fingerprint, sessions, coalesce(server_names, []) AS server_names, first_seen, last_seen,
+       x.subject
+FROM g LEFT JOIN x ON g.fingerprint = x.fingerprint
+"""

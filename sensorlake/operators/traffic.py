@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.addresses import Network, is_local
+from sensorlake.functions.addresses import LOCAL_NETS_SQL, Network, is_local, local_addresses_sql
 from sensorlake.functions.timefn import nearest_bucket, utc_day
 
 ESTABLISHED = ("SF", "S1", "S2", "S3", "RSTO", "RSTR")
@@ -260,3 +260,99 @@ def conn_sample_by_service(conn: DataFrame, fraction: float = 0.01, seed: int =
     c = one_per_uid(conn.select("uid", "ts", "id_orig_h", "id_resp_h", "id_resp_p", "service",
                                 "orig_bytes", "resp_bytes"))
     return c.withColumn("_h", h).filter(u < F.lit(float(fraction))).drop("_h")
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views, with the
+# jobs' default parameters. ``_DAY`` is the UTC date of ts.
+_DAY = "(DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER))"
+_LOCAL_CONN = (LOCAL_NETS_SQL + "," + local_addresses_sql(
+    "loc", "SELECT id_orig_h AS addr FROM conn_log UNION ALL SELECT id_resp_h FROM conn_log"))
+
+DAILY_HOST_TRAFFIC_SQL = f"""
+WITH {_LOCAL_CONN},
+c AS (SELECT DISTINCT ON (uid) uid, ts, id_orig_h, id_resp_h,
+             coalesce(orig_bytes, 0) AS ob, coalesce(resp_bytes, 0) AS rb FROM conn_log),
+e AS (
+  SELECT {_DAY} AS day, id_orig_h AS host,
+         CASE WHEN id_orig_h = id_resp_h THEN ob + rb ELSE ob END AS bo,
+         CASE WHEN id_orig_h = id_resp_h THEN ob + rb ELSE rb END AS bi
+  FROM c WHERE id_orig_h IN (SELECT addr FROM loc)
+  UNION ALL
+  SELECT {_DAY}, id_resp_h, rb, ob FROM c
+  WHERE id_resp_h IN (SELECT addr FROM loc) AND id_resp_h <> id_orig_h)
+SELECT day, host, CAST(sum(bo) AS BIGINT) AS bytes_out, CAST(sum(bi) AS BIGINT) AS bytes_in,
+       count(*) AS connections
+FROM e GROUP BY day, host
+"""
+
+TOP_TALKERS_PER_DAY_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (uid) * FROM conn_log),
+g AS (SELECT {_DAY} AS day, id_orig_h,
+             CAST(sum(coalesce(orig_bytes, 0) + coalesce(resp_bytes, 0)) AS BIGINT) AS total_bytes
+      FROM c GROUP BY 1, 2)
+SELECT day, CAST(rank AS INTEGER) AS rank, id_orig_h, total_bytes FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY total_bytes DESC, id_orig_h) AS rank FROM g)
+WHERE rank <= 10
+"""
+
+FAILED_CONNECTION_RATE_SQL = """
+WITH c AS (SELECT DISTINCT ON (uid) * FROM conn_log)
+SELECT id_orig_h, count(*) AS attempts, count(*) FILTER (WHERE conn_state IN ('S0', 'REJ')) AS failed,
+       count(*) FILTER (WHERE conn_state IN ('S0', 'REJ')) / count(*) AS failed_ratio
+FROM c GROUP BY id_orig_h HAVING count(*) >= 20
+"""
+
+LONG_CONNECTIONS_SQL = """
+SELECT DISTINCT ON (uid) uid, ts, id_orig_h, id_resp_h, id_resp_p, proto, duration,
+       CAST(coalesce(orig_bytes, 0) + coalesce(resp_bytes, 0) AS BIGINT) AS total_bytes
+FROM conn_log WHERE duration >= 3600
+"""
+
+SERVICE_PORT_ROLLUP_SQL = """
+SELECT CASE grouping(proto, id_resp_p) WHEN 0 THEN 'port' WHEN 1 THEN 'proto' ELSE 'all' END AS level,
+       proto, id_resp_p, count(*) AS connections,
+       CAST(coalesce(sum(coalesce(orig_bytes, 0) + coalesce(resp_bytes, 0)), 0) AS BIGINT) AS bytes,
+       count(DISTINCT id_orig_h) AS hosts
+FROM conn_log GROUP BY ROLLUP (proto, id_resp_p)
+"""
+
+CAPTURE_LOSS_SQL = """
+SELECT (epoch_us(ts) + 450000000) // 900000000 * 900 AS time,
+       CAST(sum(missed_bytes) AS BIGINT) AS missed_bytes,
+       CAST(coalesce(sum(orig_bytes), 0) + coalesce(sum(resp_bytes), 0) AS BIGINT) AS total_bytes,
+       CASE WHEN coalesce(sum(orig_bytes), 0) + coalesce(sum(resp_bytes), 0) <> 0
+            THEN sum(missed_bytes) / (coalesce(sum(orig_bytes), 0) + coalesce(sum(resp_bytes), 0)) END
+         AS loss_ratio
+FROM conn_log GROUP BY 1
+"""
+
+IMPORT_LAG_HISTOGRAM_SQL = f"""
+SELECT log_date, CAST(log_date - {_DAY} AS INTEGER) AS lag_days, count(*) AS rows,
+       CAST(coalesce(sum(coalesce(orig_bytes, 0) + coalesce(resp_bytes, 0)), 0) AS BIGINT) AS late_bytes
+FROM conn_log GROUP BY 1, 2
+"""
+
+DEDUP_CONNECTIONS_SQL = "SELECT DISTINCT ON (uid) * FROM conn_log"
+
+BEACONING_CANDIDATES_SQL = """
+WITH c AS (SELECT DISTINCT ON (uid) uid, ts, id_orig_h, id_resp_h, id_resp_p FROM conn_log),
+g AS (SELECT *, (epoch_us(ts) - lag(epoch_us(ts)) OVER (
+                  PARTITION BY id_orig_h, id_resp_h, id_resp_p ORDER BY ts)) / 1e6 AS gap FROM c),
+s AS (SELECT id_orig_h, id_resp_h, id_resp_p, count(*) AS connections, avg(gap) AS mean_gap_s,
+             stddev_pop(gap) AS sd FROM g GROUP BY 1, 2, 3)
+SELECT id_orig_h, id_resp_h, id_resp_p, connections, mean_gap_s, sd / mean_gap_s AS cv
+FROM s WHERE connections >= 20 AND mean_gap_s >= 10 AND sd / mean_gap_s <= 0.1
+"""
+
+HOST_ACTIVITY_SESSIONS_SQL = """
+WITH c AS (SELECT DISTINCT ON (uid) * FROM conn_log),
+f AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL
+                       OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 1800000000 THEN 1 ELSE 0 END AS st
+      FROM c WINDOW w AS (PARTITION BY id_orig_h ORDER BY ts)),
+s AS (SELECT *, sum(st) OVER (PARTITION BY id_orig_h ORDER BY ts
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM f)
+SELECT id_orig_h, min(ts) AS session_start, max(ts) AS session_end, count(*) AS connections,
+       CAST(sum(coalesce(orig_bytes, 0) + coalesce(resp_bytes, 0)) AS BIGINT) AS bytes,
+       count(DISTINCT id_resp_h) AS destinations
+FROM s GROUP BY id_orig_h, sid
+"""
