@@ -51,22 +51,26 @@ def pending_log_files(archive: DataFrame, ledger: DataFrame) -> DataFrame:
                       "left_anti")
 
 
-def select_recent_days(files: DataFrame, days: int | None) -> DataFrame:
+def select_recent_days(files: DataFrame, days: int | None,
+                       all_files: DataFrame | None = None) -> DataFrame:
     """Keep files in the ``days`` newest date folders of each archive root.
 
-    A folder counts when it is a valid date and holds at least one file
-    directly. ``None`` or 0 keeps every folder; a negative value is an error.
+    A folder counts when it is a valid date and directly holds at least one
+    file of ``all_files`` (any name; by default ``files``). ``None`` or 0 keeps
+    every folder; a negative value is an error.
     """
     if days is None or days == 0:
         return files
     if days < 0:
         raise ValueError(f"days must not be negative: {days}")
-    folders = (files.filter(F.col("log_date").isNotNull())
-               .select(A.archive_root(F.col("path")).alias("_root"), "log_date").distinct())
+    listing = all_files if all_files is not None else files
+    folders = (listing.select(A.archive_root(F.col("path")).alias("_root"),
+                              A.folder_date(F.col("path")).alias("log_date"))
+               .filter(F.col("log_date").isNotNull()).distinct())
     w = Window.partitionBy("_root").orderBy(F.desc("log_date"))
     kept = folders.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= days).drop("_n")
     return (files.withColumn("_root", A.archive_root(F.col("path")))
-            .join(kept, ["_root", "log_date"], "left_semi").drop("_root"))
+            .join(F.broadcast(kept), ["_root", "log_date"], "left_semi").drop("_root"))
 
 
 def select_folder(files: DataFrame, folder: str) -> DataFrame:
@@ -114,7 +118,7 @@ def import_archive(spark: SparkSession, archive: DataFrame, ledger: DataFrame, w
         if files.limit(1).count() == 0:
             raise FileNotFoundError(f"no archive files in folder {folder}")
     else:
-        files = select_recent_days(files, days)
+        files = select_recent_days(files, days, archive.select("path"))
     status = file_status(files, ledger)
 
     staging = f"{warehouse}/_staging/run_id={run_id}"
