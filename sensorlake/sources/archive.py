@@ -28,9 +28,12 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """List every file below ``root`` with its bytes, in the archive shape.
 
     Rotated names contain colons, which Hadoop paths reject inside globs, so
-    the folder is listed recursively instead of globbed.
+    the folder is listed recursively instead of globbed, and local files are
+    read without the checksum layer, whose side files cannot carry such names.
     """
-    df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root))
+    df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+          .option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+          .option("fs.file.impl.disable.cache", "true").load(root))
     return df.select("path", F.col("modificationTime").alias("modification_time"),
                      "length", "content")
 
