@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.functions.addresses import local_networks
-from sensorlake.operators import assets, detections, dns, enrich, tls, traffic
+from sensorlake.operators import assets, detections, dns, enrich, graph, scoring, tls, traffic
 from sensorlake.operators.dns import local_zones
 from sensorlake.session import new_run_dir
 from sensorlake.tables import load
@@ -211,3 +211,33 @@ def conn_destination_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def http_with_conn(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.http_with_conn(load(spark, data_dir, "http_log"), load(spark, data_dir, "conn_log"))
+
+
+def internal_host_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.internal_host_components(load(spark, data_dir, "conn_log"), _nets(spark, data_dir))
+
+
+def host_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.host_pagerank(load(spark, data_dir, "conn_log"))
+
+
+def lateral_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.lateral_reach(load(spark, data_dir, "ssh_log"), load(spark, data_dir, "conn_log"),
+                               _nets(spark, data_dir))
+
+
+def host_role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.host_role_clusters(load(spark, data_dir, "conn_log"), load(spark, data_dir, "dns_log"),
+                                      load(spark, data_dir, "http_log"))
+
+
+def conn_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.conn_anomaly_scores(load(spark, data_dir, "conn_log"))
+
+
+def dga_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.dga_domain_scores(load(spark, data_dir, "dns_log"))
+
+
+def traffic_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.traffic_volume_forecast(load(spark, data_dir, "conn_log"), _nets(spark, data_dir))
