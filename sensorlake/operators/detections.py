@@ -108,7 +108,7 @@ def injection_roles(flagged: DataFrame, window_s: int) -> DataFrame:
 def sql_injection(http: DataFrame, window_s: int = 3600, threshold: int = 5) -> DataFrame:
     """Attackers and victims with at least ``threshold`` flagged requests per window."""
     flagged = sql_injection_requests(
-        http.dropDuplicates(["uid", "trans_depth"]))
+        http.select("ts", "uid", "trans_depth", "id_orig_h", "id_resp_h", "uri").distinct())
     return (injection_roles(flagged, window_s)
             .groupBy("window_start", "role", "host").agg(F.count(F.lit(1)).alias("requests"))
             .filter(F.col("requests") >= threshold))
@@ -185,7 +185,7 @@ def ssh_interesting_hosts(ssh: DataFrame, dns: DataFrame, site_lists: DataFrame)
 
 def file_hashes(files: DataFrame) -> DataFrame:
     """MD5, SHA-1 and size of every extracted file, one row per fuid."""
-    f = files.filter(F.col("content").isNotNull()).dropDuplicates(["fuid"])
+    f = files.filter(F.col("content").isNotNull()).select("fuid", "uid", "mime_type", "content").distinct()
     return f.select("fuid", "uid", "mime_type",
                     F.length("content").cast("bigint").alias("size"),
                     F.md5("content").alias("md5"), F.sha1("content").alias("sha1"))
@@ -195,8 +195,8 @@ def malware_hash_match(files: DataFrame, site_lists: DataFrame) -> DataFrame:
     """Extracted files whose SHA-1 is on the known-bad list, per malware family."""
     bad = (site_lists.filter(F.col("list_name") == "bad_sha1")
            .select(F.lower(F.trim("item")).alias("sha1"), F.col("tag").alias("family")).distinct())
-    f = (files.filter(F.col("content").isNotNull()).dropDuplicates(["fuid"])
-         .select("fuid", "ts", "uid", "id_orig_h", "id_resp_h", F.sha1("content").alias("sha1")))
+    f = (files.filter(F.col("content").isNotNull())
+         .select("fuid", "ts", "uid", "id_orig_h", "id_resp_h", F.sha1("content").alias("sha1")).distinct())
     return f.join(F.broadcast(bad), "sha1").select(
         "fuid", "family", "ts", "uid", "id_orig_h", "id_resp_h", "sha1")
 
@@ -218,7 +218,7 @@ def shell_signatures(payloads: DataFrame, site_lists: DataFrame) -> DataFrame:
 
 def file_payloads(files: DataFrame) -> DataFrame:
     """Extracted file bytes read as UTF-8 payload text, one row per fuid."""
-    f = files.filter(F.col("content").isNotNull()).dropDuplicates(["fuid"])
+    f = files.filter(F.col("content").isNotNull()).select("ts", "uid", "fuid", "is_orig", "content").distinct()
     return f.select("ts", "uid", "fuid", "is_orig",
                     F.col("content").cast("string").alias("payload"))
 

@@ -78,8 +78,7 @@ def conn_destination_names(conn: DataFrame, dns: DataFrame) -> DataFrame:
 
 def http_with_conn(http: DataFrame, conn: DataFrame) -> DataFrame:
     """Each request (one per uid and depth) with its connection's bytes and state."""
-    h = http.dropDuplicates(["uid", "trans_depth"]).select(
-        "uid", "trans_depth", "ts", "method", "host", "uri", "status_code")
+    h = http.select("uid", "trans_depth", "ts", "method", "host", "uri", "status_code").distinct()
     c = one_per_uid(conn.select("uid", "duration", "orig_bytes", "resp_bytes", "conn_state"))
     return h.join(c, "uid", "left").select(
         "uid", "trans_depth", "ts", "method", "host", "uri", "status_code",

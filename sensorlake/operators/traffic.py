@@ -1,8 +1,8 @@
 """Connection-log analytics: per-host traffic, failures, rollups, timing patterns.
 
 Most jobs count a connection once: rows sharing a ``uid`` are copies from a
-file imported twice, so ``one_per_uid`` removes them with one shuffle on the
-uid (a high-cardinality key, so no skew). Aggregates are additive where
+file imported twice, so ``one_per_uid`` removes them with one hash-aggregate
+shuffle (the key includes the uid, a high-cardinality value, so no skew). Aggregates are additive where
 possible so Spark combines them map-side before any shuffle, which keeps a
 host that owns a large share of the rows from overloading one task.
 """
@@ -19,8 +19,14 @@ ESTABLISHED = ("SF", "S1", "S2", "S3", "RSTO", "RSTR")
 
 
 def one_per_uid(df: DataFrame) -> DataFrame:
-    """One row per connection uid (copies of a uid are identical rows)."""
-    return df.dropDuplicates(["uid"])
+    """One row per connection uid.
+
+    Rows sharing a uid are identical copies, so removing duplicate rows of the
+    selected columns keeps exactly one per uid. A plain hash aggregate does it;
+    ``dropDuplicates(["uid"])`` would need a sort-based aggregate for its
+    string columns.
+    """
+    return df.distinct()
 
 
 def _bytes(c: str):
