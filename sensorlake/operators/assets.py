@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.addresses import LOCAL_NETS_SQL, Network, is_local, local_addresses_sql
 from sensorlake.functions.timefn import utc_day
 from sensorlake.operators.traffic import ESTABLISHED
+from sensorlake.session import bounded_broadcast
 
 # Software banners: an HTTP user agent ``Name/1.2`` and an SSH banner
 # ``SSH-2.0-Name_1.2``; group 1 is the product, group 2 its version.
@@ -97,7 +98,7 @@ def vulnerable_software(http: DataFrame, ssh: DataFrame, site_lists: DataFrame,
            .groupBy("host", "name", "version").agg(F.min("first_seen").alias("first_seen")))
     rules = (site_lists.filter(F.col("list_name") == "vulnerable_software")
              .select(F.lower(F.trim("item")).alias("rule_name"), "lo", "hi").distinct())
-    j = inv.join(F.broadcast(rules), F.lower(inv["name"]) == rules["rule_name"])
+    j = inv.join(bounded_broadcast(rules), F.lower(inv["name"]) == rules["rule_name"])
     width = F.greatest(_n_parts(F.col("version")), _n_parts(F.col("lo")), _n_parts(F.col("hi")),
                        F.lit(1))
     vk, lk, hk = (version_key(F.col(c), width) for c in ("version", "lo", "hi"))

@@ -15,6 +15,7 @@ from sensorlake.functions.addresses import (LOCAL_NETS_SQL, Network, ipv4_to_lon
 from sensorlake.functions.names import normalize_name
 from sensorlake.functions.timefn import tumbling_start
 from sensorlake.operators.traffic import one_per_uid
+from sensorlake.session import bounded_broadcast
 
 NOTICE_COLUMNS = ["ts", "uid", "id_orig_h", "id_orig_p", "id_resp_h", "id_resp_p", "note", "msg"]
 
@@ -120,7 +121,7 @@ def ftp_activity(ftp: DataFrame, site_lists: DataFrame) -> DataFrame:
              .select(F.upper(F.trim("item")).alias("cmd")).distinct())
     f = ftp.filter(F.col("reply_code").between(200, 299)) \
            .withColumn("cmd", F.upper(F.trim("command")))
-    return (f.join(F.broadcast(watch), "cmd", "left_semi")
+    return (f.join(bounded_broadcast(watch), "cmd", "left_semi")
             .select("ts", "uid", "id_orig_h", "id_resp_h", "command", "arg", "reply_code"))
 
 
@@ -148,7 +149,7 @@ def ssh_geo(ssh: DataFrame, site_lists: DataFrame, nets: list[Network]) -> DataF
          .withColumn("ip", ipv4_to_long("remote_h"))
          .withColumn("bin", F.shiftright("ip", 16)))
     ranges = geo_ranges(site_lists)
-    hits = (s.join(F.broadcast(ranges), "bin")
+    hits = (s.join(bounded_broadcast(ranges), "bin")
             .filter(F.col("ip").between(F.col("lo"), F.col("hi")))
             .groupBy("uid").agg(F.min(F.struct((F.col("hi") - F.col("lo")).alias("size"),
                                                "country")).alias("m"))
@@ -156,7 +157,7 @@ def ssh_geo(ssh: DataFrame, site_lists: DataFrame, nets: list[Network]) -> DataF
     watched = (site_lists.filter(F.col("list_name") == "watched_country")
                .select(F.upper(F.trim("item")).alias("country")).distinct()
                .withColumn("watched", F.lit(True)))
-    out = s.join(hits, "uid", "left").join(F.broadcast(watched), "country", "left")
+    out = s.join(hits, "uid", "left").join(bounded_broadcast(watched), "country", "left")
     return out.select("ts", "uid", "remote_h", "country",
                       F.coalesce("watched", F.lit(False)).alias("watched"), "auth_success")
 
@@ -174,7 +175,7 @@ def ssh_interesting_hosts(ssh: DataFrame, dns: DataFrame, site_lists: DataFrame)
     pats = (site_lists.filter(F.col("list_name") == "interesting_hostname")
             .select(F.trim("item").alias("pattern")).distinct())
     names = address_names(dns)
-    hits = (names.join(F.broadcast(pats), F.expr("name rlike concat('(?i)', pattern)"))
+    hits = (names.join(bounded_broadcast(pats), F.expr("name rlike concat('(?i)', pattern)"))
             .select("addr", "name").distinct())
     s = (ssh.filter(F.col("auth_success") == F.lit(True))
          .select("uid", "ts", F.explode(F.array_distinct(F.array("id_orig_h", "id_resp_h"))).alias("host")))
@@ -197,7 +198,7 @@ def malware_hash_match(files: DataFrame, site_lists: DataFrame) -> DataFrame:
            .select(F.lower(F.trim("item")).alias("sha1"), F.col("tag").alias("family")).distinct())
     f = (files.filter(F.col("content").isNotNull())
          .select("fuid", "ts", "uid", "id_orig_h", "id_resp_h", F.sha1("content").alias("sha1")).distinct())
-    return f.join(F.broadcast(bad), "sha1").select(
+    return f.join(bounded_broadcast(bad), "sha1").select(
         "fuid", "family", "ts", "uid", "id_orig_h", "id_resp_h", "sha1")
 
 
@@ -210,7 +211,7 @@ def shell_signatures(payloads: DataFrame, site_lists: DataFrame) -> DataFrame:
     sigs = (site_lists.filter(F.col("list_name") == "shell_signature")
             .select(F.trim("item").alias("signature"), F.col("lo").alias("pattern"))
             .filter(F.col("pattern").isNotNull()).distinct())
-    j = payloads.join(F.broadcast(sigs), F.expr("payload rlike pattern"))
+    j = payloads.join(bounded_broadcast(sigs), F.expr("payload rlike pattern"))
     return j.select("ts", "uid", "fuid",
                     F.when(F.col("is_orig"), "orig_to_resp").otherwise("resp_to_orig").alias("direction"),
                     "signature", F.expr("regexp_extract(payload, pattern, 0)").alias("matched"))

@@ -100,36 +100,41 @@ def _misra_gries(k: int):
     Each Arrow batch is counted exactly with pandas, merged into the running
     summary, and the summary is cut back to ``k`` counters by subtracting the
     (k+1)-th largest count, which undercounts any name by at most n/(k+1).
+    A last row with a null name carries the partition's row count.
     """
     def run(batches):
         summary = pd.Series(dtype="int64")
+        rows = 0
         for b in batches:
+            rows += len(b)
             vc = b["query"].value_counts()
             summary = summary.add(vc, fill_value=0)
             if len(summary) > k:
                 cut = summary.nlargest(k + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"query": summary.index.astype(str),
-                            "counter": summary.values.astype("int64")})
+        names = [str(x) for x in summary.index] + [None]
+        yield pd.DataFrame({"query": names,
+                            "counter": list(summary.values.astype("int64")) + [rows]})
     return run
 
 
 def approx_top_dns_queries(dns: DataFrame, share: float = 0.01, k: int = 400) -> DataFrame:
     """Names holding at least ``share`` of all rows, found with bounded memory.
 
-    Every partition keeps a Misra-Gries summary of ``k`` counters; summed
-    counters undercount by at most N/(k+1). Names whose summed counter reaches
-    ``0.75 * share * N`` (at most 1/(0.75 share) of them) are recounted
-    exactly in a second pass through a broadcast semi-join, and those whose
-    exact count reaches the same bound are returned.
+    One pass builds a Misra-Gries summary of ``k`` counters per partition
+    (plus its row count); summed counters undercount by at most N/(k+1).
+    Names whose summed counter reaches ``0.75 * share * N`` (at most
+    1/(0.75 share) of them) are recounted exactly in a second pass through a
+    broadcast semi-join, and those whose exact count reaches the bound are
+    returned.
     """
     names = dns.select(query_key().alias("query"))
-    total = names.count()
+    summaries = (names.mapInPandas(_misra_gries(k), "query string, counter long")
+                 .groupBy("query").agg(F.sum("counter").alias("c")).checkpoint(eager=True))
+    total = summaries.filter(F.col("query").isNull()).agg(F.sum("c")).first()[0] or 0
     bound = 0.75 * share * total
-    summaries = names.mapInPandas(_misra_gries(k), "query string, counter long")
-    cand = (summaries.groupBy("query").agg(F.sum("counter").alias("c"))
-            .filter(F.col("c") >= F.lit(bound)).select("query"))
-    cand_list = [r["query"] for r in cand.collect()]
+    cand_list = [r["query"] for r in summaries.filter(F.col("query").isNotNull()
+                                                      & (F.col("c") >= F.lit(bound))).collect()]
     if len(cand_list) > int(1 / (0.75 * share)) + 1:
         raise AssertionError("frequent-item summary exceeded its bound")
     cand_df = dns.sparkSession.createDataFrame([(q,) for q in cand_list], "query string")

@@ -28,11 +28,14 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sensorlake.session import bounded_broadcast
 from sensorlake.sources import archive as A
 
 LEDGER_SCHEMA = ("filepath string, file_hash string, processed_at timestamp, "
                  "rows_imported bigint, run_id bigint")
 REPORT_COLUMNS = ["path", "log_type", "log_date", "status", "rows_imported"]
+# Largest list of files to import that is broadcast to pick their bytes.
+TODO_BROADCAST_ROWS = 1_000_000
 
 
 def current_ledger(ledger: DataFrame) -> DataFrame:
@@ -70,7 +73,7 @@ def select_recent_days(files: DataFrame, days: int | None,
     w = Window.partitionBy("_root").orderBy(F.desc("log_date"))
     kept = folders.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= days).drop("_n")
     return (files.withColumn("_root", A.archive_root(F.col("path")))
-            .join(F.broadcast(kept), ["_root", "log_date"], "left_semi").drop("_root"))
+            .join(bounded_broadcast(kept), ["_root", "log_date"], "left_semi").drop("_root"))
 
 
 def select_folder(files: DataFrame, folder: str) -> DataFrame:
@@ -80,9 +83,13 @@ def select_folder(files: DataFrame, folder: str) -> DataFrame:
 
 
 def file_status(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Qualifying files with ``file_hash`` and ``unchanged`` from the current ledger."""
+    """Qualifying files with ``file_hash`` and ``unchanged`` from the current ledger.
+
+    Only ``(path, hash)`` pairs meet the ledger, never the file bytes, so a
+    shuffle join with a large ledger moves a few dozen bytes per file.
+    """
     cur = current_ledger(ledger).select(F.col("filepath"), F.col("file_hash").alias("_known"))
-    f = files.withColumn("file_hash", F.md5("content"))
+    f = files.select("path", "log_type", "log_date", F.md5("content").alias("file_hash"))
     return (f.join(cur, f["path"] == cur["filepath"], "left")
             .withColumn("unchanged", F.coalesce(F.col("_known") == F.col("file_hash"), F.lit(False)))
             .drop("filepath", "_known"))
@@ -119,13 +126,18 @@ def import_archive(spark: SparkSession, archive: DataFrame, ledger: DataFrame, w
             raise FileNotFoundError(f"no archive files in folder {folder}")
     else:
         files = select_recent_days(files, days, archive.select("path"))
-    status = file_status(files, ledger)
-
     staging = f"{warehouse}/_staging/run_id={run_id}"
-    todo = status.filter(~F.col("unchanged"))
+    file_status(files, ledger).write.mode("overwrite").parquet(f"{staging}/status")
+    status = spark.read.parquet(f"{staging}/status")
+
+    # Bring only the files to import back to their bytes: the path list is
+    # broadcast when it is small (the usual hourly run), so bytes never shuffle.
+    todo_paths = status.filter(~F.col("unchanged")).select("path")
+    todo = (files.join(bounded_broadcast(todo_paths, TODO_BROADCAST_ROWS), "path", "left_semi")
+            .withColumn("file_hash", F.md5("content")))
     decoded = A.decode_files(todo, keep=("log_type", "log_date", "file_hash"))
-    decoded.write.mode("overwrite").partitionBy("log_type").parquet(staging)
-    staged = spark.read.parquet(staging)
+    decoded.write.mode("overwrite").partitionBy("log_type").parquet(f"{staging}/decoded")
+    staged = spark.read.parquet(f"{staging}/decoded")
 
     lines = A.file_lines(staged, keep=("log_type", "log_date"))
     header_rows = (A.headers_of(staged, keep=("log_type",))

@@ -63,3 +63,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def bounded_broadcast(df, max_rows: int = 100_000):
+    """Hint a broadcast only when ``df`` has at most ``max_rows`` rows.
+
+    Counting a lookup table is one small job; beyond the bound the table is
+    left to adaptive execution, which picks a broadcast or a shuffle join from
+    measured sizes.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
