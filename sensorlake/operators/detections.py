@@ -29,18 +29,26 @@ def new_device_message() -> Column:
                     F.col("id_orig_p").cast("string"), F.lit("/"), F.col("proto"))
 
 
-def new_devices(conn: DataFrame) -> DataFrame:
-    """One notice per (address, source port, protocol): its earliest row by (ts, uid).
+DEVICE_KEY = ("id_orig_h", "id_orig_p", "proto")
 
+
+def new_devices(conn: DataFrame, key_cols: tuple[str, ...] = DEVICE_KEY) -> DataFrame:
+    """One notice per device key: its earliest row by (ts, uid).
+
+    The default key is address, source port and protocol; ``key_cols=("id_orig_h",)``
+    raises one notice per address instead (the message then names the address).
     ``min(struct(ts, uid, ...))`` is an ordinary aggregate, so it combines
     map-side and a busy key never gathers its rows in one task.
     """
-    first = F.min(F.struct("ts", "uid", "id_resp_h", "id_resp_p")).alias("f")
-    g = conn.groupBy("id_orig_h", "id_orig_p", "proto").agg(first)
-    return g.select(F.col("f.ts").alias("ts"), F.col("f.uid").alias("uid"), "id_orig_h",
-                    "id_orig_p", F.col("f.id_resp_h").alias("id_resp_h"),
-                    F.col("f.id_resp_p").alias("id_resp_p"), "proto",
-                    new_device_message().alias("msg"))
+    others = [c for c in ("id_orig_h", "id_orig_p", "id_resp_h", "id_resp_p", "proto")
+              if c not in key_cols]
+    first = F.min(F.struct("ts", "uid", *others)).alias("f")
+    g = conn.groupBy(*key_cols).agg(first).select(*key_cols, "f.*")
+    msg = (new_device_message() if tuple(key_cols) == DEVICE_KEY
+           else F.concat(F.lit("New device seen: "), F.concat_ws("-", *[F.col(c).cast("string")
+                                                                      for c in key_cols])))
+    return g.select("ts", "uid", "id_orig_h", "id_orig_p", "id_resp_h", "id_resp_p", "proto",
+                    msg.alias("msg"))
 
 
 def plaintext_http_message() -> Column:

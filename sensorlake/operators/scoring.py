@@ -57,6 +57,9 @@ def host_role_clusters(conn: DataFrame, dns: DataFrame, http: DataFrame, k: int
                        seed: int = 7) -> DataFrame:
     """Cluster hosts by log-scaled traffic profile (MLlib k-means) and name each cluster.
 
+    The feature table (one row per address) is checkpointed once, so the
+    k-means rounds do not recompute the profile joins.
+
     A cluster's role comes from its mean profile: ``printer`` when it answers
     printing ports, ``proxy`` when it answers proxy ports with large fan-in and
     fan-out, ``server`` when inbound connections dominate, ``client`` when
@@ -66,9 +69,10 @@ def host_role_clusters(conn: DataFrame, dns: DataFrame, http: DataFrame, k: int
     logged = prof.select("host", *ROLE_FEATURES,
                          *[F.log1p(F.col(c).cast("double")).alias(f"l_{c}") for c in ROLE_FEATURES])
     vec = VectorAssembler(inputCols=[f"l_{c}" for c in ROLE_FEATURES], outputCol="raw").transform(logged)
-    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True) \
-        .fit(vec).transform(vec)
-    n = prof.count()
+    vec = vec.checkpoint(eager=True)
+    scaled = (StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
+              .fit(vec).transform(vec).checkpoint(eager=True))
+    n = scaled.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster") \
         .fit(scaled)
     assigned = model.transform(scaled).select("host", F.col("cluster").cast("int"), *ROLE_FEATURES)

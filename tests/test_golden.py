@@ -103,3 +103,8 @@ def test_notices(logs):
     assert nd["C4"] == "New device seen: 10.0.0.2-50000/udp"
     ph = [r["msg"] for r in detections.plaintext_http(logs["http"]).collect()]
     assert ph == ["Plaintext HTTP request: GET /a%20b"] * 2
+
+
+def test_new_devices_host_key(logs):
+    got = {r["uid"]: r["msg"] for r in detections.new_devices(logs["conn"], key_cols=("id_orig_h",)).collect()}
+    assert got == {"C1": "New device seen: 10.0.0.1", "C4": "New device seen: 10.0.0.2"}
