@@ -24,6 +24,7 @@ use ``mergeSchema`` to see the widened schema.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -145,17 +146,23 @@ def import_archive(spark: SparkSession, archive: DataFrame, ledger: DataFrame, w
     by_type: dict[str, list[str]] = {}
     for r in header_rows:
         by_type.setdefault(r["log_type"], []).append(r["header"])
-    for log_type, hs in sorted(by_type.items()):
-        hs = sorted(hs)
-        cols = A.union_columns(hs)
+
+    def write_type(log_type: str) -> None:
+        hs = sorted(by_type[log_type])
+        cols = [c for c in A.union_columns(hs) if c not in ("log_date", "source_id")]
         rows = (lines.filter(F.col("log_type") == log_type)
                 .withColumn("source_id", F.substring(F.md5("path"), 1, 16)))
-        table = A.project_by_header(rows, hs, [c for c in cols if c not in ("log_date", "source_id")],
-                                    ["log_date", "source_id"])
+        table = A.project_by_header(rows, hs, cols, ["log_date", "source_id"])
         (table.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("log_date", "source_id").parquet(f"{warehouse}/{log_type}"))
 
+    # One write job per log type, submitted together so small types overlap
+    # with large ones instead of queueing behind them.
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(by_type)))) as pool:
+        for f in [pool.submit(write_type, t) for t in sorted(by_type)]:
+            f.result()
+
     counts = lines.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
     outcome = (staged.select("path", "reason").join(counts, "path", "left")
                .select("path", "reason", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
