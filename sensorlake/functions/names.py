@@ -16,10 +16,14 @@ def query_key(col: str = "query") -> Column:
     return F.coalesce(F.col(col), F.lit("-"))
 
 
-def normalize_name(c: Column | str) -> Column:
-    """Lower-case ASCII letters and drop one trailing dot. Null stays null."""
+def normalize_name(c: Column | str, ascii_only: bool = True) -> Column:
+    """Lower-case the name and drop one trailing dot. Null stays null.
+
+    ``ascii_only`` lower-cases only ASCII letters; otherwise every letter is
+    lower-cased.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    low = F.translate(c, _UPPER, _LOWER)
+    low = F.translate(c, _UPPER, _LOWER) if ascii_only else F.lower(c)
     return F.when(low.endswith("."), low.substr(F.lit(1), F.length(low) - 1)).otherwise(low)
 
 

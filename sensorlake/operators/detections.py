@@ -173,7 +173,7 @@ def ssh_geo(ssh: DataFrame, site_lists: DataFrame, nets: list[Network]) -> DataF
 def address_names(dns: DataFrame) -> DataFrame:
     """Distinct (address, name) pairs: every answer address with the name resolved to it."""
     return (dns.filter(F.col("query").isNotNull())
-            .select(normalize_name("query").alias("name"),
+            .select(normalize_name("query", ascii_only=False).alias("name"),
                     F.explode(F.array_distinct("answers")).alias("addr"))
             .distinct())
 
@@ -294,12 +294,10 @@ SELECT r.ts, r.uid, r.remote_h, hit.country,
 FROM r LEFT JOIN hit ON r.uid = hit.uid
 """
 
-_NAME = ("(CASE WHEN translate(query, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') LIKE '%.' "
-         "THEN left(translate(query, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), length(query) - 1) "
-         "ELSE translate(query, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') END)")
+_LNAME = "(CASE WHEN lower(query) LIKE '%.' THEN left(lower(query), length(query) - 1) ELSE lower(query) END)"
 
 SSH_INTERESTING_HOSTS_SQL = f"""
-WITH names AS (SELECT DISTINCT {_NAME} AS name, unnest(answers) AS addr FROM dns_log
+WITH names AS (SELECT DISTINCT {_LNAME} AS name, unnest(answers) AS addr FROM dns_log
                WHERE query IS NOT NULL),
 pats AS (SELECT DISTINCT trim(item) AS pattern FROM site_lists WHERE list_name = 'interesting_hostname'),
 hits AS (SELECT DISTINCT addr, name FROM names, pats WHERE regexp_matches(name, '(?i)' || pattern)),

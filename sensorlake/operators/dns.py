@@ -22,7 +22,7 @@ def dns_nxdomain_by_host(dns: DataFrame) -> DataFrame:
     return (dns.groupBy(utc_day().alias("day"), "id_orig_h")
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count_if(F.coalesce(nx, F.lit(False))).alias("nxdomain"),
-                 F.countDistinct(F.when(nx, normalize_name("query"))).alias("nx_names")))
+                 F.countDistinct(F.when(nx, normalize_name("query", ascii_only=False))).alias("nx_names")))
 
 
 def newly_seen_domains(dns: DataFrame) -> DataFrame:
@@ -148,11 +148,12 @@ def approx_top_dns_queries(dns: DataFrame, share: float = 0.01, k: int = 400) ->
 _DAY = "(DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER))"
 _LOW = ("translate(query, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')")
 _NAME = f"(CASE WHEN {_LOW} LIKE '%.' THEN left({_LOW}, length({_LOW}) - 1) ELSE {_LOW} END)"
+_LNAME = "(CASE WHEN lower(query) LIKE '%.' THEN left(lower(query), length(query) - 1) ELSE lower(query) END)"
 
 DNS_NXDOMAIN_BY_HOST_SQL = f"""
 SELECT {_DAY} AS day, id_orig_h, count(*) AS requests,
        count(*) FILTER (WHERE rcode_name = 'NXDOMAIN') AS nxdomain,
-       count(DISTINCT CASE WHEN rcode_name = 'NXDOMAIN' THEN {_NAME} END) AS nx_names
+       count(DISTINCT CASE WHEN rcode_name = 'NXDOMAIN' THEN {_LNAME} END) AS nx_names
 FROM dns_log GROUP BY 1, 2
 """
 

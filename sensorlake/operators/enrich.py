@@ -21,7 +21,7 @@ from sensorlake.operators.traffic import one_per_uid
 def dns_answers(dns: DataFrame) -> DataFrame:
     """(addr, ts, name) for every answer address; the smallest name per (addr, ts)."""
     e = (dns.filter(F.col("query").isNotNull())
-         .select("ts", normalize_name("query").alias("name"),
+         .select("ts", normalize_name("query", ascii_only=False).alias("name"),
                  F.explode(F.array_distinct("answers")).alias("addr")))
     return e.groupBy("addr", "ts").agg(F.min("name").alias("name"))
 
@@ -89,9 +89,8 @@ def http_with_conn(http: DataFrame, conn: DataFrame) -> DataFrame:
 # the smallest name per (address, time).
 _ANSWERS_SQL = """
 ans AS (SELECT addr, ts, min(name) AS name FROM (
-          SELECT ts, CASE WHEN translate(query, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') LIKE '%.'
-                          THEN left(translate(query, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), length(query) - 1)
-                          ELSE translate(query, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') END AS name,
+          SELECT ts, CASE WHEN lower(query) LIKE '%.' THEN left(lower(query), length(query) - 1)
+                          ELSE lower(query) END AS name,
                  unnest(list_distinct(answers)) AS addr
           FROM dns_log WHERE query IS NOT NULL) GROUP BY addr, ts)"""
 

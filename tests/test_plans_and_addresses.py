@@ -44,3 +44,13 @@ def test_address_edge_cases(spark):
     assert [r["v"] for r in v4] == [16909060, 4294967295, None]
     bits = spark.createDataFrame([("::1",)], "a string").select(address_bits("a").alias("b")).first()["b"]
     assert bits == "0" * 127 + "1"
+
+
+def test_name_normalisation(spark):
+    from sensorlake.functions.names import normalize_name, parent_domain
+    df = spark.createDataFrame([("WWW.X.EXAMPLE.",), ("ÉCOLE.Example",), ("a..",), ("com",), (None,)], "q string")
+    got = df.select(normalize_name("q").alias("a"), normalize_name("q", ascii_only=False).alias("u"),
+                    parent_domain(normalize_name("q")).alias("p")).collect()
+    assert [tuple(r) for r in got] == [("www.x.example", "www.x.example", "x.example"),
+                                       ("École.example", "école.example", "École.example"),
+                                       ("a.", "a.", "a."), ("com", "com", "com"), (None, None, None)]
