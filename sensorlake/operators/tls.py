@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,21 +45,19 @@ def host_certs_only(x509: DataFrame) -> DataFrame:
 
 def certificate_expiry_soon(x509: DataFrame, days: int = 30) -> DataFrame:
     """Server certificates whose end of validity lies within ``days`` of the newest sighting."""
-    ref = x509.agg(F.max("ts")).first()[0]
-    if ref is None:
+    ref_us = x509.agg(F.max(F.unix_micros("ts"))).first()[0]
+    if ref_us is None:
         return x509.sparkSession.createDataFrame(
             [], "fingerprint string, subject string, not_valid_after timestamp, "
                 "last_seen timestamp, days_left int")
-    if ref.tzinfo is None:
-        ref = ref.replace(tzinfo=_dt.timezone.utc)
-    r = F.lit(ref)
-    hi = F.lit(ref + _dt.timedelta(days=days))
+    r = F.timestamp_micros(F.lit(int(ref_us)))
+    hi = F.timestamp_micros(F.lit(int(ref_us) + int(days) * 86_400_000_000))
     c = (x509.filter(F.col("host_cert") == F.lit(True))
          .groupBy("fingerprint")
          .agg(F.first("certificate_subject").alias("subject"),
               F.first("certificate_not_valid_after").alias("not_valid_after"),
               F.max("ts").alias("last_seen")))
-    left = F.floor((F.unix_micros("not_valid_after") - F.unix_micros(r)) / F.lit(86_400_000_000))
+    left = F.floor((F.unix_micros("not_valid_after") - F.lit(int(ref_us))) / F.lit(86_400_000_000))
     return (c.filter((F.col("not_valid_after") >= r) & (F.col("not_valid_after") <= hi))
             .withColumn("days_left", left.cast("int")))
 
