@@ -141,18 +141,22 @@ def import_archive(spark: SparkSession, archive: DataFrame, ledger: DataFrame, w
     staged = spark.read.parquet(f"{staging}/decoded")
 
     lines = A.file_lines(staged, keep=("log_type", "log_date"))
-    header_rows = (A.headers_of(staged, keep=("log_type",))
-                   .select("log_type", "header").distinct().collect())
-    by_type: dict[str, list[str]] = {}
-    for r in header_rows:
-        by_type.setdefault(r["log_type"], []).append(r["header"])
+    variants = A.headers_of(staged, keep=("log_type",)).select("log_type", "header").distinct()
+    n_variants = {r["log_type"]: r["n"] for r in variants.groupBy("log_type")
+                  .agg(F.count(F.lit(1)).alias("n")).collect()}
+    few = [t for t, n in n_variants.items() if n <= A.INLINE_HEADERS]
+    by_type: dict[str, list[str]] = {t: [] for t in n_variants}
+    for r in variants.filter(F.col("log_type").isin(few)).collect():
+        by_type[r["log_type"]].append(r["header"])
 
     def write_type(log_type: str) -> None:
         hs = sorted(by_type[log_type])
-        cols = [c for c in A.union_columns(hs) if c not in ("log_date", "source_id")]
+        many = log_type not in few
+        names = A.type_columns(variants, log_type) if many else A.union_columns(hs)
+        cols = [c for c in names if c not in ("log_date", "source_id")]
         rows = (lines.filter(F.col("log_type") == log_type)
                 .withColumn("source_id", F.substring(F.md5("path"), 1, 16)))
-        table = A.project_by_header(rows, hs, cols, ["log_date", "source_id"])
+        table = A.project_by_header(rows, hs, cols, ["log_date", "source_id"], by_name=many)
         (table.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("log_date", "source_id").parquet(f"{warehouse}/{log_type}"))
@@ -257,10 +261,11 @@ def parse_log_files(archive: DataFrame, log_type: str) -> DataFrame:
     files = (A.with_manifest(archive.select("path", "content")).filter("qualifies")
              .filter(F.col("log_type") == log_type))
     decoded = A.decode_files(files)
-    headers = [r["header"] for r in A.peek_headers(files).select("header").distinct().collect()
-               if r["header"] is not None]
+    headers = [r["header"] for r in A.peek_headers(files).select("header").distinct()
+               .filter(F.col("header").isNotNull()).limit(A.INLINE_HEADERS + 1).collect()]
     cols = _TYPES[log_type]
-    raw = A.project_by_header(A.file_lines(decoded), sorted(headers), cols, ["path"])
+    raw = A.project_by_header(A.file_lines(decoded), sorted(headers), cols, ["path"],
+                              by_name=len(headers) > A.INLINE_HEADERS)
     out = [F.col("path")]
     for c in cols:
         v = F.col(c)

@@ -201,17 +201,31 @@ def headers_of(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return ok.select("path", *keep, header.alias("header"), header_columns(header).alias("columns"))
 
 
+# Header variants compiled into CASE branches; beyond this many distinct
+# ``#fields`` lines, columns are looked up by name in each row instead.
+INLINE_HEADERS = 64
+
+
 def project_by_header(lines: DataFrame, headers: list[str], columns: list[str],
-                      keep: list[str]) -> DataFrame:
+                      keep: list[str], by_name: bool | None = None) -> DataFrame:
     """Project data lines onto ``columns`` by header name, all values text.
 
     ``headers`` are the distinct ``#fields`` lines present (a handful per log
     type), each compiled into one branch of a CASE per output column: the
     field at that column's position in that header, '' for a short row, null
-    when the header lacks the column. Long rows are cut to the header.
+    when the header lacks the column. Long rows are cut to the header. With
+    more than ``INLINE_HEADERS`` variants the same rule is applied by looking
+    each column's name up in the row's own header.
     """
     fields = F.split(F.col("line"), "\t", -1)
     out = [F.col(k) for k in keep]
+    if by_name if by_name is not None else len(headers) > INLINE_HEADERS:
+        names = header_columns(F.col("header"))
+        for c in columns:
+            pos = F.array_position(names, F.lit(c))
+            value = F.coalesce(F.get(fields, (pos - 1).cast("int")), F.lit(""))
+            out.append(F.when(pos > 0, value).alias(c))
+        return lines.select(*out)
     for c in columns:
         expr = None
         for h in headers:
@@ -226,6 +240,17 @@ def project_by_header(lines: DataFrame, headers: list[str], columns: list[str],
     return lines.select(*out)
 
 
+def type_columns(headers: DataFrame, log_type: str) -> list[str]:
+    """Columns declared by a log type's files, by first position, then name.
+
+    Used when a type has too many header variants to list them on the driver.
+    """
+    e = (headers.filter(F.col("log_type") == log_type)
+         .select(F.posexplode(header_columns(F.col("header"))).alias("pos", "name")))
+    rows = e.groupBy("name").agg(F.min("pos").alias("p")).orderBy("p", "name").collect()
+    return [r["name"] for r in rows]
+
+
 def union_columns(headers: list[str]) -> list[str]:
     """Columns of all headers in order of first appearance, each once."""
     seen: list[str] = []

@@ -108,3 +108,22 @@ def test_notices(logs):
 def test_new_devices_host_key(logs):
     got = {r["uid"]: r["msg"] for r in detections.new_devices(logs["conn"], key_cols=("id_orig_h",)).collect()}
     assert got == {"C1": "New device seen: 10.0.0.1", "C4": "New device seen: 10.0.0.2"}
+
+
+def test_projection_by_name_matches_inline_cases(spark):
+    from sensorlake.sources import archive as A
+    # Made-up lines under two headers with reordered, missing and extra columns.
+    h1, h2 = "#fields\tts\tuid\tid.orig_h", "#fields\tuid\tts\textra"
+    lines = spark.createDataFrame([(h1, "1\tC1\t10.0.0.1"), (h1, "2\tC2"), (h2, "C3\t3\tx\ty")],
+                                  "header string, line string")
+    cols = A.union_columns([h1, h2])
+    inline = A.project_by_header(lines, [h1, h2], cols, [])
+    saved = A.INLINE_HEADERS
+    A.INLINE_HEADERS = 1
+    try:
+        lookup = A.project_by_header(lines, [h1, h2], cols, [])
+    finally:
+        A.INLINE_HEADERS = saved
+    want = [("1", "C1", "10.0.0.1", None), ("2", "C2", "", None), ("3", "C3", None, "x")]
+    assert sorted(map(tuple, inline.collect())) == want
+    assert sorted(map(tuple, lookup.collect())) == want
