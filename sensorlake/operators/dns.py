@@ -143,6 +143,28 @@ def approx_top_dns_queries(dns: DataFrame, share: float = 0.01, k: int = 400) ->
     return exact.filter(F.col("est_count") >= F.lit(bound))
 
 
+def dns_fast_flux(dns: DataFrame, min_addresses: int = 5, min_networks: int = 3) -> DataFrame:
+    """Names answered with many IPv4 addresses across many /24 networks in one UTC day.
+
+    Per (day, name): distinct IPv4 answer addresses, distinct /24 networks
+    among them, and the smallest TTL given with them; names with at least
+    ``min_addresses`` addresses in ``min_networks`` networks are reported.
+    Non-address answers (CNAME-like names) are ignored.
+    """
+    from sensorlake.functions.addresses import ipv4_to_long
+
+    d = dns.filter(F.col("query").isNotNull()).select(
+        utc_day().alias("day"), normalize_name("query").alias("name"),
+        F.posexplode("answers").alias("i", "answer"), "ttls")
+    d = (d.withColumn("ip", ipv4_to_long("answer")).filter(F.col("ip").isNotNull())
+         .withColumn("ttl", F.get(F.col("ttls"), F.col("i"))))
+    g = (d.groupBy("day", "name")
+         .agg(F.countDistinct("ip").alias("addresses"),
+              F.countDistinct(F.shiftright("ip", 8)).alias("networks"),
+              F.min("ttl").alias("min_ttl")))
+    return g.filter((F.col("addresses") >= min_addresses) & (F.col("networks") >= min_networks))
+
+
 # Reference SQL (DuckDB dialect) with the jobs' default parameters. ``_NAME``
 # lower-cases ASCII letters of query and drops one trailing dot.
 _DAY = "(DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER))"
@@ -192,3 +214,17 @@ e AS (SELECT ts, query, unnest(answers) AS answer FROM d
 SELECT query, answer, min(ts) AS first_seen, count(*) AS requests
 FROM e WHERE answer IN (SELECT addr FROM loc) GROUP BY 1, 2
 """
+
+DNS_FAST_FLUX_SQL = f"""
+WITH d AS (SELECT {_DAY} AS day, {_NAME} AS name, answers[i + 1] AS answer, ttls[i + 1] AS ttl
+           FROM (SELECT *, unnest(range(len(answers))) AS i FROM dns_log
+                 WHERE query IS NOT NULL AND answers IS NOT NULL)),
+v AS (SELECT day, name, ttl,
+             list_reduce(list_transform(string_split(answer, '.'), lambda o: o::BIGINT),
+                         lambda x, y: x * 256 + y) AS ip
+      FROM d WHERE regexp_full_match(answer, '[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}')
+        AND list_bool_and(list_transform(string_split(answer, '.'), lambda o: o::INT <= 255)))
+SELECT day, name, count(DISTINCT ip) AS addresses, count(DISTINCT ip // 256) AS networks,
+       min(ttl) AS min_ttl
+FROM v GROUP BY 1, 2 HAVING count(DISTINCT ip) >= 5 AND count(DISTINCT ip // 256) >= 3
+"""

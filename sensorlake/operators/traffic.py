@@ -268,6 +268,33 @@ def conn_sample_by_service(conn: DataFrame, fraction: float = 0.01, seed: int =
     return c.withColumn("_h", h).filter(u < F.lit(float(fraction))).drop("_h")
 
 
+# Connection states of attempts that got no normal answer: no reply, rejected,
+# reset before or right after the handshake, or half-open.
+FAILED_STATES = ("S0", "REJ", "RSTOS0", "RSTRH", "SH", "SHR")
+
+
+def port_scan_suspects(conn: DataFrame, window_s: int = 3600, min_targets: int = 20,
+                       min_failed_share: float = 0.5) -> DataFrame:
+    """Sources probing many (host, port) targets with mostly failed attempts per window.
+
+    Per tumbling window and originator: connection attempts (one per uid),
+    failed attempts, and distinct targets, hosts and ports among the failed
+    ones. Reported when failed targets reach ``min_targets`` and at least
+    ``min_failed_share`` of the attempts failed.
+    """
+    from sensorlake.functions.timefn import tumbling_start
+
+    c = one_per_uid(conn.select("uid", "ts", "id_orig_h", "id_resp_h", "id_resp_p", "conn_state"))
+    failed = F.col("conn_state").isin(*FAILED_STATES)
+    g = (c.groupBy(tumbling_start(window_s).alias("window_start"), "id_orig_h")
+         .agg(F.count(F.lit(1)).alias("attempts"), F.count_if(failed).alias("failed"),
+              F.countDistinct(F.when(failed, F.struct("id_resp_h", "id_resp_p"))).alias("targets"),
+              F.countDistinct(F.when(failed, F.col("id_resp_h"))).alias("hosts"),
+              F.countDistinct(F.when(failed, F.col("id_resp_p"))).alias("ports")))
+    return g.filter((F.col("targets") >= min_targets)
+                    & (F.col("failed") >= F.lit(min_failed_share) * F.col("attempts")))
+
+
 # Reference SQL (DuckDB dialect) over the tables registered as views, with the
 # jobs' default parameters. ``_DAY`` is the UTC date of ts.
 _DAY = "(DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER))"
@@ -362,3 +389,16 @@ SELECT id_orig_h, min(ts) AS session_start, max(ts) AS session_end, count(*) AS
        count(DISTINCT id_resp_h) AS destinations
 FROM s GROUP BY id_orig_h, sid
 """
+
+PORT_SCAN_SUSPECTS_SQL = """
+WITH c AS (SELECT DISTINCT ON (uid) uid, ts, id_orig_h, id_resp_h, id_resp_p,
+                  conn_state IN ('S0', 'REJ', 'RSTOS0', 'RSTRH', 'SH', 'SHR') AS failed FROM conn_log)
+SELECT to_timestamp(epoch_us(ts) // 3600000000 * 3600) AS window_start, id_orig_h,
+       count(*) AS attempts, count(*) FILTER (WHERE failed) AS failed,
+       count(DISTINCT CASE WHEN failed THEN {'h': id_resp_h, 'p': id_resp_p} END) AS targets,
+       count(DISTINCT CASE WHEN failed THEN id_resp_h END) AS hosts,
+       count(DISTINCT CASE WHEN failed THEN id_resp_p END) AS ports
+FROM c GROUP BY 1, 2
+HAVING count(DISTINCT CASE WHEN failed THEN {'h': id_resp_h, 'p': id_resp_p} END) >= 20
+   AND count(*) FILTER (WHERE failed) >= 0.5 * count(*)
+"""

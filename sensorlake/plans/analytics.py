@@ -241,3 +241,11 @@ def dga_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.traffic_volume_forecast(load(spark, data_dir, "conn_log"), _nets(spark, data_dir))
+
+
+def port_scan_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.port_scan_suspects(load(spark, data_dir, "conn_log"))
+
+
+def dns_fast_flux(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dns.dns_fast_flux(load(spark, data_dir, "dns_log"))
