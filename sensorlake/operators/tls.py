@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.addresses import LOCAL_NETS_SQL, local_addresses_sql
 from sensorlake.operators.traffic import one_per_uid
 
 
@@ -75,6 +76,28 @@ def tls_sessions_by_certificate(ssl: DataFrame, x509: DataFrame) -> DataFrame:
         "fingerprint", "sessions", "server_names", "first_seen", "last_seen", "subject")
 
 
+def cert_reuse_across_hosts(ssl: DataFrame, x509: DataFrame, nets, min_servers: int = 3) -> DataFrame:
+    """Server certificates presented by at least ``min_servers`` distinct local addresses.
+
+    A leaf certificate normally belongs to one server (or a known cluster);
+    the same leaf on many local addresses points at a copied key or an
+    intercepting device. Per leaf: distinct local servers, sessions (distinct
+    uids), first and last time, and the subject when the certificate is known.
+    """
+    from sensorlake.functions.addresses import is_local
+
+    s = one_per_uid(ssl.filter(F.size("cert_chain_fps") > 0)
+                    .select("uid", "ts", "id_resp_h", "cert_chain_fps"))
+    s = s.filter(is_local("id_resp_h", nets))
+    g = (s.groupBy(leaf().alias("fingerprint"))
+         .agg(F.countDistinct("id_resp_h").alias("servers"), F.count(F.lit(1)).alias("sessions"),
+              F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
+         .filter(F.col("servers") >= min_servers))
+    subj = x509.groupBy("fingerprint").agg(F.first("certificate_subject").alias("subject"))
+    return g.join(subj, "fingerprint", "left").select(
+        "fingerprint", "servers", "sessions", "first_seen", "last_seen", "subject")
+
+
 # Reference SQL (DuckDB dialect) over the tables registered as views.
 _CERTS = """
 certs AS (SELECT fingerprint, any_value(certificate_subject) AS subject,
@@ -126,3 +149,15 @@ SELECT g.fingerprint, sessions, coalesce(server_names, []) AS server_names, firs
        x.subject
 FROM g LEFT JOIN x ON g.fingerprint = x.fingerprint
 """
+
+CERT_REUSE_ACROSS_HOSTS_SQL = f"""
+WITH {LOCAL_NETS_SQL},
+{local_addresses_sql("loc", "SELECT id_resp_h AS addr FROM ssl_log")},
+s AS (SELECT DISTINCT ON (uid) uid, ts, id_resp_h, cert_chain_fps[1] AS fingerprint
+      FROM ssl_log WHERE len(cert_chain_fps) > 0),
+g AS (SELECT fingerprint, count(DISTINCT id_resp_h) AS servers, count(*) AS sessions,
+             min(ts) AS first_seen, max(ts) AS last_seen
+      FROM s WHERE id_resp_h IN (SELECT addr FROM loc) GROUP BY 1 HAVING count(DISTINCT id_resp_h) >= 3),
+x AS (SELECT fingerprint, any_value(certificate_subject) AS subject FROM x509_log GROUP BY 1)
+SELECT g.*, x.subject FROM g LEFT JOIN x ON g.fingerprint = x.fingerprint
+"""

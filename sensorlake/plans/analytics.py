@@ -249,3 +249,8 @@ def port_scan_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dns_fast_flux(spark: SparkSession, data_dir: str) -> DataFrame:
     return dns.dns_fast_flux(load(spark, data_dir, "dns_log"))
+
+
+def cert_reuse_across_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tls.cert_reuse_across_hosts(load(spark, data_dir, "ssl_log"), load(spark, data_dir, "x509_log"),
+                                       _nets(spark, data_dir))
