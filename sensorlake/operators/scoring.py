@@ -131,8 +131,9 @@ def dga_domain_scores(dns: DataFrame) -> DataFrame:
 
     Features of the label: length, Shannon entropy of its characters, digit
     share, and the mean log-probability of its character bigrams under a
-    bigram model trained on all labels seen (at most 38 x 38 bigrams, so the
-    model is broadcast). ``score`` grows with entropy, digits and length and
+    bigram model trained on all labels seen (characters outside ``[a-z0-9-]``
+    folded into one symbol, so at most 38 x 38 bigrams and the model is
+    broadcast). ``score`` grows with entropy, digits and length and
     falls with bigram likelihood; NXDOMAIN answers add to it.
     """
     d = dns.filter(F.col("query").isNotNull()).select(
@@ -152,13 +153,16 @@ def dga_domain_scores(dns: DataFrame) -> DataFrame:
              .withColumn("entropy", F.when(n > 0, entropy).otherwise(0.0))
              .withColumn("digit_share", F.when(n > 0, F.length(F.regexp_replace("label", "[^0-9]", "")) / n)
                          .otherwise(0.0)))
+    # Characters outside [a-z0-9-] share one symbol, so there are at most
+    # 38 x 38 distinct bigrams whatever the names contain.
+    folded = F.regexp_replace(F.lower(F.col("label")), "[^a-z0-9-]", "?")
     grams = feats.select("label", F.explode(F.transform(
         F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-        lambda i: F.substring(F.col("label"), i, 2))).alias("bg")).filter(F.length("bg") == 2)
+        lambda i: F.substring(folded, i, 2))).alias("bg")).filter(F.length("bg") == 2)
     counts = grams.groupBy("bg").agg(F.count(F.lit(1)).alias("c"))
     total = counts.agg(F.sum("c")).first()[0] or 1
     model = counts.select("bg", F.log2(F.col("c") / F.lit(float(total))).alias("lp"))
-    if model.count() > 38 * 38 * 4:
+    if model.count() > 38 * 38:
         raise AssertionError("bigram model larger than its alphabet allows")
     floor = math.log2(1.0 / (total + 1))
     lik = (grams.join(F.broadcast(model), "bg", "left")
