@@ -17,8 +17,6 @@ bounded run has no later event to close its last windows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -48,8 +46,11 @@ def read_table_stream(spark: SparkSession, path: str, max_files: int | None = No
     r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.isFile(p):
+        folder, name = path.rstrip("/").rsplit("/", 1)
         return r.option("pathGlobFilter", name).parquet(folder)
     return r.parquet(path)
 
