@@ -134,23 +134,51 @@ def local_networks(site_lists: DataFrame, list_name: str = "local_net") -> list[
 def is_local(c: Column | str, nets: list[Network]) -> Column:
     """True when the address lies in any of ``nets``; false for invalid text.
 
-    Dotted IPv4 addresses are tested numerically against IPv4 ranges; other
-    addresses are expanded to 128 bits and tested by prefix.
+    Dotted IPv4 addresses are tested octet by octet against the networks'
+    IPv4 ranges; other addresses are expanded to 128 bits and tested by
+    prefix.
     """
     if len(nets) > INLINE_NETWORKS:
         raise ValueError("too many networks for an inline test; use with_local_flag")
-    v4_ranges = [(n.v4_lo, n.v4_hi) for n in nets if n.v4_lo is not None]
     prefixes = F.array(*[F.lit(n.prefix) for n in nets]) if nets else F.array().cast("array<string>")
-
-    def v4_test(v: Column) -> Column:
-        t = F.lit(False)
-        for lo, hi in v4_ranges:
-            t = t | v.between(lo, hi)
-        return t
-
     v6_test = _let(ipv6_bits(c), lambda b: F.exists(prefixes, lambda p: b.startswith(p)))
     return F.coalesce(F.when(_col(c).contains(":"), v6_test)
-                      .otherwise(_let(ipv4_to_long(c), v4_test)), F.lit(False))
+                      .otherwise(_ipv4_in_networks(c, nets)), F.lit(False))
+
+
+def _octet(s: Column, i: int) -> Column:
+    part = F.substring_index(s, ".", 1) if i == 0 else \
+        F.substring_index(F.substring_index(s, ".", i + 1), ".", -1)
+    return part.cast("int")
+
+
+def _ipv4_in_networks(c: Column | str, nets: list[Network]) -> Column:
+    """Dotted IPv4 test against the networks' IPv4 ranges, octet by octet.
+
+    A CIDR range fixes its leading octets, bounds one octet and leaves the
+    rest free, so each network is a few integer comparisons on the text's
+    octets; all of it is generated code.
+    """
+    s = F.trim(_col(c))
+    ok = s.rlike(_V4)
+    for i in range(4):
+        ok = ok & (_octet(s, i) <= 255)
+    test = F.lit(False)
+    for n in nets:
+        if n.v4_lo is None:
+            continue
+        lo = [(n.v4_lo >> (24 - 8 * i)) & 255 for i in range(4)]
+        hi = [(n.v4_hi >> (24 - 8 * i)) & 255 for i in range(4)]
+        cond = F.lit(True)
+        for i in range(4):
+            if lo[i] == hi[i]:
+                cond = cond & (_octet(s, i) == lo[i])
+                continue
+            if not (lo[i] == 0 and hi[i] == 255):
+                cond = cond & _octet(s, i).between(lo[i], hi[i])
+            break
+        test = test | cond
+    return ok & test
 
 
 def with_local_flag(df: DataFrame, addr_col: str, nets: list[Network],

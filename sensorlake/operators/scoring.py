@@ -185,10 +185,11 @@ def traffic_volume_forecast(conn: DataFrame, nets: list[Network], history_days:
     forecast for the day after its last day (``bytes`` null).
     """
     c = one_per_uid(conn.select("uid", "ts", "id_orig_h", "id_resp_h", "orig_bytes", "resp_bytes"))
-    e = c.select(utc_day().alias("day"), F.explode(F.array_compact(F.array(
+    e = c.select(utc_day().alias("day"), F.explode(F.array(
         F.when(is_local("id_orig_h", nets), F.col("id_orig_h")),
         F.when(is_local("id_resp_h", nets) & (F.col("id_resp_h") != F.col("id_orig_h")),
-               F.col("id_resp_h"))))).alias("host"), total_bytes().alias("b"))
+               F.col("id_resp_h")))).alias("host"), total_bytes().alias("b")) \
+        .filter(F.col("host").isNotNull())
     daily = e.groupBy("host", "day").agg(F.sum("b").alias("bytes"))
     span = daily.groupBy("host").agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
     grid = span.select("host", F.explode(F.sequence("d0", F.date_add("d1", 1))).alias("day"), "d1")

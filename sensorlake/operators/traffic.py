@@ -55,9 +55,8 @@ def daily_host_traffic(conn: DataFrame, nets: list[Network]) -> DataFrame:
         F.when(same, ob + rb).otherwise(rb).alias("inb")))
     as_resp = F.when(resp_local & ~same, F.struct(
         F.col("id_resp_h").alias("host"), rb.alias("out"), ob.alias("inb")))
-    e = (c.select(utc_day().alias("day"),
-                  F.explode(F.array_compact(F.array(as_orig, as_resp))).alias("e"))
-         .select("day", "e.*"))
+    e = (c.select(utc_day().alias("day"), F.explode(F.array(as_orig, as_resp)).alias("e"))
+         .filter(F.col("e").isNotNull()).select("day", "e.*"))
     return (e.groupBy("day", "host")
             .agg(F.sum("out").alias("bytes_out"), F.sum("inb").alias("bytes_in"),
                  F.count(F.lit(1)).alias("connections")))
