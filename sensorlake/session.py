@@ -18,6 +18,31 @@ REQUIRED_CONF = {
 }
 
 
+# Settings for a large cluster reading the full archive: shuffle partitions
+# sized from the input (see ``shuffle_partitions_for``), adaptive execution
+# left to coalesce and split them, Parquet splits of 256 MiB, and keyed
+# streaming state in RocksDB so it spills to local disk instead of the heap.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 * 1024,
+                           minimum: int = 200) -> int:
+    """Shuffle partitions so each holds about ``target_bytes`` of the input.
+
+    Adaptive execution coalesces small partitions after the shuffle, so
+    erring high costs little while erring low makes tasks spill.
+    """
+    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
+
+
 def build_session(master: str = "local[*]", app_name: str = "sensorlake",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the jobs in this package."""
