@@ -46,9 +46,9 @@ def import_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the deduplicated table partitioned by import date and read it back."""
     out = new_run_dir(spark, "dedup_connections")
-    traffic.write_dedup_connections(load(spark, data_dir, "conn_log"), out)
-    cols = load(spark, data_dir, "conn_log").columns
-    return spark.read.parquet(out).select(*cols)
+    conn = load(spark, data_dir, "conn_log")
+    traffic.write_dedup_connections(conn, out)
+    return spark.read.schema(conn.schema).parquet(out).select(*conn.columns)
 
 
 def beaconing_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,9 +153,9 @@ def plaintext_http(spark: SparkSession, data_dir: str) -> DataFrame:
 def notice_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the notices to a notice table and read it back."""
     out = new_run_dir(spark, "notices")
-    (detections.notice_feed(load(spark, data_dir, "conn_log"), load(spark, data_dir, "http_log"))
-     .write.mode("overwrite").parquet(out))
-    return spark.read.parquet(out)
+    notices = detections.notice_feed(load(spark, data_dir, "conn_log"), load(spark, data_dir, "http_log"))
+    notices.write.mode("overwrite").parquet(out)
+    return spark.read.schema(notices.schema).parquet(out)
 
 
 def ssh_bruteforce(spark: SparkSession, data_dir: str) -> DataFrame:

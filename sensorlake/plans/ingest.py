@@ -128,8 +128,9 @@ def import_archive(spark: SparkSession, archive: DataFrame, ledger: DataFrame, w
     else:
         files = select_recent_days(files, days, archive.select("path"))
     staging = f"{warehouse}/_staging/run_id={run_id}"
-    file_status(files, ledger).write.mode("overwrite").parquet(f"{staging}/status")
-    status = spark.read.parquet(f"{staging}/status")
+    status_df = file_status(files, ledger)
+    status_df.write.mode("overwrite").parquet(f"{staging}/status")
+    status = spark.read.schema(status_df.schema).parquet(f"{staging}/status")
 
     # Bring only the files to import back to their bytes: the path list is
     # broadcast when it is small (the usual hourly run), so bytes never shuffle.
@@ -138,7 +139,7 @@ def import_archive(spark: SparkSession, archive: DataFrame, ledger: DataFrame, w
             .withColumn("file_hash", F.md5("content")))
     decoded = A.decode_files(todo, keep=("log_type", "log_date", "file_hash"))
     decoded.write.mode("overwrite").partitionBy("log_type").parquet(f"{staging}/decoded")
-    staged = spark.read.parquet(f"{staging}/decoded")
+    staged = spark.read.schema(decoded.schema).parquet(f"{staging}/decoded")
 
     lines = A.file_lines(staged, keep=("log_type", "log_date"))
     variants = A.headers_of(staged, keep=("log_type",)).select("log_type", "header").distinct()
@@ -180,7 +181,7 @@ def import_archive(spark: SparkSession, archive: DataFrame, ledger: DataFrame, w
                        .alias("rows_imported")))
     run_dir = f"{warehouse}/_runs/run_id={run_id}"
     report.write.mode("overwrite").parquet(run_dir)
-    done = spark.read.parquet(run_dir)
+    done = spark.read.schema(report.schema).parquet(run_dir)
     (done.filter(F.col("status") == "imported")
      .select(F.col("path").alias("filepath"), "file_hash",
              F.lit(now).alias("processed_at"), "rows_imported",
@@ -197,7 +198,7 @@ def stored_ledger(spark: SparkSession, warehouse: str) -> DataFrame:
     p = jvm.org.apache.hadoop.fs.Path(path)
     if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.parquet(path)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
 def read_log_table(spark: SparkSession, warehouse: str, log_type: str) -> DataFrame:

@@ -219,6 +219,8 @@ def stream_import_report(spark: SparkSession, warehouse: str) -> DataFrame:
     if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
         return spark.createDataFrame([], "path string, log_type string, log_date date, "
                                          "status string, rows_imported bigint")
-    runs = spark.read.parquet(path).filter(F.col("run_id") >= F.lit(STREAM_RUN_BASE))
+    runs = (spark.read.schema("path string, log_type string, log_date date, file_hash string, "
+                              "status string, rows_imported bigint, run_id bigint").parquet(path)
+            .filter(F.col("run_id") >= F.lit(STREAM_RUN_BASE)))
     first = F.min(F.struct("run_id", *ingest.REPORT_COLUMNS[1:])).alias("m")
     return runs.groupBy("path").agg(first).select("path", *[f"m.{c}" for c in ingest.REPORT_COLUMNS[1:]])

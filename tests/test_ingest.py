@@ -223,3 +223,17 @@ def test_changed_file_replaces_rows(spark, tmp_path):
     t = ingest.read_log_table(spark, wh, "conn")
     assert t.count() == 5
     assert set(t.columns) >= {"ts", "uid", "id_orig_h", "log_date"}
+
+
+def test_run_with_nothing_to_decode(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    archive = spark.read.parquet(f"{folder}/log_archive.parquet")
+    one = archive.filter(F.col("path").endswith(".log.gz")).orderBy("path").limit(1)
+    wh = new_run_dir(spark, "wh-nothing")
+    empty = spark.createDataFrame([], ingest.LEDGER_SCHEMA)
+    first = _report(ingest.import_archive(spark, one, empty, wh))
+    again = _report(ingest.import_archive(spark, one, ingest.stored_ledger(spark, wh), wh))
+    for p, v in first.items():
+        assert again[p][2] == ("unchanged" if v[2] == "imported" else v[2])
+    none = _report(ingest.import_archive(spark, one.filter("false"), empty, wh))
+    assert none == {}
