@@ -11,8 +11,11 @@ a restart neither repeats nor loses input. Two kinds of sink are used:
   is replayed after a failure), and readers take the newest row per key.
 
 Windowed counts are bounded by an event-time watermark, so their state holds
-only windows that can still change. Windows stay in update mode because a
-bounded run has no later event to close its last windows.
+only windows that can still change. The bounded runs here publish them in
+update mode, because a bounded run has no later event to close its last
+windows; an always-on deployment can write the same DataFrames with
+``outputMode("append")`` to emit each window once, after the watermark passes
+its end.
 """
 
 from __future__ import annotations
