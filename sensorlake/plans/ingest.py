@@ -36,7 +36,7 @@ LEDGER_SCHEMA = ("filepath string, file_hash string, processed_at timestamp, "
                  "rows_imported bigint, run_id bigint")
 REPORT_COLUMNS = ["path", "log_type", "log_date", "status", "rows_imported"]
 # Largest list of files to import that is broadcast to pick their bytes.
-TODO_BROADCAST_ROWS = 1_000_000
+IMPORT_LIST_BROADCAST_ROWS = 1_000_000
 
 
 def current_ledger(ledger: DataFrame) -> DataFrame:
@@ -134,10 +134,10 @@ def import_archive(spark: SparkSession, archive: DataFrame, ledger: DataFrame, w
 
     # Bring only the files to import back to their bytes: the path list is
     # broadcast when it is small (the usual hourly run), so bytes never shuffle.
-    todo_paths = status.filter(~F.col("unchanged")).select("path")
-    todo = (files.join(bounded_broadcast(todo_paths, TODO_BROADCAST_ROWS), "path", "left_semi")
+    import_paths = status.filter(~F.col("unchanged")).select("path")
+    to_import = (files.join(bounded_broadcast(import_paths, IMPORT_LIST_BROADCAST_ROWS), "path", "left_semi")
             .withColumn("file_hash", F.md5("content")))
-    decoded = A.decode_files(todo, keep=("log_type", "log_date", "file_hash"))
+    decoded = A.decode_files(to_import, keep=("log_type", "log_date", "file_hash"))
     decoded.write.mode("overwrite").partitionBy("log_type").parquet(f"{staging}/decoded")
     staged = spark.read.schema(decoded.schema).parquet(f"{staging}/decoded")
 
@@ -279,7 +279,7 @@ def parse_log_files(archive: DataFrame, log_type: str) -> DataFrame:
         elif c in _DOUBLE:
             out.append(A.unset(v).try_cast("double").alias(c))
         elif c in _SETS:
-            out.append(A.zeek_set(v).alias(c))
+            out.append(A.set_field(v).alias(c))
         else:
             out.append(A.unset(v).alias(c))
     return raw.select(*out)

@@ -273,7 +273,7 @@ def epoch_seconds_ts(c: Column) -> Column:
     return F.timestamp_micros((d * F.lit(1_000_000)).try_cast("bigint"))
 
 
-def zeek_set(c: Column) -> Column:
+def set_field(c: Column) -> Column:
     """Set or vector field: null for '-', empty for '(empty)', else split on ','."""
     return (F.when(c == "(empty)", F.array().cast("array<string>"))
             .when(~c.isin("-", ""), F.split(c, ",", -1)))
