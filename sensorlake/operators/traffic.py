@@ -258,13 +258,16 @@ def conn_sample_by_service(conn: DataFrame, fraction: float = 0.01, seed: int =
 
     Each uid is kept when a seeded hash of it falls below ``fraction``, so the
     draw is independent per connection, equal for every service, and does not
-    depend on partitioning or on which copy of a uid is read.
+    depend on partitioning or on which copy of a uid is read. Copies share
+    their uid, so the draw runs before they are removed and only the sample
+    is shuffled.
     """
     h = F.xxhash64(F.col("uid"), F.lit(int(seed)))
     u = (F.col("_h").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).cast("double")) / F.lit(float(2 ** 63))
-    c = one_per_uid(conn.select("uid", "ts", "id_orig_h", "id_resp_h", "id_resp_p", "service",
-                                "orig_bytes", "resp_bytes"))
-    return c.withColumn("_h", h).filter(u < F.lit(float(fraction))).drop("_h")
+    kept = (conn.select("uid", "ts", "id_orig_h", "id_resp_h", "id_resp_p", "service",
+                        "orig_bytes", "resp_bytes")
+            .withColumn("_h", h).filter(u < F.lit(float(fraction))).drop("_h"))
+    return one_per_uid(kept)
 
 
 # Connection states of attempts that got no normal answer: no reply, rejected,

@@ -135,8 +135,9 @@ def import_archive(spark: SparkSession, archive: DataFrame, ledger: DataFrame, w
     # Bring only the files to import back to their bytes: the path list is
     # broadcast when it is small (the usual hourly run), so bytes never shuffle.
     import_paths = status.filter(~F.col("unchanged")).select("path")
-    to_import = (files.join(bounded_broadcast(import_paths, IMPORT_LIST_BROADCAST_ROWS), "path", "left_semi")
-            .withColumn("file_hash", F.md5("content")))
+    to_import = (files.join(bounded_broadcast(import_paths, IMPORT_LIST_BROADCAST_ROWS),
+                            "path", "left_semi")
+                 .withColumn("file_hash", F.md5("content")))
     decoded = A.decode_files(to_import, keep=("log_type", "log_date", "file_hash"))
     decoded.write.mode("overwrite").partitionBy("log_type").parquet(f"{staging}/decoded")
     staged = spark.read.schema(decoded.schema).parquet(f"{staging}/decoded")
