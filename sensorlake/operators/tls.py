@@ -86,9 +86,8 @@ def cert_reuse_across_hosts(ssl: DataFrame, x509: DataFrame, nets, min_servers:
     """
     from sensorlake.functions.addresses import is_local
 
-    s = one_per_uid(ssl.filter(F.size("cert_chain_fps") > 0)
+    s = one_per_uid(ssl.filter((F.size("cert_chain_fps") > 0) & is_local("id_resp_h", nets))
                     .select("uid", "ts", "id_resp_h", "cert_chain_fps"))
-    s = s.filter(is_local("id_resp_h", nets))
     g = (s.groupBy(leaf().alias("fingerprint"))
          .agg(F.countDistinct("id_resp_h").alias("servers"), F.count(F.lit(1)).alias("sessions"),
               F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
