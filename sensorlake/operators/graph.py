@@ -34,8 +34,9 @@ def local_edges(conn: DataFrame, nets: list[Network]) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``host, component``: the smallest address text reachable from each host.
 
-    Minimum-label propagation: each round every vertex takes the smallest
-    label among itself and its neighbours.
+    Minimum-label propagation with pointer jumping: each round every vertex
+    takes the smallest label among itself and its neighbours, then the label
+    of that label, so a chain of length d settles in about log2(d) rounds.
     """
     edges = _cut(edges)
     labels = _cut(edges.select(F.col("src").alias("host")).distinct()
@@ -43,13 +44,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         offered = (edges.join(labels.withColumnRenamed("host", "src"), "src")
                    .groupBy(F.col("dst").alias("host")).agg(F.min("component").alias("offer")))
-        nxt = (labels.join(offered, "host", "left")
-               .select("host", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                       (F.col("offer") < F.col("component")).alias("_changed")))
-        nxt = _cut(nxt)
-        if nxt.filter(F.col("_changed")).limit(1).count() == 0:
-            return nxt.drop("_changed")
-        labels = nxt.drop("_changed")
+        step = (labels.join(offered, "host", "left")
+                .select("host", F.col("component").alias("_old"),
+                        F.least("component", F.coalesce("offer", "component")).alias("component")))
+        parent = step.select(F.col("host").alias("component"), F.col("component").alias("_jump"))
+        nxt = _cut(step.join(parent, "component", "left")
+                   .select("host", F.least("component", F.coalesce("_jump", "component")).alias("component"),
+                           "_old"))
+        if nxt.filter(F.col("component") < F.col("_old")).limit(1).count() == 0:
+            return nxt.drop("_old")
+        labels = nxt.drop("_old")
 
 
 def internal_host_components(conn: DataFrame, nets: list[Network]) -> DataFrame:
