@@ -54,16 +54,17 @@ def host_profiles(conn: DataFrame, dns: DataFrame, http: DataFrame) -> DataFrame
 
 
 def host_role_clusters(conn: DataFrame, dns: DataFrame, http: DataFrame, k: int = 6,
-                       seed: int = 7) -> DataFrame:
-    """Cluster hosts by log-scaled traffic profile (MLlib k-means) and name each cluster.
-
-    The feature table (one row per address) is checkpointed once, so the
-    k-means rounds do not recompute the profile joins.
-
-    A cluster's role comes from its mean profile: ``printer`` when it answers
-    printing ports, ``proxy`` when it answers proxy ports with large fan-in and
-    fan-out, ``server`` when inbound connections dominate, ``client`` when
-    outbound ones do, otherwise ``mixed``.
+                       seed: int = 7, proxy_share: float = 0.05) -> DataFrame:
+    """Group hosts by log-scaled traffic profile (MLlib k-means) and give each a role.
+
+    ``cluster`` is the k-means group of similar profiles. ``role`` follows
+    from the host's own profile: ``printer`` when most inbound connections hit
+    printing ports, ``proxy`` when most hit proxy ports from several clients
+    (at least ten) or when the host originates at least ``proxy_share`` of all connections
+    (a forwarding gateway), ``server`` when inbound connections dominate,
+    ``client`` when outbound ones do, otherwise ``mixed``. The feature table
+    (one row per address) is checkpointed once, so the k-means rounds do not
+    recompute the profile joins.
     """
     prof = host_profiles(conn, dns, http)
     logged = prof.select("host", *ROLE_FEATURES,
@@ -72,21 +73,19 @@ def host_role_clusters(conn: DataFrame, dns: DataFrame, http: DataFrame, k: int
     vec = vec.checkpoint(eager=True)
     scaled = (StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
               .fit(vec).transform(vec).checkpoint(eager=True))
-    n = scaled.count()
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster") \
-        .fit(scaled)
+    stats = scaled.agg(F.count(F.lit(1)).alias("n"), F.sum("conns_out").alias("total")).first()
+    model = KMeans(k=max(1, min(k, stats["n"])), seed=seed, featuresCol="features",
+                   predictionCol="cluster").fit(scaled)
     assigned = model.transform(scaled).select("host", F.col("cluster").cast("int"), *ROLE_FEATURES)
-    means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in ROLE_FEATURES])
-    role = (F.when(F.col("printer_in") > 0.5 * F.col("conns_in") + 0.0001, "printer")
-            .when((F.col("proxy_in") > 0.5 * F.col("conns_in") + 0.0001)
-                  & (F.col("peers_out") > 10), "proxy")
+    total = float(stats["total"] or 0)
+    role = (F.when(F.col("printer_in") > 0.5 * F.col("conns_in"), "printer")
+            .when(((F.col("proxy_in") > 0.5 * F.col("conns_in")) & (F.col("clients_in") >= 10))
+                  | (F.col("conns_out") >= F.lit(proxy_share * total)) & (F.lit(total) > 0), "proxy")
             .when(F.col("conns_in") > 3 * F.col("conns_out"), "server")
             .when(F.col("conns_out") > 3 * F.col("conns_in"), "client")
             .otherwise("mixed"))
-    roles = means.select("cluster", role.alias("role"))
-    return assigned.join(F.broadcast(roles), "cluster").select(
-        "host", "cluster", "role", "conns_out", "conns_in", "peers_out", "clients_in",
-        "bytes_out", "bytes_in")
+    return assigned.select("host", "cluster", role.alias("role"), "conns_out", "conns_in",
+                           "peers_out", "clients_in", "bytes_out", "bytes_in")
 
 
 def conn_anomaly_scores(conn: DataFrame) -> DataFrame:
