@@ -59,9 +59,9 @@ def host_role_clusters(conn: DataFrame, dns: DataFrame, http: DataFrame, k: int
 
     ``cluster`` is the k-means group of similar profiles. ``role`` follows
     from the host's own profile: ``printer`` when most inbound connections hit
-    printing ports, ``proxy`` when most hit proxy ports from several clients
-    (at least ten) or when the host originates at least ``proxy_share`` of all connections
-    (a forwarding gateway), ``server`` when inbound connections dominate,
+    printing ports, ``proxy`` when most hit proxy ports from at least ten
+    clients or when the host originates at least ``proxy_share`` of all
+    connections (a forwarding gateway), ``server`` when inbound connections dominate,
     ``client`` when outbound ones do, otherwise ``mixed``. The feature table
     (one row per address) is checkpointed once, so the k-means rounds do not
     recompute the profile joins.
