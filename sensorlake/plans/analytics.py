@@ -201,8 +201,8 @@ def shell_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notice_hostnames(spark: SparkSession, data_dir: str) -> DataFrame:
-    notices = detections.notice_feed(load(spark, data_dir, "conn_log"), load(spark, data_dir, "http_log"))
-    return enrich.notice_hostnames(notices, load(spark, data_dir, "dns_log"))
+    """Names for the endpoints of the notice table written by ``notice_feed``."""
+    return enrich.notice_hostnames(notice_feed(spark, data_dir), load(spark, data_dir, "dns_log"))
 
 
 def conn_destination_names(spark: SparkSession, data_dir: str) -> DataFrame:
