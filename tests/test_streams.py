@@ -14,48 +14,53 @@ from sensorlake.streaming import streams as S
 from sensorlake.tables import load
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def tables(spark, sf001):
-    return {n: load(spark, sf001, n) for n in ("conn_log", "dns_log", "http_log", "ssh_log")}
+def tables(spark, folder):
+    return {n: load(spark, folder, n) for n in ("conn_log", "dns_log", "http_log", "ssh_log")}
 
 
-def test_live_copy_keeps_every_row(spark, sf001, tables):
-    assert_same_bag(spark_rows(stream_jobs.live_conn_copy(spark, sf001)), spark_rows(tables["conn_log"]))
+def test_live_copy_keeps_every_row(spark, folder, tables):
+    assert_same_bag(spark_rows(stream_jobs.live_conn_copy(spark, folder)), spark_rows(tables["conn_log"]))
 
 
-def test_plaintext_notices(spark, sf001, tables):
-    assert_same_bag(spark_rows(stream_jobs.stream_plaintext_http(spark, sf001)),
+def test_plaintext_notices(spark, folder, tables):
+    assert_same_bag(spark_rows(stream_jobs.stream_plaintext_http(spark, folder)),
                     spark_rows(detections.plaintext_http(tables["http_log"])))
 
 
-def test_new_devices_one_per_key(spark, sf001, tables):
-    got = stream_jobs.stream_new_devices(spark, sf001).collect()
+def test_new_devices_one_per_key(spark, folder, tables):
+    got = stream_jobs.stream_new_devices(spark, folder).collect()
     want = detections.new_devices(tables["conn_log"]).collect()
     key = lambda r: (r["id_orig_h"], r["id_orig_p"], r["proto"], r["msg"])
     assert sorted(map(key, got)) == sorted(map(key, want))
 
 
-def test_window_counts(spark, sf001, tables):
+def test_window_counts(spark, folder, tables):
     conn, dns = tables["conn_log"], tables["dns_log"]
     want = conn.groupBy(nearest_bucket(5).alias("time")).agg(F.count(F.lit(1)).alias("value"))
-    assert_same_bag(spark_rows(stream_jobs.stream_connections_per_interval(spark, sf001)), spark_rows(want))
+    assert_same_bag(spark_rows(stream_jobs.stream_connections_per_interval(spark, folder)), spark_rows(want))
     want = dns.groupBy(nearest_bucket(60).alias("time")).agg(F.count(F.lit(1)).alias("value"))
-    assert_same_bag(spark_rows(stream_jobs.stream_dns_volume(spark, sf001)), spark_rows(want))
+    assert_same_bag(spark_rows(stream_jobs.stream_dns_volume(spark, folder)), spark_rows(want))
 
 
-def test_query_counts(spark, sf001, tables):
+def test_query_counts(spark, folder, tables):
     dns = tables["dns_log"]
     want = dns.groupBy(F.coalesce("query", F.lit("-")).alias("query")).agg(
         F.count(F.lit(1)).alias("count"), F.min("ts").alias("first_seen"))
-    assert_same_bag(spark_rows(stream_jobs.stream_dns_query_counts(spark, sf001)), spark_rows(want))
+    assert_same_bag(spark_rows(stream_jobs.stream_dns_query_counts(spark, folder)), spark_rows(want))
 
 
 def test_windowed_alerts_match_batch(spark, data_root):
-    folder = os.path.join(data_root, "sf0.1")
-    ssh, http = load(spark, folder, "ssh_log"), load(spark, folder, "http_log")
-    assert_same_bag(spark_rows(stream_jobs.stream_ssh_bruteforce(spark, folder)),
+    big = os.path.join(data_root, "sf0.1")
+    ssh, http = load(spark, big, "ssh_log"), load(spark, big, "http_log")
+    assert_same_bag(spark_rows(stream_jobs.stream_ssh_bruteforce(spark, big)),
                     spark_rows(detections.ssh_bruteforce(ssh)))
-    assert_same_bag(spark_rows(stream_jobs.stream_sql_injection(spark, folder)),
+    assert_same_bag(spark_rows(stream_jobs.stream_sql_injection(spark, big)),
                     spark_rows(detections.sql_injection(http)))
 
 
