@@ -17,6 +17,9 @@ from sensorlake.llm.jobs import QUALITY_THRESHOLD
 from sensorlake.session import new_run_dir
 from sensorlake.tables import load
 
+#: The mix has two to this power slots: few enough that most documents stay in one piece.
+SLOT_BITS = 14
+
 
 def good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier, learnt from `labels`, doesn't reject."""
@@ -42,7 +45,7 @@ def clean_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def mixed_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The mix, as pieces of documents in slots: sources weigh 1, 2, 3, 1, 2, 3 and so on."""
-    pieces, _ = mixture.mix_sources(mixture.sized_documents(docs), F.col("source_number") % 3 + 1)
+    pieces, _ = mixture.mix_sources(mixture.sized_documents(docs), F.col("source_number") % 3 + 1, slot_bits=SLOT_BITS)
     return mixture.mixed_texts(docs, pieces)
 
 
