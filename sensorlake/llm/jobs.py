@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm import benchmark_overlap as benchmark
 from sensorlake.llm import exact_copies as copies
-from sensorlake.llm import mixture
+from sensorlake.llm import language, mixture
 from sensorlake.llm import near_copies as near
+from sensorlake.llm import personal_data as personal
 from sensorlake.llm import quality
 from sensorlake.llm import repeated_passages as passages
+from sensorlake.llm import token_counts as tokens
 from sensorlake.tables import load
 
 #: Texts with a lower score count as bad; few good texts are worth losing for a bad one.
@@ -64,3 +66,30 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to, by 80 % of common word pairs."""
     return near.near_copies(load(spark, data_dir, "documents"), shingle=2)
+
+
+def text_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every text, learnt from the texts and languages of three quarters of the ids."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    languages = language.learn_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.language_of(docs, "text", languages).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: how much of each kind, and where it stands."""
+    found = personal.personal_data(load(spark, data_dir, "documents"))
+    name = F.array(*[F.lit(kind) for kind in personal.KINDS])
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(name, s["kind"]), s["first"], s["last"])), ",")
+    count = lambda kind: F.size(F.filter("rule_spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *[count(i).alias(f"n_{kind}") for i, kind in enumerate(personal.KINDS)],
+        F.sha2(text("rule_spans"), 256).alias("base_sha256"), text("spans").alias("spans"),
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document by the unigram vocabulary in TOKENIZER_DIR."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    return docs.select("doc_id", tokens.token_count(docs, "text", tokens.read_vocabulary()).alias("n_tokens"))
