@@ -120,8 +120,9 @@ def _bitmap(sketch: dict) -> np.ndarray:
 def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS, phrase: int = PHRASE_WORDS, most_bits: int = MOST_CELL_BITS) -> DataFrame:
     """`doc_id, at` of each window that starts in a document with a smaller id too.
 
-    `at` is the window's first word with the low half of the text's hash above
-    it, which tells rows apart that share an id. `docs` has `doc_id, text`.
+    `at` is the window's first word with a hash of the text above it, which tells
+    rows apart that share an id. A window that occurs in one text several times
+    is listed once. `docs` has `doc_id, text`.
     """
     spark = docs.sparkSession
     docs = docs.where("doc_id is not null").select("doc_id", "text", F.hash("text").alias("text_key"))
@@ -138,18 +139,18 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS, phrase: int =
             at, cell = _cells(words, bits, length, phrase)
             at = at[(bitmap[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1]
             text = np.searchsorted(words.first, at, "right") - 1
-            row = batch.column("text_key").to_numpy().astype(np.int64)[text] << 32 | at - words.first[text]
             key = sequence_keys(words.key, length)[at].view(np.int64) if len(at) else at
+            order = np.lexsort([key, text])  # a window that a text repeats is sent once
+            new = np.r_[True, (key[order][1:] != key[order][:-1]) | (text[order][1:] != text[order][:-1])][: len(at)]
+            at, text, key = (x[np.sort(order[new])] for x in (at, text, key))
+            row = batch.column("text_key").to_numpy().astype(np.int64)[text] << 32 | at - words.first[text]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key), batch.column("doc_id").take(pa.array(text)), pa.array(row)], ["key", "doc_id", "at"]
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     found = docs.mapInArrow(suspects, f"key long, doc_id {id_type}, at long")
-    first = (
-        found.groupBy("key").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        .where("first_doc < last_doc").select("key", "first_doc")
-    )
+    first = found.groupBy("key").agg(F.min("doc_id").alias("first_doc"))
     return found.join(first, "key").where("doc_id > first_doc").select("doc_id", "at")
 
 
@@ -170,12 +171,14 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW_WORDS, phrase: int = PH
         for batch in blocks(iter([pa.RecordBatch.from_arrays([text, text_key, at], ["text", "key", "at"])])):
             data, offsets = text_bytes(batch.column("text"))
             words, raw = find_words(data, offsets), data.tobytes()
+            window = sequence_keys(words.key, length)
             for i, (key, rows) in enumerate(zip(batch.column("key").to_pylist(), batch.column("at"), strict=True)):
                 a, b = words.first[i], words.first[i + 1]
                 covered = np.zeros(b - a + 1, np.int64)
                 if rows.is_valid:
                     rows = rows.values.to_numpy()
-                    starts = (rows & 0xFFFFFFFF)[rows >> 32 == key]
+                    own = window[a : max(a, b - length + 1)]
+                    starts = np.flatnonzero(np.isin(own, own[(rows & 0xFFFFFFFF)[rows >> 32 == key]]))
                     np.add.at(covered, starts, 1)
                     np.add.at(covered, starts + length, -1)
                 keep = np.flatnonzero(np.cumsum(covered)[:-1] == 0) + a
