@@ -124,7 +124,10 @@ def joined(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _compare_nodes(rows: DataFrame) -> DataFrame:
-    """`src, dst` that connect the classes alike by their tokens within each small node (`node, set_key, tokens`)."""
+    """`src, dst` that connect the classes alike by their tokens within each small node (`node, set_key, tokens`).
+
+    Each is connected with the least key it is joined to, so that most trees give the same edges.
+    """
 
     def alike(batch: pa.Table) -> pa.RecordBatch:
         node, key = batch.column("node").to_numpy(), batch.column("set_key").to_numpy()
@@ -153,7 +156,7 @@ def _compare_nodes(rows: DataFrame) -> DataFrame:
         if held is not None:
             yield alike(held)
 
-    by_node = rows.select("node", "set_key", "tokens").repartition("node").sortWithinPartitions("node")
+    by_node = rows.select("node", "set_key", "tokens").repartition("node").sortWithinPartitions("node", "set_key")
     return by_node.mapInArrow(compare, "src long, dst long")
 
 
