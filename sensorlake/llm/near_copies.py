@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.words import blocks, find_words, mix, sequence_keys, text_bytes
-from sensorlake.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80  # per cent
@@ -180,9 +179,27 @@ def _loose_edges(classes: DataFrame, trees: int) -> DataFrame:
 
 
 def _groups(edges: DataFrame) -> DataFrame:
-    """`set_key, group` of the connected groups that the edges form."""
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return connected_components(both).select(F.col("host").alias("set_key"), F.col("component").alias("group"))
+    """`set_key, group` of the connected groups that the edges `src`-`dst` form.
+
+    In each round every vertex joins its least neighbour, and that one's
+    choice; joined vertices become one and edges within it go. So the edges get few
+    soon, whatever the groups' sizes.
+    """
+    edges, found = edges.where("src <> dst").distinct().checkpoint(), None
+    while True:
+        both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        chosen = both.groupBy("src").agg(F.min("dst").alias("dst")).select("src", F.least("src", "dst").alias("to"))
+        onward = chosen.select(F.col("src").alias("to"), F.col("to").alias("next"))
+        chosen = chosen.join(onward, "to").select("src", F.col("next").alias("to")).checkpoint()
+        if found is None:
+            found = chosen.select(F.col("src").alias("set_key"), F.col("to").alias("group"))
+        else:
+            moved = chosen.select(F.col("src").alias("group"), "to")
+            found = found.join(moved, "group", "left").select("set_key", F.coalesce("to", "group").alias("group")).checkpoint()
+        ends = edges.join(chosen, "src").select(F.col("to").alias("a"), F.col("dst").alias("src")).join(chosen, "src")
+        edges = ends.where("a <> to").select(F.least("a", "to").alias("src"), F.greatest("a", "to").alias("dst")).distinct().checkpoint()
+        if edges.isEmpty():
+            return found
 
 
 def _sets(docs: DataFrame, members: DataFrame, shingle: int) -> DataFrame:
