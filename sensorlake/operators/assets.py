@@ -78,12 +78,16 @@ def software_inventory(http: DataFrame, ssh: DataFrame) -> DataFrame:
 
 
 def version_key(v: Column, width: Column) -> Column:
-    """Integer sequence of a version's leading digits and dots, zero-padded to ``width``."""
+    """Integer sequence of a version's leading digits and dots, zero-padded to ``width``.
+
+    An integer is its length and its digits without leading zeros, which
+    orders numbers of any size as their values do.
+    """
     lead = F.regexp_extract(v, r"^[0-9.]*", 0)
-    parts = F.transform(F.filter(F.split(lead, r"\."), lambda x: x != ""),
-                        lambda x: x.cast("bigint"))
+    parts = F.transform(F.filter(F.split(lead, r"\."), lambda x: x != ""), lambda x: F.regexp_replace(x, "^0+", ""))
+    digits = lambda i: F.coalesce(F.get(parts, i), F.lit(""))
     return F.transform(F.sequence(F.lit(0), width - 1),
-                       lambda i: F.coalesce(F.get(parts, i), F.lit(0).cast("bigint")))
+                       lambda i: F.struct(F.length(digits(i)).alias("length"), digits(i).alias("digits")))
 
 
 def _n_parts(v: Column) -> Column:

@@ -194,10 +194,9 @@ def ssh_interesting_hosts(ssh: DataFrame, dns: DataFrame, site_lists: DataFrame)
 
 def file_hashes(files: DataFrame) -> DataFrame:
     """MD5, SHA-1 and size of every extracted file, one row per fuid."""
-    f = files.filter(F.col("content").isNotNull()).select("fuid", "uid", "mime_type", "content").distinct()
-    return f.select("fuid", "uid", "mime_type",
-                    F.length("content").cast("bigint").alias("size"),
-                    F.md5("content").alias("md5"), F.sha1("content").alias("sha1"))
+    return files.filter(F.col("content").isNotNull()).select(
+        "fuid", "uid", "mime_type", F.length("content").cast("bigint").alias("size"),
+        F.md5("content").alias("md5"), F.sha1("content").alias("sha1")).distinct()
 
 
 def malware_hash_match(files: DataFrame, site_lists: DataFrame) -> DataFrame:

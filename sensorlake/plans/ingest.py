@@ -120,13 +120,14 @@ def import_archive(spark: SparkSession, archive: DataFrame, ledger: DataFrame, w
     warehouse = warehouse.rstrip("/")
     run_id = run_id if run_id is not None else _next_run_id(ledger)
     now = now or _dt.datetime.now(_dt.timezone.utc)
-    files = A.with_manifest(archive.select("path", "content")).filter("qualifies")
+    files = A.with_manifest(archive.select("path", "content"))
     if folder is not None:
         files = select_folder(files, folder)
-        if files.limit(1).count() == 0:
+        if files.isEmpty():
             raise FileNotFoundError(f"no archive files in folder {folder}")
+        files = files.filter("qualifies")
     else:
-        files = select_recent_days(files, days, archive.select("path"))
+        files = select_recent_days(files.filter("qualifies"), days, archive.select("path"))
     staging = f"{warehouse}/_staging/run_id={run_id}"
     status_df = file_status(files, ledger)
     status_df.write.mode("overwrite").parquet(f"{staging}/status")
@@ -263,11 +264,8 @@ def parse_log_files(archive: DataFrame, log_type: str) -> DataFrame:
     files = (A.with_manifest(archive.select("path", "content")).filter("qualifies")
              .filter(F.col("log_type") == log_type))
     decoded = A.decode_files(files)
-    headers = [r["header"] for r in A.peek_headers(files).select("header").distinct()
-               .filter(F.col("header").isNotNull()).limit(A.INLINE_HEADERS + 1).collect()]
     cols = _TYPES[log_type]
-    raw = A.project_by_header(A.file_lines(decoded), sorted(headers), cols, ["path"],
-                              by_name=len(headers) > A.INLINE_HEADERS)
+    raw = A.project_by_header(A.file_lines(decoded), [], cols, ["path"], by_name=True)
     out = [F.col("path")]
     for c in cols:
         v = F.col(c)

@@ -138,35 +138,6 @@ def decode_files(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             .withColumn("text", F.when(F.col("reason").isNull(), F.col("text"))))
 
 
-def _first_header(path: str, content, limit: int) -> str | None:
-    data = bytes(content) if content is not None else b""
-    if path.endswith(".gz"):
-        try:
-            data = zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(data, limit)
-        except zlib.error:
-            return None
-    else:
-        data = data[:limit]
-    text = data.decode("utf-8", errors="replace").replace("\r\n", "\n").replace("\r", "\n")
-    for line in text.split("\n"):
-        if line.startswith("#fields"):
-            return line
-    return None
-
-
-def peek_headers(files: DataFrame, limit: int = 1 << 20) -> DataFrame:
-    """``path, header``: the first ``#fields`` line within a file's first ``limit`` bytes.
-
-    Only the start of each file is decompressed, so listing the header
-    variants of an archive costs little compared with reading it.
-    """
-    def run(batches):
-        for b in batches:
-            yield pd.DataFrame({"path": b["path"], "header": [
-                _first_header(p, c, limit) for p, c in zip(b["path"], b["content"])]})
-    return files.select("path", "content").mapInPandas(run, "path string, header string")
-
-
 def header_columns(header_line: Column) -> Column:
     """Column names of a ``#fields`` line, with '.' changed to '_'."""
     names = F.slice(F.split(header_line, "\t", -1), 2, 1_000_000)

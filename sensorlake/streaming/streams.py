@@ -46,7 +46,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 def read_table_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """A Parquet table (a folder, or one ``.parquet`` file) as a file stream."""
     schema = spark.read.parquet(path).schema
-    r = spark.readStream.schema(schema)
+    r = spark.readStream.schema(schema).option("maxFileAge", f"{ARCHIVE_MAX_AGE_DAYS}d")
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
     jvm = spark.sparkContext._jvm
