@@ -6,8 +6,10 @@ and only classes are compared, in three steps:
 1. Trees. Each tree deals the classes to ever smaller nodes: a node picks one of
    the classes' minwise tokens and those with the same value stay together,
    which similar sets do with a chance equal to their similarity. Nodes of few
-   classes are compared in full, by the share of equal tokens. Independent
-   trees are repeated until hardly any similar pair is always parted.
+   classes are compared in full, by the share of equal tokens. In a larger node
+   all are compared with one of them. If some differ from it, the node is parted
+   further, in several independent ways, so that about as many trees hold a
+   similar pair at every depth and hardly any pair is always parted.
 2. Loose groups. What is alike by these estimates, whose margin for error lets
    through more than the real links, is joined to connected groups.
 3. Links. In each group the full sets are compared with that of one member.
@@ -24,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from sensorlake.llm.words import blocks, find_words, mix, sequence_keys, text_bytes
 
@@ -37,6 +40,8 @@ TOKEN_SHARE = 0.64
 NODE_SIZE = 48
 LEVELS = 3
 LAST_LEVEL = 12
+#: Ways in which a large node is parted: a pair of similarity 0.8 stays together over LEVELS levels in half of them.
+BRANCHES = 2
 BLOCK_SIZE = 256
 _FACTORS = np.random.Generator(np.random.PCG64(17)).integers(0, 2**32, (2, TOKENS), np.uint32) | np.array([[1], [0]], np.uint32)
 
@@ -159,14 +164,24 @@ def _compare_nodes(rows: DataFrame) -> DataFrame:
     return by_node.mapInArrow(compare, "src long, dst long")
 
 
+@F.arrow_udf(BooleanType())
+def _alike(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Whether two classes are alike by their tokens."""
+    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(-1, TOKENS) for x in (a, b))
+    return pa.array((a == b).mean(1) >= TOKEN_SHARE)
+
+
 def _loose_edges(classes: DataFrame, trees: int) -> DataFrame:
     """`src, dst` that connect all classes which may be linked, and some more."""
     roots = classes.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(trees)))).withColumn("node", F.xxhash64("node"))
     found, level = None, 0
     while True:
         rows, level = _branch(roots, LEVELS), level + LEVELS
-        sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("set_key").alias("least")).where("size > 1")
-        rows = rows.join(sizes, "node").checkpoint()
+        nearest = F.min(F.col("set_key").bitwiseXOR(F.col("node")))  # another one in every node that holds the same classes
+        sizes = rows.groupBy("node").agg(
+            F.count(F.lit(1)).alias("size"), F.min("set_key").alias("least"), nearest.bitwiseXOR(F.col("node")).alias("centre")
+        )
+        rows = rows.join(sizes.where("size > 1"), "node").checkpoint()
         small = _compare_nodes(rows.where(F.col("size") <= NODE_SIZE).join(classes, "set_key"))
         found = small if found is None else found.unionByName(small)
         large = rows.where(F.col("size") > NODE_SIZE)
@@ -175,7 +190,17 @@ def _loose_edges(classes: DataFrame, trees: int) -> DataFrame:
         if level >= LAST_LEVEL:  # alike in so many tokens that nearly all are near copies
             same = large.where("set_key <> least").select(F.col("set_key").alias("src"), F.col("least").alias("dst"))
             return found.unionByName(same).distinct()
-        roots = large.join(classes, "set_key")
+        centres = large.where("set_key = centre").join(classes, "set_key").select("node", F.col("tokens").alias("centre_tokens"))
+        compared = large.join(centres, "node").join(classes, "set_key").select(
+            "node", "set_key", _alike("tokens", "centre_tokens").alias("alike")
+        ).checkpoint()
+        # those alike are connected by the least of them, so that most nodes give the same edges
+        nodes = compared.groupBy("node").agg(F.min(F.when(F.col("alike"), F.col("set_key"))).alias("least"), F.bool_and("alike").alias("done"))
+        compared = compared.join(nodes, "node")
+        same = compared.where("alike and set_key <> least").select(F.col("set_key").alias("src"), F.col("least").alias("dst"))
+        found = found.unionByName(same.distinct())
+        ways = compared.where("not done").select("set_key", "node", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))).alias("way"))
+        roots = ways.select("set_key", F.xxhash64("node", "way").alias("node")).join(classes, "set_key")
 
 
 def _groups(edges: DataFrame) -> DataFrame:

@@ -111,6 +111,21 @@ def test_large_group_of_near_copies(spark):
     assert sorted(r["count"] for r in sizes) == [1] * 50 + [400]
 
 
+def test_texts_linked_only_with_a_large_group(spark):
+    """Texts of similarity 0.80 to 0.85 with one member of a large group of near copies belong to it."""
+    rng = random.Random(6)
+    text = words(rng, 300).split()
+
+    def changed(name: str, n: int) -> str:
+        """`text` with `n` words changed, so far apart that each changes five runs."""
+        at = {a * (290 // n) + rng.randrange(5, 290 // n) for a in range(n)}
+        return " ".join(f"{name}{i}" if i in at else w for i, w in enumerate(text))
+
+    texts = [" ".join(text), *(changed(f"near{i}x", 1) for i in range(600)), *(changed(f"far{i}x", 5 + i % 2) for i in range(150))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["count"] for r in near_copies.near_copies(docs).groupBy("component_id").count().collect()] == [751]
+
+
 def test_benchmark_overlap(spark, docs, rows):
     texts = [r[1] for r in rows]
     items = [(1, " ".join(texts[7].split()[20:45]).upper()), (2, "É ß"), (3, None), (4, "..."), (5, texts[0]), (10, " ".join(texts[7].split()[30:40]))]
