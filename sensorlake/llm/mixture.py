@@ -1,12 +1,12 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
-The mix is a row of equal slots. Each slot's number, with its bits reversed,
-is a van der Corput point; the source in whose share of the cumulative
-weights the point falls fills the slot. So every stretch of the mix, not just
-the whole, holds the sources in their proportions. A source's documents are
-shuffled, laid end to end and cut into blocks of as many words as a slot
-takes. The source's first slot gets its first block, and so on; after the
-last block it starts again. Only built-in functions are used.
+The mix is a row of slots. Each slot's number, with its bits reversed, is a
+van der Corput point; the source in whose share of the cumulative slots the
+point falls fills the slot. So every stretch of the mix, not just the whole,
+holds the sources in their proportions. A source's documents are shuffled and
+laid end to end, again and again up to the source's target. That line is cut
+into equal blocks, one for each of the source's slots, so every source meets its
+target to the word, however small its share is. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: The mix has two to this power slots, whatever its size.
+#: The mix has two to this power slots, whatever its size, and at most one more for each source.
 SLOT_BITS = 16
 #: Rows of a source that are laid end to end in one task.
 ROWS_PER_STRETCH = 20_000
@@ -47,24 +47,17 @@ def source_targets(sizes: DataFrame, most_repeats: int = 3) -> DataFrame:
     return ranked.withColumn("target", target).drop("level", "over", "stops")
 
 
-def _slots(targets: DataFrame, slot_bits: int, most_repeats: int, needed: float) -> DataFrame:
-    """`slot, slot_source, slot_block, pass`: the source and block that each slot takes.
+def _slots(lines: DataFrame, point_bits: int) -> DataFrame:
+    """`slot, slot_source, slot_block`: the source and block that each slot takes.
 
-    The last slots of a source that would start a pass beyond `most_repeats`
-    stay empty. `needed`: slots in use, as small tables don't fill all of them.
+    `lines` holds `source` and the number of its `blocks`; all of them together fit into `point_bits` bits.
     """
     order = Window.orderBy(F.col("source").asc_nulls_last())
-    upto = F.sum("target").over(order) / F.sum("target").over(Window.partitionBy())
-    ends = targets.where("target > 0").withColumn("end", F.round(upto * needed).cast("long"))
-    ends = ends.withColumn("begin", F.lag("end", 1, 0).over(order)).where("end > begin")
-    points = ends.select("source", "blocks", F.explode(F.sequence("begin", F.col("end") - 1)).alias("point"))
-    slot = F.conv(F.reverse(F.lpad(F.bin("point"), slot_bits, "0")), 2, 10).cast("long")
-    rank = F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1
-    ranked = points.withColumn("slot", slot).withColumn("rank", rank.cast("long"))
-    return ranked.where(F.col("rank") < most_repeats * F.col("blocks")).select(
-        "slot", F.col("source").alias("slot_source"),
-        (F.col("rank") % F.col("blocks")).alias("slot_block"), F.expr("rank div blocks").alias("pass"),
-    )
+    ends = lines.select("source", "blocks", F.sum("blocks").over(order).alias("end"))
+    points = ends.select("source", F.explode(F.sequence(F.col("end") - F.col("blocks"), F.col("end") - 1)).alias("point"))
+    slot = F.conv(F.reverse(F.lpad(F.bin("point"), point_bits, "0")), 2, 10).cast("long")
+    block = F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1
+    return points.withColumn("slot", slot).select("slot", F.col("source").alias("slot_source"), block.cast("long").alias("slot_block"))
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:
@@ -78,8 +71,8 @@ def sized_documents(docs: DataFrame) -> DataFrame:
     ).checkpoint()
 
 
-def _laid_out(sized: DataFrame, seed: int) -> DataFrame:
-    """Shuffle each source's documents, lay them end to end and add where each begins.
+def _laid_out(sized: DataFrame, lines: DataFrame, seed: int) -> DataFrame:
+    """Shuffle each source's documents, lay them end to end and add where each begins, and its source's columns of `lines`.
 
     A source is dealt by hash to stretches of a bounded number of rows, so a
     large source is many tasks' work; only the stretches' sums are ordered as one.
@@ -93,6 +86,7 @@ def _laid_out(sized: DataFrame, seed: int) -> DataFrame:
         F.col("source").alias("in_source"), F.col("stretch").alias("in_stretch"),
         F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("stretch_begin"),
     )
+    sums = sums.join(lines, sums.in_source.eqNullSafe(lines.source)).drop("source")
     within = Window.partitionBy("source", "stretch").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     docs = docs.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
     same = docs.source.eqNullSafe(sums.in_source) & (docs.stretch == sums.in_stretch)
@@ -110,25 +104,33 @@ def mix_sources(
     `source_number`, which numbers the sources from 0 in code point order, null
     last. Returns the columns of `sized` with `slot, place, pass, first_word,
     words` for each piece, to be read in the order of slot and place, and
-    `source, source_size, weight, target` for each source. No document is
-    taken more than `most_repeats` times. Documents without words take no part;
-    an empty table gives an empty mix. There should be far fewer sources than slots.
+    `source, source_size, weight, target` for each source. The words taken of a
+    source are its target, rounded. No document is taken more than `most_repeats`
+    times. Documents without words take no part; an empty table gives an empty mix.
     """
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     targets = source_targets(sizes.withColumn("source_number", number).withColumn("weight", weight), most_repeats)
     targets = targets.drop("source_number").checkpoint()
-    total = targets.agg(F.sum("source_size")).first()[0] or 0
-    block_words = max(1, -(-total // (1 << slot_bits)))
-    slots = _slots(targets.withColumn("blocks", F.ceil(F.col("source_size") / block_words)), slot_bits, most_repeats, total / block_words)
-    laid = _laid_out(sized, seed)
-    first, last = F.expr(f"begin div {block_words}"), F.expr(f"(begin + size - 1) div {block_words}")
-    parts = laid.withColumn("block", F.explode(F.sequence(first, last)))
-    first_word = F.greatest(F.col("block") * block_words - F.col("begin"), F.lit(0))
-    end_word = F.least((F.col("block") + 1) * block_words - F.col("begin"), F.col("size"))
+    total, sources = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0)), F.count(F.lit(1))).first()
+    slot_words = max(1, -(-total // (1 << slot_bits)))
+    lines = targets.select("source", "source_size", F.round("target").cast("long").alias("line")).where("line > 0")
+    lines = lines.withColumn("blocks", F.ceil(F.col("line") / slot_words))
+    slots = _slots(lines, ((1 << slot_bits) + 2 * sources).bit_length())
+
+    passes = F.explode(F.sequence(F.lit(0), F.expr("(line - 1 - begin) div source_size"))).alias("pass")
+    laid = _laid_out(sized, lines, seed).where("begin < line")
+    laid = laid.select("*", passes).withColumn("place", F.col("begin") + F.col("pass") * F.col("source_size"))
+    end = F.least(F.col("place") + F.col("size"), "line")
+    # block k begins at word k * line div blocks
+    block_of = lambda word: F.call_function("div", (word + 1) * F.col("blocks") - 1, F.col("line"))
+    begin_of = lambda block: F.call_function("div", block * F.col("line"), F.col("blocks"))
+    parts = laid.withColumn("block", F.explode(F.sequence(block_of(F.col("place")), block_of(end - 1))))
+    first_word = F.greatest(begin_of(F.col("block")) - F.col("place"), F.lit(0))
+    end_word = F.least(begin_of(F.col("block") + 1), end) - F.col("place")
     parts = parts.withColumn("first_word", first_word).withColumn("words", end_word - first_word)
     same = parts.source.eqNullSafe(slots.slot_source) & (parts.block == slots.slot_block)
-    pieces = parts.join(slots, same).withColumnRenamed("begin", "place").drop("slot_source", "slot_block", "block")
+    pieces = parts.join(slots, same).drop("slot_source", "slot_block", "block", "begin", "source_size", "line", "blocks")
     return pieces, targets
 
 

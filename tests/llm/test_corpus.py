@@ -163,6 +163,20 @@ def test_mixture(spark, docs, empty):
     assert mixture.mix_sources(mixture.sized_documents(empty), F.lit(1))[0].count() == 0
 
 
+def test_small_sources_meet_their_targets(spark):
+    """Sources far smaller than a slot, and those that end within one, are taken to the word."""
+    sizes = {"a": 40_000, "b": 7, "c": 150, "d": 1300, "e": 20_000}
+    docs = [(i, "w " * min(90, n - at), s) for s, n in sizes.items() for i, at in enumerate(range(0, n, 90))]
+    sized = mixture.sized_documents(spark.createDataFrame(docs, "doc_id long, text string, source string"))
+    pieces, targets = mixture.mix_sources(sized, F.col("source_number") % 3 + 1, slot_bits=6)
+    taken = {r.source: r.taken for r in pieces.groupBy("source").agg(F.sum("words").alias("taken")).collect()}
+    assert all(abs(taken[t.source] - t.target) <= 0.5 for t in targets.collect())
+    by_row = pieces.groupBy("row", "size").agg(F.sum("words").alias("taken"), F.min("words").alias("least"))
+    assert by_row.where("taken > 3 * size or least < 1").count() == 0
+    slots = [r.slot for r in pieces.select("slot", "source").distinct().collect()]
+    assert len(slots) == len(set(slots)) <= 64 + len(sizes)
+
+
 def test_mixed_texts_keep_every_character(spark):
     docs = spark.createDataFrame([(1, "a b\n\nc  d", "s"), (2, "e f ", "s")], "doc_id long, text string, source string")
     pieces, _ = mixture.mix_sources(mixture.sized_documents(docs), F.lit(1))
