@@ -8,8 +8,10 @@ proposal by its format and its surroundings, and those above a threshold,
 calibrated to a precision for each kind, are reported as well.
 
 The model is learnt from the texts themselves. Positive examples are what the
-rules find, as it stands and rewritten in forms that people also use; negative
-ones are proposals that overlap nothing the rules find.
+rules find, as it stands and rewritten in forms that people also use. Negative
+ones are surely no personal data: numbers that fail their check, dates, amounts
+and times, found in the texts or written with the same surroundings. Other proposals
+have no label; they are what the model decides on.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ KINDS = ("email", "ip", "card", "phone")
 #: Examples from which the model is learnt, about, and the precision at which thresholds are set.
 SAMPLE_EXAMPLES = 20_000
 PRECISION = 0.98
-PROPOSED, RULE, REWRITTEN = 0, 1, 2
+PROPOSED, RULE, REWRITTEN, NONE = 0, 1, 2, 3
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -36,9 +38,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Texts without any of these hold nothing for the rules and patterns.
-_TRACES = r"[0-9@]|[\[(](at|dot)[\])]| dot "
+_TRACES = r"[0-9@]|[\[(]at[\])]| at [\w-]{1,63}(\.| ?[\[(]dot[\])] ?| dot )[\w-]"
 _NUMBER = re.compile(r"(?<![0-9A-Za-z])[(+]?[0-9][0-9().\x20/-]{5,40}[0-9](?![0-9A-Za-z])")
 _SPELLED = re.compile(r"(?<![\w.+-])[\w.+-]{1,64}(?:@| ?[\[(]at[\])] ?| at )[\w-]{1,63}(?:(?:\.| ?[\[(]dot[\])] ?| dot )[\w-]{1,63}){1,5}", re.ASCII)
+_DATE = re.compile(r"(?:[12][0-9]{3}([-/.])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([-/.])[0-3]?[0-9]\2[12][0-9]{3})(?: [0-9]{1,2})?")
+_AMOUNT = re.compile(r"[1-9][0-9]{0,2}(?:\.[0-9]{3}){2,}|[0-9]+\.[0-9]{1,2}")
 
 Span = tuple[int, int, int]
 
@@ -93,11 +97,36 @@ def proposed_spans(text: str) -> list[Span]:
     return found
 
 
+def surely_none(kind: int, text: str) -> bool:
+    """Whether a proposed span can't be personal data of its kind."""
+    if kind == 0:
+        return not re.search(r"[A-Za-z]{2}[\w-]*$", text) or text[-1].isdigit()
+    if kind == 1:
+        return not _is_ip(text)
+    if kind == 2:
+        return not passes_luhn(_digits(text))
+    return bool(_DATE.fullmatch(text) or _AMOUNT.fullmatch(text))
+
+
+def counterexamples(kind: int, text: str) -> list[str]:
+    """What is surely none, made of what a rule found."""
+    digits = _digits(text)
+    if kind == 0:
+        return [f"{text.partition('@')[0]} at {len(text) % 24}.30"]
+    if kind == 2:
+        return [text[:-1] + str((int(text[-1]) + 1) % 10)]
+    if kind == 3:
+        year, month, day = 1950 + int(digits[-2:]), int(digits[-4:-2]) % 12 + 1, int(digits[-6:-4]) % 28 + 1
+        amount = f"{10**6 + int(digits[-7:]):,}".replace(",", ".")
+        return [f"{year}-{month:02}-{day:02}", f"{day:02}.{month:02}.{year}", amount, f"{int(digits[-7:])}.{digits[:2]}"]
+    return []
+
+
 def rewritten(kind: int, text: str) -> list[str]:
     """Other forms in which people write what a rule found."""
     if kind == 0:
         name, _, host = text.partition("@")
-        return [f"{name} [at] {host}", f"{name} at {host.replace('.', ' dot ')}"]
+        return [f"{name} [at] {host}", f"{name} at {host}", f"{name} at {host.replace('.', ' dot ')}"]
     if kind == 3:
         local = re.sub(r"^\+[0-9]{1,3}[ .-]?", "", text)
         return [local, re.sub(r"[ .()-]+", ".", local).strip(".")]
@@ -105,15 +134,15 @@ def rewritten(kind: int, text: str) -> list[str]:
     return ["/".join(digits[i : i + 4] for i in range(0, len(digits), 4))] if kind == 2 else []
 
 
-def features(text: str, start: int, end: int) -> list[float]:
-    """Format of `text[start:end]` and of what stands around it."""
+def features(kind: int, text: str, start: int, end: int) -> list[float]:
+    """The kind, the format of `text[start:end]` and that of what stands around it."""
     span, before, after = text[start:end], text[max(0, start - 24) : start], text[end : end + 24]
     groups = re.findall(r"[0-9]+", span)
     digits = "".join(groups)
     around = before + after
     return [
         float(x) for x in (
-            len(span), len(digits), sum(c.isalpha() for c in span), len(groups), max(map(len, groups), default=0),
+            *(kind == k for k in range(len(KINDS))), len(span), len(digits), sum(c.isalpha() for c in span), len(groups), max(map(len, groups), default=0),
             min(map(len, groups), default=0), len(set(re.findall(r"[^0-9A-Za-z]", span))), span[:1] == "+", "(" in span, "@" in span,
             len(digits) > 1 and passes_luhn(digits), span.count("."), before[-1:].isalnum(), after[:1].isalnum(),
             before[-1:] in {'"', "'", "=", "#", "/", "-", "."}, sum(c.isdigit() for c in around), sum(c.isupper() for c in around),
@@ -124,14 +153,16 @@ def features(text: str, start: int, end: int) -> list[float]:
 def _candidates(text: str) -> Iterator[dict]:
     rules = rule_spans(text)
     for kind, start, end in rules:
-        yield {"kind": kind, "first": start, "last": end, "role": RULE, "features": features(text, start, end)}
-        for form in rewritten(kind, text[start:end]):
+        yield {"kind": kind, "first": start, "last": end, "role": RULE, "features": features(kind, text, start, end)}
+        forms = [(REWRITTEN, form) for form in rewritten(kind, text[start:end])]
+        for role, form in [*forms, *((NONE, form) for form in counterexamples(kind, text[start:end]))]:
             changed = text[max(0, start - 24) : start] + form + text[end : end + 24]
             at = min(start, 24)
-            yield {"kind": kind, "first": start, "last": end, "role": REWRITTEN, "features": features(changed, at, at + len(form))}
+            yield {"kind": kind, "first": start, "last": end, "role": role, "features": features(kind, changed, at, at + len(form))}
     for kind, start, end in proposed_spans(text):
         if not any(a < end and start < b for _, a, b in rules):
-            yield {"kind": kind, "first": start, "last": end, "role": PROPOSED, "features": features(text, start, end)}
+            role = NONE if surely_none(kind, text[start:end]) else PROPOSED
+            yield {"kind": kind, "first": start, "last": end, "role": role, "features": features(kind, text, start, end)}
 
 
 def candidates(docs: DataFrame, text: str = "text"):
@@ -153,11 +184,11 @@ def _with_score(spans: DataFrame, model: GBTClassificationModel) -> DataFrame:
 
 
 def learn(spans: DataFrame, sample_examples: int = SAMPLE_EXAMPLES, precision: float = PRECISION) -> tuple[GBTClassificationModel, dict[int, float]] | None:
-    """The model, and for each kind the least score at which examples held back reach `precision`.
+    """The model, and for each kind the least score at which rewritten examples held back reach `precision`.
 
     `spans` holds candidates, one a row. None if they don't include both positive and negative examples.
     """
-    examples = spans.select("kind", "features", (F.col("role") != PROPOSED).cast("double").alias("label"))
+    examples = spans.where(F.col("role") != PROPOSED).select("kind", "role", "features", (F.col("role") != NONE).cast("double").alias("label"))
     share = min(1.0, sample_examples / max(examples.count(), 1))
     part = F.pmod(F.xxhash64("kind", "features"), F.lit(1_000_000))
     examples = examples.where(part < int(share * 1_000_000)).withColumn("held", F.pmod(F.xxhash64("features", F.lit(1)), F.lit(10)) < 3)
@@ -168,7 +199,7 @@ def learn(spans: DataFrame, sample_examples: int = SAMPLE_EXAMPLES, precision: f
     trees = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=15, maxDepth=3, seed=1)
     model = trees.fit(fitting)
     thresholds = {}
-    held = _with_score(examples.where("held"), model).select("kind", "score", "label").toPandas().sort_values("score", ascending=False)
+    held = _with_score(examples.where("held").where(F.col("role") != RULE), model).select("kind", "score", "label").toPandas().sort_values("score", ascending=False)
     for kind, rows in held.groupby("kind"):
         right = rows.label.cumsum() / range(1, len(rows) + 1)
         last_of_score = rows.score != rows.score.shift(-1)

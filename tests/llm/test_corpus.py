@@ -234,6 +234,26 @@ def test_personal_data_keeps_what_rules_find(spark, empty):
     assert personal_data.personal_data(empty).count() == 0
 
 
+def test_personal_data_in_other_forms(spark):
+    """Forms that no rule covers are found, also where they are frequent; dates and amounts aren't. All are made up."""
+    rng = random.Random(8)
+    number = lambda: f"{rng.randint(20, 99)} {rng.randint(200, 999)}{rng.randint(1000, 9999)}"
+    name = lambda: "".join(rng.choices("abcdefgh", k=6))
+    known = [f"{words(rng, 8)} +49 {number()} or {name()}@{name()}.example.com {words(rng, 8)}" for _ in range(200)]
+    other = [(3, number()) for _ in range(200)] + [(0, f"{name()} at {name()}.com") for _ in range(100)]
+    other += [(0, f"{name()} [at] {name()}.example.com") for _ in range(100)]
+    none = [f"{rng.randint(1950, 2030)}-0{rng.randint(1, 9)}-{rng.randint(10, 28)}" for _ in range(100)] + [f"{i}.{i}.000" for i in range(100, 200)]
+    planted = [(kind, f"{words(rng, 8)}, ", form) for kind, form in [*other, *((None, n) for n in none)]]
+    texts = [*known, *(before + form + f", {words(rng, 8)}" for _, before, form in planted)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.personal_data(docs).collect()}
+    found = Counter()
+    for i, (kind, before, form) in enumerate(planted, len(known)):
+        found[kind] += (kind, len(before), len(before) + len(form)) in spans[i] if kind is not None else bool(spans[i])
+    print("found of 200 each:", dict(found))
+    assert found[0] >= 180 and found[3] >= 180 and found[None] == 0
+
+
 def test_preferences(spark):
     a, b, c = ("user", "hi"), ("assistant", "hello"), ("assistant", None)
     pairs = [(1, [a, b, a, b], [a, b, a, c]), (2, [a], [a]), (3, None, [a, b]), (4, [b], [a]), (5, [a, c], [a, c, b])]
