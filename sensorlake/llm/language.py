@@ -33,10 +33,15 @@ _FOLD = bytes(
 )
 
 
-def _ngrams(data: np.ndarray) -> np.ndarray:
-    """The four bytes from each place on, as one number."""
+def _ngrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The four bytes from each place on, as one number; spaces follow each text's end."""
     raw = data.tobytes().translate(_FOLD) + b"    "
-    return np.ndarray(len(data), "<u4", raw, strides=(1,)).copy()
+    ngram = np.ndarray(len(data), "<u4", raw, strides=(1,)).copy()
+    for left in (1, 2, 3):
+        at = offsets[1:][np.diff(offsets) >= left] - left
+        own = np.uint32((1 << 8 * left) - 1)
+        ngram[at] = ngram[at] & own | np.uint32(0x20202020) & ~own
+    return ngram
 
 
 @dataclass
@@ -63,7 +68,7 @@ class LanguageFilter:
 
     def predict(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number of the likeliest language of each text, and its share of all languages' hits."""
-        one, two = self._cells(_ngrams(data))
+        one, two = self._cells(_ngrams(data, offsets))
         size = np.diff(offsets)
         some = np.flatnonzero(size)
         hits = np.zeros((len(self.names), len(size)))
@@ -97,7 +102,7 @@ def learn_languages(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Langua
             langs = batch.column("lang").to_numpy(zero_copy_only=False)
             for lang in sorted(set(langs)):
                 for part in blocks(iter([batch.filter(pa.array(langs == lang))])):
-                    ngram, n = np.unique(_ngrams(text_bytes(part.column("text"))[0]), return_counts=True)
+                    ngram, n = np.unique(_ngrams(*text_bytes(part.column("text"))), return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n)), pa.array(ngram.astype(np.int64)), pa.array(n)], ["lang", "ngram", "n"])
 
     counts = sample.mapInArrow(count, "lang string, ngram long, n long").groupBy("lang", "ngram").agg(F.sum("n").alias("n"))

@@ -11,11 +11,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.llm import benchmark_overlap, exact_copies, language, mixture, near_copies, personal_data, preferences, quality
 from sensorlake.llm import repeated_passages, token_counts
+from sensorlake.llm.words import text_bytes
 
 SPACE_WORD = r"[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, key string, size string"
@@ -216,6 +218,14 @@ def test_language_and_quality_on_held_out_texts(spark, empty):
     assert language.learn_languages(empty).names == []
 
 
+def test_language_ngrams_end_with_their_text():
+    """A short text has the same n-grams whatever text follows it."""
+    for text in ("a", "ab", "abc", "abcde"):
+        alone = language._ngrams(*text_bytes(pa.array([text])))
+        beside = language._ngrams(*text_bytes(pa.array(["xyz", text, "", "next"])))
+        assert beside[3 : 3 + len(text)].tolist() == alone.tolist()
+
+
 def test_personal_data_rules():
     text = "x a.b@c-d.example.org, 10.0.0.256 10.1.2.3 +1 (017) 555-0113; 4111 1111 1111 1111; 4111111111111112 é@ @e.fr"
     spans = [(personal_data.KINDS[k], text[a:b]) for k, a, b in personal_data.rule_spans(text)]
