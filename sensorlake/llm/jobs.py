@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm import benchmark_overlap as benchmark
 from sensorlake.llm import exact_copies as copies
-from sensorlake.llm import language, mixture
+from sensorlake.llm import curve_shards as curve
+from sensorlake.llm import importance, language, mixture
 from sensorlake.llm import near_copies as near
 from sensorlake.llm import personal_data as personal
 from sensorlake.llm import quality
@@ -93,3 +94,20 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document by the unigram vocabulary in TOKENIZER_DIR."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
     return docs.select("doc_id", tokens.token_count(docs, "text", tokens.read_vocabulary()).alias("n_tokens"))
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
+    """The shard and place of every document, by source, language and size, so that filters by any of these skip shards."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
+    docs = load(spark, data_dir, "documents").select(
+        "doc_id", size.alias("size"), F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"), "source", "lang"
+    )
+    placed = curve.curve_shards(docs, ["source", "lang", "size"], shards, ties=["doc_id", "text_crc32"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those likely whose words are frequent in the benchmark."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    ranks = importance.importance_ranks(docs, load(spark, data_dir, "benchmark"), percent=10, seed=2024, longest=1)
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank")
