@@ -40,6 +40,9 @@ TOKEN_SHARE = 0.64
 NODE_SIZE = 48
 LEVELS = 3
 LAST_LEVEL = 12
+#: So many classes that differ from the one in the middle are compared with their whole node, in blocks of NODE_BLOCK.
+FEW_UNLIKE = 1024
+NODE_BLOCK = 4096
 #: Ways in which a large node is parted: a pair of similarity 0.8 stays together over LEVELS levels in half of them.
 BRANCHES = 2
 BLOCK_SIZE = 256
@@ -171,6 +174,32 @@ def _alike(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((a == b).mean(1) >= TOKEN_SHARE)
 
 
+def _compare_unlike(rows: DataFrame) -> DataFrame:
+    """`src, dst` that connect the classes not `alike` with the middle of their node with all that are alike to them.
+
+    `rows` has `node, set_key, alike, size, tokens`. A node's classes are dealt to
+    blocks, and each of those not alike goes to all blocks of its node.
+    """
+    blocks = F.ceil(F.col("size") / NODE_BLOCK)
+    whole = rows.select("node", "set_key", "tokens", F.lit(False).alias("other"), F.pmod(F.xxhash64("set_key"), blocks).alias("block"))
+    others = rows.where("not alike").select(
+        "node", "set_key", "tokens", F.lit(True).alias("other"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block")
+    )
+
+    def compare(block: pa.Table) -> pa.Table:
+        key, other = block.column("set_key").to_numpy(), block.column("other").to_numpy()
+        tokens = np.frombuffer(b"".join(block.column("tokens").to_pylist()), np.uint16).reshape(-1, TOKENS)
+        members, edges = np.flatnonzero(~other), [np.empty((0, 2), np.int64)]
+        for i in np.flatnonzero(other):
+            to = members[(tokens[members] == tokens[i]).mean(1) >= TOKEN_SHARE]
+            edges.append(np.stack([np.full(len(to), i), to], 1))
+        leader = joined(len(key), *np.concatenate(edges).T)
+        at = np.flatnonzero(key != key[leader])
+        return pa.table({"src": key[at], "dst": key[leader[at]]})
+
+    return whole.unionByName(others).groupBy("node", "block").applyInArrow(compare, "src long, dst long")
+
+
 def _loose_edges(classes: DataFrame, trees: int) -> DataFrame:
     """`src, dst` that connect all classes which may be linked, and some more."""
     roots = classes.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(trees)))).withColumn("node", F.xxhash64("node"))
@@ -195,11 +224,16 @@ def _loose_edges(classes: DataFrame, trees: int) -> DataFrame:
             "node", "set_key", _alike("tokens", "centre_tokens").alias("alike")
         ).checkpoint()
         # those alike are connected by the least of them, so that most nodes give the same edges
-        nodes = compared.groupBy("node").agg(F.min(F.when(F.col("alike"), F.col("set_key"))).alias("least"), F.bool_and("alike").alias("done"))
+        nodes = compared.groupBy("node").agg(
+            F.min(F.when(F.col("alike"), F.col("set_key"))).alias("least"), F.count_if(~F.col("alike")).alias("unlike"), F.count(F.lit(1)).alias("size")
+        )
         compared = compared.join(nodes, "node")
         same = compared.where("alike and set_key <> least").select(F.col("set_key").alias("src"), F.col("least").alias("dst"))
-        found = found.unionByName(same.distinct())
-        ways = compared.where("not done").select("set_key", "node", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))).alias("way"))
+        few = compared.where((F.col("unlike") > 0) & (F.col("unlike") <= FEW_UNLIKE)).join(classes, "set_key")
+        found = found.unionByName(same.distinct()).unionByName(_compare_unlike(few))
+        ways = compared.where(F.col("unlike") > FEW_UNLIKE).select("set_key", "node", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))).alias("way"))
+        if ways.isEmpty():
+            return found.distinct()
         roots = ways.select("set_key", F.xxhash64("node", "way").alias("node")).join(classes, "set_key")
 
 

@@ -1,8 +1,8 @@
 """Quality classifier: naive Bayes log-count ratios and a linear support vector machine.
 
-A text is the set of its n-grams, one or two neighbouring words. Words count by
-their last three bytes, their letter case and whether they repeat the word
-before, so that words never seen in training count too. Each n-gram is scaled
+A text is the set of its words and of its n-grams, one or two neighbouring words.
+In n-grams words count by their last three bytes, their letter case and whether they repeat the word
+before, so that words never seen in training count too. Each of these features is scaled
 by the log ratio of its counts in good and bad texts; on these features a
 linear hinge-loss model is fitted by dual coordinate descent. The model is
 learnt from a bounded sample of labelled texts and applied to all texts.
@@ -23,11 +23,11 @@ from sensorlake.llm.words import Words, blocks, find_words, mix, text_bytes
 FEATURES = 1 << 18
 #: Labelled texts from which a model is learnt, about; fewer when there are fewer.
 SAMPLE_TEXTS = 12_000
-_REPEATS, _NO_WORD = np.uint64(1), np.uint64(2)
+_REPEATS, _NO_WORD, _WHOLE = np.uint64(1), np.uint64(2), np.uint64(3)
 
 
 def ngrams(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams of each text of a block: text numbers in order, and features."""
+    """Distinct words and n-grams of each text of a block: text numbers in order, and features."""
     padded = np.r_[np.zeros(3, np.uint8), data]
     length = words.end - words.start
     word = np.zeros(len(words.key), np.uint64)
@@ -44,9 +44,9 @@ def ngrams(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
     before = np.r_[_NO_WORD, word[:-1]]
     before[begins] = _NO_WORD
     one, two = mix(word), mix(word * np.uint64(0x9E3779B97F4A7C15) + before)
-    feature = np.concatenate([one, two]) % np.uint64(FEATURES)
-    both = np.unique(np.concatenate([text, text]).astype(np.uint64) * np.uint64(FEATURES) + feature)
-    return (both // np.uint64(FEATURES)).astype(np.int64), (both % np.uint64(FEATURES)).astype(np.int64)
+    feature = np.concatenate([one, two, mix(words.key + _WHOLE)]) % np.uint64(FEATURES)
+    found = np.unique(np.concatenate([text, text, text]).astype(np.uint64) * np.uint64(FEATURES) + feature)
+    return (found // np.uint64(FEATURES)).astype(np.int64), (found % np.uint64(FEATURES)).astype(np.int64)
 
 
 @F.arrow_udf(ArrayType(IntegerType()))
@@ -78,19 +78,25 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(row, feature, n) + self.shift, -30, 30)))
 
 
-def hinge_fit(rows: list[tuple[np.ndarray, np.ndarray]], sign: np.ndarray, size: int, cost: np.ndarray, epochs: int = 12) -> np.ndarray:
-    """Weights of a linear hinge-loss model by dual coordinate descent over sparse rows of length one."""
-    weight, alpha = np.zeros(size), np.zeros(len(rows))
+def hinge_fit(feature: np.ndarray, value: np.ndarray, first: np.ndarray, sign: np.ndarray, size: int, cost: np.ndarray, epochs: int = 12) -> tuple[np.ndarray, float]:
+    """Weights and bias of a linear hinge-loss model by dual coordinate descent over sparse rows of length one.
+
+    Row i has the features and values from `first[i]` to `first[i + 1]`; rows that cost nothing are left out.
+    """
+    weight, bias, alpha = np.zeros(size), 0.0, np.zeros(len(sign))
     order = np.random.default_rng(7)
+    rows = np.flatnonzero(cost)
     for _ in range(epochs):
-        for i in order.permutation(len(rows)):
-            at, value = rows[i]
-            gradient = sign[i] * (weight[at] @ value) - 1
-            new = min(max(alpha[i] - gradient / max(value @ value, 1e-9), 0.0), cost[i])
+        for i in order.permutation(rows).tolist():
+            at, own = feature[first[i] : first[i + 1]], value[first[i] : first[i + 1]]
+            gradient = sign[i] * (weight[at] @ own + bias) - 1
+            new = min(max(alpha[i] - gradient / 2, 0.0), cost[i])  # values and bias make a length of two
             if new != alpha[i]:
-                weight[at] += (new - alpha[i]) * sign[i] * value
+                step = (new - alpha[i]) * sign[i]
+                weight[at] += step * own
+                bias += step
                 alpha[i] = new
-    return weight
+    return weight, bias
 
 
 def _line(margin: np.ndarray, good: np.ndarray) -> tuple[float, float]:
@@ -104,29 +110,34 @@ def _line(margin: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(max(line[0], 1e-3)), float(line[1])
 
 
-def fit(texts: list[np.ndarray], good: np.ndarray) -> QualityModel:
-    """A model from the n-grams of labelled texts. With labels of one kind or none, all scores are that kind's share."""
-    share = float(good.mean()) if len(good) else 0.5
+def fit(feature: np.ndarray, first: np.ndarray, good: np.ndarray) -> QualityModel:
+    """A model from labelled texts; text i has the features from `first[i]` to `first[i + 1]`.
+
+    With labels of one kind or none, all scores are that kind's share.
+    """
+    n = len(good)
+    share = float(good.mean()) if n else 0.5
     if len(set(good.tolist())) < 2:
         share = min(max(share, 0.01), 0.99)
         return QualityModel(np.zeros(FEATURES), np.zeros(FEATURES), 0.0, 1.0, float(np.log(share / (1 - share))))
-    row, feature = np.repeat(np.arange(len(texts)), [len(t) for t in texts]), np.concatenate(texts)
-    counts = [1 + np.bincount(feature[good[row] == kind], minlength=FEATURES) for kind in (0, 1)]
+    # text by text, as columns over all n-grams would take several times the sample's memory
+    texts = [slice(a, b) for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
+    counts = np.ones((2, FEATURES))
+    for text, kind in zip(texts, good.tolist(), strict=True):
+        counts[kind, feature[text]] += 1
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
-    ratio[(counts[0] == 1) & (counts[1] == 1)] = 0  # never seen
-    rows = []
-    for at in texts:
-        value = np.r_[ratio[at] / max(np.linalg.norm(ratio[at]), 1e-9), 1.0]
-        rows.append((np.r_[at, FEATURES], value))
-    held = np.arange(len(texts)) % 5 == 0  # for the curve only
-    train = np.flatnonzero(~held) if len(set(good[held])) == 2 and len(set(good[~held])) == 2 else np.arange(len(texts))
-    balance = np.where(good == 1, 0.5 / share, 0.5 / (1 - share))
-    weight = hinge_fit([rows[i] for i in train], np.where(good[train] == 1, 1.0, -1.0), FEATURES + 1, balance[train])
-    model = QualityModel(ratio, ratio * weight[:-1], float(weight[-1]), 1.0, 0.0)
-    check = np.flatnonzero(held) if len(train) < len(texts) else train
-    at = np.isin(row, check)
-    model.slope, model.shift = _line(model.margins(row[at], feature[at], len(texts))[check], good[check])
-    return model
+    ratio[(counts == 1).all(0)] = 0  # never seen
+    value = ratio.astype(np.float32)[feature]
+    for text in texts:
+        value[text] /= max(np.linalg.norm(value[text]), 1e-9)
+    held = np.arange(n) % 5 == 0  # for the curve only
+    if len(set(good[held])) < 2 or len(set(good[~held])) < 2:
+        held[:] = False
+    cost = np.where(held, 0, np.where(good == 1, 0.5 / share, 0.5 / (1 - share)))
+    weight, bias = hinge_fit(feature, value, first, np.where(good == 1, 1.0, -1.0), FEATURES, cost)
+    margin = np.array([weight[feature[text]] @ value[text] for text in texts]) + bias
+    check = held if held.any() else ~held
+    return QualityModel(ratio, ratio * weight, bias, *_line(margin[check], good[check]))
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> QualityModel:
@@ -140,11 +151,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     table = sample.select("doc_id", "quality", _ngram_lists("text").alias("ngrams")).toArrow()
-    lists = table.column("ngrams").combine_chunks()
-    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-    ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
-    order = np.lexsort([np.diff(ends), table.column("doc_id").to_numpy()])  # the same model on each run
-    return fit([values[ends[i] : ends[i + 1]] for i in order], table.column("quality").to_numpy()[order])
+    texts = [text for chunk in table.column("ngrams").chunks for text in np.split(chunk.flatten().to_numpy(), np.cumsum(chunk.value_lengths())[:-1])]
+    good = table.column("quality").to_numpy()
+    order = np.lexsort([[len(text) for text in texts], table.column("doc_id").to_numpy()])  # the same model on each run
+    feature = np.concatenate([np.empty(0, np.int32), *(texts[i] for i in order)])
+    return fit(feature, np.r_[0, np.cumsum([len(texts[i]) for i in order], dtype=np.int64)], good[order])
 
 
 def quality_score(docs: DataFrame, text: str, model: QualityModel) -> Column:
