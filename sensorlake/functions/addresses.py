@@ -8,6 +8,7 @@ generated code. Unparsable text gives null bits and is never inside a network.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,11 +18,6 @@ from pyspark.sql import functions as F
 _V4 = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
 _MAPPED = "0" * 80 + "1" * 16
 
-# Networks listed in site configuration are tested inline, one prefix
-# comparison each, up to this many; longer lists are matched with a join.
-INLINE_NETWORKS = 256
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -64,8 +60,17 @@ def _v6_bits(groups: Column) -> Column:
 
 
 def ipv6_bits(c: Column | str) -> Column:
-    """128 bits of an IPv6 address in hex-group notation (zone id dropped), or null."""
+    """128 bits of an IPv6 address (zone id dropped), or null.
+
+    The last two groups may be written as a dotted IPv4 address.
+    """
     s = F.regexp_replace(F.lower(F.trim(_col(c))), "%.*$", "")
+    tail = F.substring_index(s, ":", -1)
+    v4 = ipv4_to_long(tail)
+    group = lambda n: F.lower(F.hex(n))
+    hexed = F.concat(F.substring(s, F.lit(1), F.length(s) - F.length(tail)),
+                     group(F.floor(v4 / 65536).cast("bigint")), F.lit(":"), group(v4 % 65536))
+    s = F.when(tail.contains("."), hexed).otherwise(s)
     return _let(_let(F.split(s, "::", -1), _v6_groups), _v6_bits)
 
 
@@ -81,12 +86,10 @@ def address_bits(c: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Network:
-    """One CIDR block: its bit prefix, plus its IPv4 range when it covers IPv4 space."""
+    """One CIDR block and its bit prefix."""
 
     text: str
     prefix: str
-    v4_lo: int | None = None
-    v4_hi: int | None = None
 
 
 def parse_cidr_text(text: str) -> Network | None:
@@ -107,16 +110,7 @@ def parse_cidr_text(text: str) -> Network | None:
     else:
         bits = format(int(net.network_address), "0128b")
         plen = net.prefixlen
-    prefix = bits[:plen]
-    # The part of the block inside the IPv4-mapped space, as an IPv4 range.
-    lo = hi = None
-    if plen >= 96 and prefix.startswith(_MAPPED):
-        rest = prefix[96:]
-        lo = int(rest.ljust(32, "0"), 2)
-        hi = int(rest.ljust(32, "1"), 2)
-    elif _MAPPED.startswith(prefix):
-        lo, hi = 0, 2 ** 32 - 1
-    return Network(t, prefix, lo, hi)
+    return Network(t, bits[:plen])
 
 
 def local_networks(site_lists: DataFrame, list_name: str = "local_net") -> list[Network]:
@@ -134,76 +128,28 @@ def local_networks(site_lists: DataFrame, list_name: str = "local_net") -> list[
 def is_local(c: Column | str, nets: list[Network]) -> Column:
     """True when the address lies in any of ``nets``; false for invalid text.
 
-    Dotted IPv4 addresses are tested octet by octet against the networks'
-    IPv4 ranges; other addresses are expanded to 128 bits and tested by
-    prefix.
+    Networks of one length are a set, in which the address's leading bits are
+    looked up, so the test costs as much for thousands of networks as for a few.
+    Dotted IPv4 addresses are looked up as numbers, all others as 128 bits.
     """
-    if len(nets) > INLINE_NETWORKS:
-        raise ValueError("too many networks for an inline test; use with_local_flag")
-    prefixes = F.array(*[F.lit(n.prefix) for n in nets]) if nets else F.array().cast("array<string>")
-    v6_test = _let(ipv6_bits(c), lambda b: F.exists(prefixes, lambda p: b.startswith(p)))
-    return F.coalesce(F.when(_col(c).contains(":"), v6_test)
-                      .otherwise(_ipv4_in_networks(c, nets)), F.lit(False))
-
-
-def _octet(s: Column, i: int) -> Column:
-    part = F.substring_index(s, ".", 1) if i == 0 else \
-        F.substring_index(F.substring_index(s, ".", i + 1), ".", -1)
-    return part.cast("int")
-
-
-def _ipv4_in_networks(c: Column | str, nets: list[Network]) -> Column:
-    """Dotted IPv4 test against the networks' IPv4 ranges, octet by octet.
-
-    A CIDR range fixes its leading octets, bounds one octet and leaves the
-    rest free, so each network is a few integer comparisons on the text's
-    octets; all of it is generated code.
-    """
-    s = F.trim(_col(c))
-    ok = s.rlike(_V4)
-    for i in range(4):
-        ok = ok & (_octet(s, i) <= 255)
-    test = F.lit(False)
+    v6_sets, v4_sets = defaultdict(set), defaultdict(set)
     for n in nets:
-        if n.v4_lo is None:
-            continue
-        lo = [(n.v4_lo >> (24 - 8 * i)) & 255 for i in range(4)]
-        hi = [(n.v4_hi >> (24 - 8 * i)) & 255 for i in range(4)]
-        cond = F.lit(True)
-        for i in range(4):
-            if lo[i] == hi[i]:
-                cond = cond & (_octet(s, i) == lo[i])
-                continue
-            if not (lo[i] == 0 and hi[i] == 255):
-                cond = cond & _octet(s, i).between(lo[i], hi[i])
-            break
-        test = test | cond
-    return ok & test
-
-
-def with_local_flag(df: DataFrame, addr_col: str, nets: list[Network],
-                    out_col: str) -> DataFrame:
-    """Add ``out_col`` telling whether ``addr_col`` is inside ``nets``.
-
-    Short lists become one inline expression (no shuffle). Long lists are
-    matched by joining each distinct address's prefixes of every listed length
-    with the networks, then joining the flag back on the address.
-    """
-    if len(nets) <= INLINE_NETWORKS:
-        return df.withColumn(out_col, is_local(addr_col, nets))
-    spark = df.sparkSession
-    lengths = sorted({len(n.prefix) for n in nets})
-    net_df = spark.createDataFrame([(len(n.prefix), n.prefix) for n in nets],
-                                   "plen int, prefix string").distinct()
-    addrs = (df.select(F.col(addr_col).alias("_addr")).distinct()
-             .withColumn("_bits", address_bits("_addr")))
-    cand = addrs.select("_addr", F.explode(F.array(*[
-        F.struct(F.lit(p).alias("plen"), F.col("_bits").substr(1, p).alias("prefix"))
-        for p in lengths])).alias("c")).select("_addr", "c.plen", "c.prefix")
-    hits = cand.join(net_df, ["plen", "prefix"], "left_semi").select("_addr").distinct() \
-               .withColumn("_hit", F.lit(True))
-    out = df.join(hits, df[addr_col].eqNullSafe(hits["_addr"]), "left")
-    return out.withColumn(out_col, F.coalesce(F.col("_hit"), F.lit(False))).drop("_addr", "_hit")
+        v6_sets[len(n.prefix)].add(n.prefix)
+        if n.prefix.startswith(_MAPPED):
+            v4_sets[len(n.prefix) - 96].add(int(n.prefix[96:] or "0", 2))
+        elif _MAPPED.startswith(n.prefix):  # holds all IPv4 addresses
+            v4_sets[0].add(0)
+
+    def in_any(sets: dict[int, set], leading) -> Column:
+        test = F.lit(False)
+        for length, members in sorted(sets.items()):
+            test = test | leading(length).isin(sorted(members))
+        return test
+
+    v4 = ipv4_to_long(c)
+    v4_test = in_any(v4_sets, lambda length: F.shiftright(v4, 32 - length))
+    v6_test = _let(ipv6_bits(c), lambda bits: in_any(v6_sets, lambda length: F.substring(bits, 1, length)))
+    return F.coalesce(F.when(_col(c).contains(":"), v6_test).otherwise(v4_test), F.lit(False))
 
 
 # Reference SQL (DuckDB dialect): the same 128-bit string of an address held

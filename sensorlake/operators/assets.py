@@ -71,7 +71,12 @@ def software_sightings(http: DataFrame, ssh: DataFrame) -> DataFrame:
 
 def software_inventory(http: DataFrame, ssh: DataFrame) -> DataFrame:
     """Product and version per host and banner type with first and last sighting."""
-    return (software_sightings(http, ssh)
+    return inventory_of(software_sightings(http, ssh))
+
+
+def inventory_of(sightings: DataFrame) -> DataFrame:
+    """``software_inventory`` from the result of ``software_sightings``."""
+    return (sightings
             .groupBy("host", "software_type", "name", "version")
             .agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
                  F.count(F.lit(1)).alias("sightings")))
@@ -98,7 +103,12 @@ def _n_parts(v: Column) -> Column:
 def vulnerable_software(http: DataFrame, ssh: DataFrame, site_lists: DataFrame,
                         nets: list[Network]) -> DataFrame:
     """Local hosts whose inventoried version lies in a listed vulnerable range."""
-    inv = (software_inventory(http, ssh).filter(is_local("host", nets))
+    return vulnerable_of(software_sightings(http, ssh), site_lists, nets)
+
+
+def vulnerable_of(sightings: DataFrame, site_lists: DataFrame, nets: list[Network]) -> DataFrame:
+    """``vulnerable_software`` from the result of ``software_sightings``."""
+    inv = (inventory_of(sightings).filter(is_local("host", nets))
            .groupBy("host", "name", "version").agg(F.min("first_seen").alias("first_seen")))
     rules = (site_lists.filter(F.col("list_name") == "vulnerable_software")
              .select(F.lower(F.trim("item")).alias("rule_name"), "lo", "hi").distinct())
@@ -138,7 +148,12 @@ def chunked_previous(df: DataFrame, key: list[str], order: list[str], value: str
 
 def software_version_changes(http: DataFrame, ssh: DataFrame) -> DataFrame:
     """Sightings whose version differs from the previous sighting of that product."""
-    s = software_sightings(http, ssh).distinct()
+    return version_changes_of(software_sightings(http, ssh))
+
+
+def version_changes_of(sightings: DataFrame) -> DataFrame:
+    """``software_version_changes`` from the result of ``software_sightings``."""
+    s = sightings.distinct()
     key = ["host", "software_type", "name"]
     p = chunked_previous(s, key, ["ts", "version"], "version")
     return (p.filter(F.col("prev_version").isNotNull() & (F.col("prev_version") != F.col("version")))

@@ -209,26 +209,22 @@ def malware_hash_match(files: DataFrame, site_lists: DataFrame) -> DataFrame:
         "fuid", "family", "ts", "uid", "id_orig_h", "id_resp_h", "sha1")
 
 
-def shell_signatures(payloads: DataFrame, site_lists: DataFrame) -> DataFrame:
-    """Cleartext Windows shell banners in payload text, in either direction.
+def shell_signatures(payloads: DataFrame, conn: DataFrame, site_lists: DataFrame) -> DataFrame:
+    """Cleartext Windows shell banners in payload text, in either direction, with the connection's hosts.
 
-    ``payloads`` has ``ts, uid, fuid, is_orig, payload`` (text). Each signature in
-    site_lists ``shell_signature`` is a regular expression in ``lo``.
+    ``payloads`` has ``ts, uid, is_orig, payload``. Each signature in
+    site_lists ``shell_signature`` is a regular expression in ``lo``. The hosts
+    come from the connection log and are null when it lacks the connection.
     """
     sigs = (site_lists.filter(F.col("list_name") == "shell_signature")
             .select(F.trim("item").alias("signature"), F.col("lo").alias("pattern"))
             .filter(F.col("pattern").isNotNull()).distinct())
-    j = payloads.join(bounded_broadcast(sigs), F.expr("payload rlike pattern"))
-    return j.select("ts", "uid", "fuid",
-                    F.when(F.col("is_orig"), "orig_to_resp").otherwise("resp_to_orig").alias("direction"),
-                    "signature", F.expr("regexp_extract(payload, pattern, 0)").alias("matched"))
-
-
-def file_payloads(files: DataFrame) -> DataFrame:
-    """Extracted file bytes read as UTF-8 payload text, one row per fuid."""
-    f = files.filter(F.col("content").isNotNull()).select("ts", "uid", "fuid", "is_orig", "content").distinct()
-    return f.select("ts", "uid", "fuid", "is_orig",
-                    F.col("content").cast("string").alias("payload"))
+    found = (payloads.join(bounded_broadcast(sigs), F.expr("payload rlike pattern"))
+             .select("ts", "uid", F.when(F.col("is_orig"), "orig_to_resp").otherwise("resp_to_orig").alias("direction"),
+                     "signature", F.expr("regexp_extract(payload, pattern, 0)").alias("matched")).distinct())
+    hosts = one_per_uid(conn.select("uid", "id_orig_h", "id_resp_h").join(found.select("uid").distinct(), "uid", "left_semi"))
+    return found.join(hosts, "uid", "left").select(
+        "ts", "uid", "id_orig_h", "id_resp_h", "direction", "signature", "matched")
 
 
 # Reference SQL (DuckDB dialect) with the jobs' default parameters.
@@ -317,3 +313,13 @@ WITH f AS (SELECT DISTINCT ON (fuid) fuid, ts, uid, id_orig_h, id_resp_h, sha1(c
 bad AS (SELECT DISTINCT lower(trim(item)) AS sha1, tag AS family FROM site_lists WHERE list_name = 'bad_sha1')
 SELECT fuid, family, ts, uid, id_orig_h, id_resp_h, f.sha1 FROM f JOIN bad ON f.sha1 = bad.sha1
 """
+
+SHELL_SIGNATURES_SQL = """
+WITH s AS (SELECT DISTINCT trim(item) AS signature, lo AS pattern FROM site_lists
+           WHERE list_name = 'shell_signature' AND lo IS NOT NULL),
+p AS (SELECT DISTINCT ts, uid, is_orig, payload FROM payloads),
+c AS (SELECT DISTINCT uid, id_orig_h, id_resp_h FROM conn_log)
+SELECT ts, p.uid, id_orig_h, id_resp_h, CASE WHEN is_orig THEN 'orig_to_resp' ELSE 'resp_to_orig' END AS direction,
+       signature, regexp_extract(payload, pattern) AS matched
+FROM p JOIN s ON regexp_matches(payload, pattern) LEFT JOIN c ON p.uid = c.uid
+"""

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.functions.addresses import local_networks
-from sensorlake.operators import assets, detections, dns, enrich, graph, scoring, tls, traffic
+from sensorlake.operators import (assets, beacons, detections, digest, dns, enrich, graph, inventory, lookalikes, scoring,
+                                  timeline, tls, traffic)
+from sensorlake.operators.digest import Rule
 from sensorlake.operators.dns import local_zones
+from sensorlake.plans.history import roll_up_history
 from sensorlake.session import new_run_dir
 from sensorlake.tables import load
 
@@ -195,9 +198,8 @@ def malware_hash_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shell_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shell banners in extracted file bytes, the payload text the sensor keeps."""
-    payloads = detections.file_payloads(load(spark, data_dir, "files_log"))
-    return detections.shell_signatures(payloads, load(spark, data_dir, "site_lists"))
+    return detections.shell_signatures(load(spark, data_dir, "payloads"), load(spark, data_dir, "conn_log"),
+                                       load(spark, data_dir, "site_lists"))
 
 
 def notice_hostnames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,3 +256,51 @@ def dns_fast_flux(spark: SparkSession, data_dir: str) -> DataFrame:
 def cert_reuse_across_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tls.cert_reuse_across_hosts(load(spark, data_dir, "ssl_log"), load(spark, data_dir, "x509_log"),
                                        _nets(spark, data_dir))
+
+
+def lookalike_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookalikes.lookalike_domains(load(spark, data_dir, "dns_log"),
+                                        local_zones(load(spark, data_dir, "site_lists")))
+
+
+def incident_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    logs = {kind: load(spark, data_dir, f"{kind}_log") for kind in timeline.DETAILS}
+    return timeline.incident_timeline(logs, load(spark, data_dir, "site_lists"))
+
+
+def beacon_jitter_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return beacons.beacon_jitter_profiles(load(spark, data_dir, "conn_log"))
+
+
+def conn_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a history from the connection log and return its totals table."""
+    return roll_up_history(spark, new_run_dir(spark, "history"), load(spark, data_dir, "conn_log"))
+
+
+def device_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    logs = [load(spark, data_dir, f"{kind}_log") for kind in ("conn", "dns", "http", "ssh", "ssl", "x509")]
+    return inventory.device_inventory(*logs, _nets(spark, data_dir))
+
+
+def daily_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All detections of the site policy in one report.
+
+    The software rules share one pass over the HTTP and SSH banners.
+    """
+    sl = load(spark, data_dir, "site_lists")
+    nets = local_networks(sl)
+    sightings = assets.software_sightings(load(spark, data_dir, "http_log"), load(spark, data_dir, "ssh_log")).distinct().checkpoint()
+    both = ("id_orig_h", "id_resp_h")
+    return digest.daily_alert_digest([
+        Rule("sql_injection_requests", sql_injection_requests(spark, data_dir), both),
+        Rule("ftp_activity", ftp_activity(spark, data_dir), both),
+        Rule("malware_hash_match", malware_hash_match(spark, data_dir), both),
+        Rule("shell_signatures", shell_signatures(spark, data_dir), both),
+        Rule("certificate_checks", certificate_checks(spark, data_dir), ("id_resp_h",)),
+        Rule("ssh_interesting_hosts", ssh_interesting_hosts(spark, data_dir), ("host",)),
+        Rule("software_version_changes", assets.version_changes_of(sightings), ("host",)),
+        Rule("vulnerable_software", assets.vulnerable_of(sightings, sl, nets), ("host",), "first_seen"),
+        Rule("external_dns_names", external_dns_names(spark, data_dir), ("answer",), "first_seen"),
+        Rule("ssh_bruteforce", ssh_bruteforce(spark, data_dir), ("id_orig_h",), "window_start"),
+        Rule("ssh_geo", ssh_geo(spark, data_dir).filter("watched"), ("remote_h",)),
+    ])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 LOG_TABLES = (
     "conn_log", "dns_log", "http_log", "ssh_log", "ssl_log", "x509_log",
-    "ftp_log", "files_log", "log_archive", "import_ledger", "site_lists",
+    "ftp_log", "files_log", "payloads", "log_archive", "import_ledger", "site_lists",
 )
 
 

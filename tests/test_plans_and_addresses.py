@@ -35,7 +35,8 @@ def test_address_edge_cases(spark):
     rows = [("10.1.2.3", True), ("11.0.0.1", False), ("192.168.255.255", True), ("fd00:0:0::3", True),
             ("FD12::1", True), ("2001:db8::1", False), ("::ffff:a01:203", True), ("::1", False),
             ("1::2::3", False), ("10.0.0.256", False), ("10.0.0", False), ("", False), (None, False),
-            ("fe80::1%eth0", False), ("1:2:3:4:5:6:7:8", False)]
+            ("fe80::1%eth0", False), ("1:2:3:4:5:6:7:8", False), ("::ffff:10.1.2.3", True), ("::FFFF:11.1.2.3", False),
+            ("fd00::10.1.2.3", True), ("::ffff:10.1.2.300", False), ("0:0:0:0:0:ffff:192.168.1.1", True)]
     df = spark.createDataFrame(rows, "a string, want boolean")
     got = df.select("a", "want", is_local("a", nets).alias("got")).collect()
     assert [(r["a"], r["got"]) for r in got] == [(r["a"], r["want"]) for r in got]
@@ -46,6 +47,17 @@ def test_address_edge_cases(spark):
     assert bits == "0" * 127 + "1"
 
 
+def test_many_networks(spark):
+    # Made-up site with more networks than anyone would list by hand, one of them wide.
+    nets = [parse_cidr_text(t) for t in [*(f"10.{i // 256}.{i % 256}.0/24" for i in range(0, 2000, 2)), "2001:db8::/32"]]
+    rows = [("10.0.2.7", True), ("10.0.3.7", False), ("10.7.206.1", True), ("10.7.208.1", False), ("2001:db8::5", True),
+            ("2001:db9::5", False), ("::ffff:10.0.2.7", True)]
+    got = spark.createDataFrame(rows, "a string, want boolean").select("a", "want", is_local("a", nets).alias("got")).collect()
+    assert [(r["a"], r["got"]) for r in got] == rows
+    everything = spark.createDataFrame(rows, "a string, want boolean").filter(is_local("a", [parse_cidr_text("0.0.0.0/0")]))
+    assert everything.count() == 5
+
+
 def test_name_normalisation(spark):
     from sensorlake.functions.names import normalize_name, parent_domain
     df = spark.createDataFrame([("WWW.X.EXAMPLE.",), ("ÉCOLE.Example",), ("a..",), ("com",), (None,)], "q string")

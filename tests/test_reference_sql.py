@@ -5,17 +5,19 @@ import os
 import pytest
 
 from compare import assert_same_bag, duck_rows, spark_rows
-from sensorlake.operators import assets, dashboards, detections, dns, enrich, tls, traffic
-from sensorlake.plans import analytics
+from sensorlake.operators import assets, beacons, dashboards, detections, dns, enrich, inventory, timeline, tls, traffic
+from sensorlake.plans import analytics, history
 from sensorlake.plans import dashboards as dashboard_jobs
 
 _MODULES = [(dashboards, dashboard_jobs), (traffic, analytics), (dns, analytics),
-            (assets, analytics), (tls, analytics), (detections, analytics), (enrich, analytics)]
+            (assets, analytics), (tls, analytics), (detections, analytics), (enrich, analytics),
+            (beacons, analytics), (timeline, analytics), (inventory, analytics), (history, analytics)]
 _SKIP = {"LOCAL_NETS_SQL", "ADDRESS_BITS_SQL"}
 
 CASES = [(name[:-4].lower(), getattr(mod, name), getattr(jobs, name[:-4].lower()))
          for mod, jobs in _MODULES for name in sorted(dir(mod))
          if name.endswith("_SQL") and not name.startswith("_") and name not in _SKIP]
+CASES = list({case[0]: case for case in CASES}.values())  # some modules build on others' SQL
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -147,14 +147,39 @@ def test_sample_is_reproducible_and_stratified(spark, folder):
 def test_shell_signatures_on_made_up_payloads(spark, sf001):
     # Made-up payload text for the test: one banner each way and one clean line.
     payloads = spark.createDataFrame([
-        (1, "C1", "F1", True, "dir\r\nMicrosoft Windows [Version 10.0.19045.3803]\r\n"),
-        (2, "C2", "F2", False, "(C) Copyright 1985-2001 Microsoft Corp.\r\nC:\\>"),
-        (3, "C3", "F3", True, "GET / HTTP/1.1"),
-    ], "t long, uid string, fuid string, is_orig boolean, payload string").withColumn(
+        (1, "C1", True, "dir\r\nMicrosoft Windows [Version 10.0.19045.3803]\r\n"),
+        (2, "C2", False, "(C) Copyright 1985-2001 Microsoft Corp.\r\nC:\\>"),
+        (3, "C3", True, "GET / HTTP/1.1"),
+    ], "t long, uid string, is_orig boolean, payload string").withColumn(
         "ts", F.timestamp_seconds("t")).drop("t")
     sl = spark.read.parquet(os.path.join(sf001, "site_lists.parquet"))
-    got = {(r["uid"], r["direction"], r["signature"]) for r in detections.shell_signatures(payloads, sl).collect()}
-    assert got == {("C1", "orig_to_resp", "windows_shell_banner"), ("C2", "resp_to_orig", "copyright_banner")}
+    conn = spark.createDataFrame([("C1", "10.0.0.1", "10.0.0.2")] * 2, "uid string, id_orig_h string, id_resp_h string")
+    got = sorted(tuple(r)[1:6] for r in detections.shell_signatures(payloads.union(payloads), conn, sl).collect())
+    assert got == [("C1", "10.0.0.1", "10.0.0.2", "orig_to_resp", "windows_shell_banner"),
+                   ("C2", None, None, "resp_to_orig", "copyright_banner")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_alert_digest(spark, data_root, folder):
+    """The digest counts what the detections return, host by host."""
+    data_dir = os.path.join(data_root, folder)
+    both = ("id_orig_h", "id_resp_h")
+    rules = {"sql_injection_requests": (both, "ts"), "ftp_activity": (both, "ts"), "malware_hash_match": (both, "ts"),
+             "shell_signatures": (both, "ts"), "certificate_checks": (("id_resp_h",), "ts"),
+             "ssh_interesting_hosts": (("host",), "ts"), "software_version_changes": (("host",), "ts"),
+             "vulnerable_software": (("host",), "first_seen"), "external_dns_names": (("answer",), "first_seen"),
+             "ssh_bruteforce": (("id_orig_h",), "window_start"), "ssh_geo": (("remote_h",), "ts")}
+    want = {}
+    for name, (hosts, time) in rules.items():
+        for r in set(getattr(analytics, name)(spark, data_dir).collect()):
+            if name == "ssh_geo" and not r["watched"]:
+                continue
+            for host in {r[h] for h in hosts} - {None}:
+                want.setdefault((r[time].date(), host, name), []).append(r[time])
+    got = {(r["day"], r["host"], r["rule"]): (r["alerts"], r["first_alert"])
+           for r in analytics.daily_alert_digest(spark, data_dir).collect()}
+    assert got == {key: (len(times), min(times)) for key, times in want.items()}
+    assert len({rule for _, _, rule in got}) >= 9
 
 
 def test_scoring_jobs_shape(spark, sf001):
