@@ -9,10 +9,10 @@ One run:
 3. decodes the rest once, in parallel, into a staging table in the warehouse
    (which also cuts the lineage), recording ``failed`` files with a reason;
 4. writes each log type's rows to ``<warehouse>/<log_type>``, partitioned by
-   ``log_date`` and a hash of the file path, overwriting only the partitions of
-   the files being imported, so a changed file replaces its earlier rows;
-5. appends one ledger row per imported file, after the data is written, so an
-   interrupted run is repaired by the next one;
+   ``log_date`` and run, with the path of their file;
+5. appends one ledger row per imported file, after the data is written. Readers
+   count a file's rows of the run that the ledger names, so a changed file's new
+   rows replace its earlier ones at this moment, and an interrupted run leaves no trace;
 6. writes the run report and returns it.
 
 Failed files write no rows and no ledger row and are retried next run. Each
@@ -37,6 +37,8 @@ LEDGER_SCHEMA = ("filepath string, file_hash string, processed_at timestamp, "
 REPORT_COLUMNS = ["path", "log_type", "log_date", "status", "rows_imported"]
 # Largest list of files to import that is broadcast to pick their bytes.
 IMPORT_LIST_BROADCAST_ROWS = 1_000_000
+# Columns that the importer adds; a log's own column of that name gets a '_' at its end.
+TABLE_COLUMNS = ["source_path", "log_date", "import_run"]
 
 
 def current_ledger(ledger: DataFrame) -> DataFrame:
@@ -143,26 +145,15 @@ def import_archive(spark: SparkSession, archive: DataFrame, ledger: DataFrame, w
     decoded.write.mode("overwrite").partitionBy("log_type").parquet(f"{staging}/decoded")
     staged = spark.read.schema(decoded.schema).parquet(f"{staging}/decoded")
 
-    lines = A.file_lines(staged, keep=("log_type", "log_date"))
-    variants = A.headers_of(staged, keep=("log_type",)).select("log_type", "header").distinct()
-    n_variants = {r["log_type"]: r["n"] for r in variants.groupBy("log_type")
-                  .agg(F.count(F.lit(1)).alias("n")).collect()}
-    few = [t for t, n in n_variants.items() if n <= A.INLINE_HEADERS]
-    by_type: dict[str, list[str]] = {t: [] for t in n_variants}
-    for r in variants.filter(F.col("log_type").isin(few)).collect():
-        by_type[r["log_type"]].append(r["header"])
+    by_type = A.columns_by_type(staged)
 
     def write_type(log_type: str) -> None:
-        hs = sorted(by_type[log_type])
-        many = log_type not in few
-        names = A.type_columns(variants, log_type) if many else A.union_columns(hs)
-        cols = [c for c in names if c not in ("log_date", "source_id")]
-        rows = (lines.filter(F.col("log_type") == log_type)
-                .withColumn("source_id", F.substring(F.md5("path"), 1, 16)))
-        table = A.project_by_header(rows, hs, cols, ["log_date", "source_id"], by_name=many)
-        (table.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("log_date", "source_id").parquet(f"{warehouse}/{log_type}"))
+        files = staged.filter(F.col("log_type") == log_type)
+        table = A.file_rows(files, by_type[log_type], ["path", "log_date"])
+        own = {c: f"{c}_" if c in TABLE_COLUMNS else c for c in by_type[log_type]}
+        (table.toDF(*TABLE_COLUMNS[:2], *own.values()).withColumn("import_run", F.lit(run_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("log_date", "import_run").parquet(f"{warehouse}/{log_type}"))
 
     # One write job per log type, submitted together so small types overlap
     # with large ones instead of queueing behind them.
@@ -170,9 +161,8 @@ def import_archive(spark: SparkSession, archive: DataFrame, ledger: DataFrame, w
         for f in [pool.submit(write_type, t) for t in sorted(by_type)]:
             f.result()
 
-    counts = lines.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
-    outcome = (staged.select("path", "reason").join(counts, "path", "left")
-               .select("path", "reason", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+    lines = F.coalesce(F.sum(F.size(A.data_lines(F.col("text")))), F.lit(0)).cast("bigint")
+    outcome = staged.groupBy("path").agg(F.first("reason").alias("reason"), lines.alias("n"))
     report = (status.select("path", "log_type", "log_date", "file_hash", "unchanged")
               .join(outcome, "path", "left")
               .select("path", "log_type", "log_date", "file_hash",
@@ -204,8 +194,16 @@ def stored_ledger(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def read_log_table(spark: SparkSession, warehouse: str, log_type: str) -> DataFrame:
-    """A log type's imported rows, all columns of all its files merged by name."""
-    return spark.read.option("mergeSchema", "true").parquet(f"{warehouse.rstrip('/')}/{log_type}")
+    """A log type's imported rows, all columns of all its files merged by name.
+
+    A row counts when the ledger's current entry for its file is of the run that
+    wrote it. So the ledger's append is the moment at which a run's rows appear
+    and those of its files' earlier versions go, also when a new version has no rows.
+    """
+    rows = spark.read.option("mergeSchema", "true").parquet(f"{warehouse.rstrip('/')}/{log_type}")
+    current = current_ledger(stored_ledger(spark, warehouse)).select(
+        F.col("filepath").alias("source_path"), F.col("run_id").alias("import_run"))
+    return rows.join(current, ["source_path", "import_run"], "left_semi").drop("import_run")
 
 
 def ingest_summary(report: DataFrame) -> DataFrame:
@@ -259,16 +257,11 @@ _DOUBLE = {"duration"}
 _SETS = {"answers"}
 
 
-def parse_log_files(archive: DataFrame, log_type: str) -> DataFrame:
-    """Typed rows of one log type's readable files, columns matched by header name."""
-    files = (A.with_manifest(archive.select("path", "content")).filter("qualifies")
-             .filter(F.col("log_type") == log_type))
-    decoded = A.decode_files(files)
-    cols = _TYPES[log_type]
-    raw = A.project_by_header(A.file_lines(decoded), [], cols, ["path"], by_name=True)
-    out = [F.col("path")]
-    for c in cols:
-        v = F.col(c)
+def typed(rows: DataFrame, log_type: str, keep: list[str]) -> DataFrame:
+    """Text rows with the log type's main columns typed; a column that no file declares is null."""
+    out = [F.col(c) for c in keep]
+    for c in _TYPES[log_type]:
+        v = F.col(c) if c in rows.columns else F.lit(None).cast("string")
         if c == "ts":
             out.append(A.epoch_seconds_ts(v).alias(c))
         elif c in _INT:
@@ -281,4 +274,11 @@ def parse_log_files(archive: DataFrame, log_type: str) -> DataFrame:
             out.append(A.set_field(v).alias(c))
         else:
             out.append(A.unset(v).alias(c))
-    return raw.select(*out)
+    return rows.select(*out)
+
+
+def parse_log_files(archive: DataFrame, log_type: str) -> DataFrame:
+    """Typed rows of one log type's readable files, columns matched by header name."""
+    files = (A.with_manifest(archive.select("path", "content")).filter("qualifies")
+             .filter(F.col("log_type") == log_type))
+    return typed(A.file_rows(A.decode_files(files), _TYPES[log_type], ["path"]), log_type, ["path"])

@@ -7,20 +7,24 @@ in ``.log`` or ``.log.gz``. Files are self-describing TSV: the first line that
 starts with ``#fields`` names the tab-separated columns, later ``#`` lines
 are comments, and ``-`` marks an unset value.
 
-Only decompression and the UTF-8 check run in Python, once per file inside
-``mapInPandas``; splitting lines and fields, matching columns by header name
-and typing values are Spark expressions.
+Only decompression and the UTF-8 check run in Python, inside ``mapInPandas`` and
+a block of lines at a time; splitting lines and fields, matching columns by
+header name and typing values are Spark expressions.
 """
 
 from __future__ import annotations
 
+import codecs
 import gzip
+import io
 import zlib
+from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# About how much text a row of decoded lines holds.
+BLOCK_CHARS = 1 << 20
 _DATE_DIR = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -90,147 +94,119 @@ def file_fingerprints(archive: DataFrame) -> DataFrame:
                           F.col("length").alias("size"))
 
 
-def _decode_one(path: str, content) -> tuple[str | None, str | None]:
-    data = bytes(content) if content is not None else b""
-    if len(data) == 0:
-        return "empty", None
-    if path.endswith(".gz"):
-        try:
-            data = gzip.decompress(data)
-        except (OSError, EOFError, zlib.error):
-            return "bad_gzip", None
+def _is_readable(path: str, content: bytes) -> str | None:
+    """Why the file can't be read: ``empty``, ``bad_gzip`` or ``bad_utf8``; None when it can."""
+    if not content:
+        return "empty"
+    decoder, reason = codecs.getincrementaldecoder("utf-8")(), None
     try:
-        return None, data.decode("utf-8")
+        with _opened(path, content) as f:
+            while data := f.read(BLOCK_CHARS):
+                try:
+                    decoder.decode(data)
+                except UnicodeDecodeError:  # a broken archive further on is the better reason
+                    reason = "bad_utf8"
+                    decoder.reset()
+    except (OSError, EOFError, zlib.error):
+        return "bad_gzip"
+    try:
+        decoder.decode(b"", final=True)
     except UnicodeDecodeError:
-        return "bad_utf8", None
+        reason = "bad_utf8"
+    return reason
+
+
+def _opened(path: str, content: bytes) -> io.BufferedIOBase:
+    raw = io.BytesIO(content)
+    return gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
+
+
+def _blocks(path: str, content: bytes) -> Iterator[tuple[str | None, str | None, int, str | None]]:
+    """``reason, header, block, text`` for each block of lines after the file's header."""
+    reason = _is_readable(path, content)
+    if reason:
+        yield reason, None, 0, None
+        return
+    header, block = None, 0
+    with io.TextIOWrapper(_opened(path, content), encoding="utf-8") as f:  # all line ends become \n
+        while lines := f.readlines(BLOCK_CHARS):
+            if header is None:
+                at = next((i for i, line in enumerate(lines) if line.startswith("#fields")), None)
+                if at is None:
+                    continue
+                header, lines = lines[at].rstrip("\n"), lines[at + 1:]
+            yield None, header, block, "".join(lines)
+            block += 1
+    if header is None:
+        yield "no_header", None, 0, None
 
 
 def _decode_batches(keep: list[str]):
     def run(batches):
         for b in batches:
-            reasons, texts = [], []
-            for path, content in zip(b["path"], b["content"]):
-                r, t = _decode_one(path, content)
-                reasons.append(r)
-                texts.append(t)
-            out = b[["path", *keep]].copy()
-            out["reason"] = reasons
-            out["text"] = texts
-            yield out
+            for i, (path, content) in enumerate(zip(b["path"], b["content"])):
+                for reason, header, block, text in _blocks(path, bytes(content) if content is not None else b""):
+                    out = b[["path", *keep]].iloc[i:i + 1].copy()
+                    out["reason"], out["header"], out["block"], out["text"] = reason, header, block, text
+                    yield out
     return run
 
 
 def decode_files(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Decompress (by the '.gz' suffix) and UTF-8-decode each file's bytes.
+    """Decompress (by the '.gz' suffix) and read each file's lines as UTF-8, a block at a time.
 
-    Returns ``path, reason, text`` with ``reason`` one of ``empty``,
-    ``bad_gzip``, ``bad_utf8`` or ``no_header`` for a file that cannot be
-    imported (its text is then null), and text with line ends normalised to
-    ``\\n`` otherwise.
+    Returns ``path, *keep, reason, header, block, text``. A file that can't be
+    imported has one row with ``reason`` ``empty``, ``bad_gzip``, ``bad_utf8``
+    or ``no_header``. Any other has a row for each block of whole lines after
+    its first ``#fields`` line, numbered from 0, and one at least. A file is
+    read through once before its first block is given out, so broken files give no lines.
     """
-    schema = files.select("path", *keep).schema.simpleString()[len("struct<"):-1]
-    d = files.select("path", *keep, "content").mapInPandas(
-        _decode_batches(list(keep)), f"{schema}, reason string, text string".replace(":", " "))
-    t = F.regexp_replace(F.col("text"), "\r\n?", "\n")
-    d = d.withColumn("text", t)
-    no_header = F.col("reason").isNull() & (F.locate("\n#fields", F.concat(F.lit("\n"), F.col("text"))) == 0)
-    return (d.withColumn("reason", F.when(no_header, F.lit("no_header")).otherwise(F.col("reason")))
-            .withColumn("text", F.when(F.col("reason").isNull(), F.col("text"))))
+    schema = files.select("path", *keep).schema.simpleString()[len("struct<"):-1].replace(":", " ")
+    return files.select("path", *keep, "content").mapInPandas(
+        _decode_batches(list(keep)), f"{schema}, reason string, header string, block int, text string")
 
 
 def header_columns(header_line: Column) -> Column:
     """Column names of a ``#fields`` line, with '.' changed to '_'."""
-    names = F.slice(F.split(header_line, "\t", -1), 2, 1_000_000)
-    return F.transform(names, lambda c: F.translate(c, ".", "_"))
-
-
-def file_lines(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Data lines of readable files: ``path, *keep, header, columns, line``.
-
-    ``header`` is the first line starting with ``#fields``; data lines are the
-    non-empty lines after it that do not start with ``#``. Each file's lines
-    are produced by the task holding the file, so no shuffle is needed.
-    """
-    ok = decoded.filter(F.col("reason").isNull())
-    t = F.concat(F.lit("\n"), F.col("text"))
-    pos = F.locate("\n#fields", t)
-    after = F.substring(t, pos + 1, 2_147_483_647)
-    header = F.substring_index(after, "\n", 1)
-    body = F.substring(after, F.length(header) + 2, 2_147_483_647)
-    f = ok.select("path", *keep, header.alias("header"), body.alias("body"))
-    lines = f.select("path", *keep, "header", F.explode(F.split("body", "\n", -1)).alias("line"))
-    return (lines.filter((F.col("line") != "") & ~F.col("line").startswith("#"))
-            .withColumn("columns", header_columns(F.col("header"))))
+    parts = F.split(header_line, "\t", -1)
+    return F.transform(F.slice(parts, F.lit(2), F.size(parts)), lambda c: F.translate(c, ".", "_"))
 
 
 def headers_of(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``path, *keep, header, columns`` for every readable file."""
-    ok = decoded.filter(F.col("reason").isNull())
-    t = F.concat(F.lit("\n"), F.col("text"))
-    after = F.substring(t, F.locate("\n#fields", t) + 1, 2_147_483_647)
-    header = F.substring_index(after, "\n", 1)
-    return ok.select("path", *keep, header.alias("header"), header_columns(header).alias("columns"))
+    ok = decoded.filter(F.col("reason").isNull() & (F.col("block") == 0))
+    return ok.select("path", *keep, "header", header_columns(F.col("header")).alias("columns"))
 
 
-# Header variants compiled into CASE branches; beyond this many distinct
-# ``#fields`` lines, columns are looked up by name in each row instead.
-INLINE_HEADERS = 64
+def data_lines(text: Column) -> Column:
+    """Lines of a block that hold data: neither empty nor starting with '#'."""
+    return F.filter(F.split(text, "\n", -1), lambda line: (line != "") & ~line.startswith("#"))
 
 
-def project_by_header(lines: DataFrame, headers: list[str], columns: list[str],
-                      keep: list[str], by_name: bool | None = None) -> DataFrame:
-    """Project data lines onto ``columns`` by header name, all values text.
+def file_rows(decoded: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
+    """The data lines of readable files as rows of ``keep`` and ``columns``, all values text.
 
-    ``headers`` are the distinct ``#fields`` lines present (a handful per log
-    type), each compiled into one branch of a CASE per output column: the
-    field at that column's position in that header, '' for a short row, null
-    when the header lacks the column. Long rows are cut to the header. With
-    more than ``INLINE_HEADERS`` variants the same rule is applied by looking
-    each column's name up in the row's own header.
+    Fields are matched by the names in their file's header, whose places are
+    looked up once for each block of lines: '' for a short row, null when the
+    header lacks the column. Fields beyond the header are dropped.
     """
-    fields = F.split(F.col("line"), "\t", -1)
-    out = [F.col(k) for k in keep]
-    if by_name if by_name is not None else len(headers) > INLINE_HEADERS:
-        names = header_columns(F.col("header"))
-        for c in columns:
-            pos = F.array_position(names, F.lit(c))
-            value = F.coalesce(F.get(fields, (pos - 1).cast("int")), F.lit(""))
-            out.append(F.when(pos > 0, value).alias(c))
-        return lines.select(*out)
-    for c in columns:
-        expr = None
-        for h in headers:
-            names = [n.replace(".", "_") for n in h.split("\t")[1:]]
-            if c not in names:
-                continue
-            idx = names.index(c)
-            value = F.coalesce(F.get(fields, idx), F.lit(""))
-            cond = F.col("header") == F.lit(h)
-            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-        out.append((expr if expr is not None else F.lit(None).cast("string")).alias(c))
-    return lines.select(*out)
-
-
-def type_columns(headers: DataFrame, log_type: str) -> list[str]:
-    """Columns declared by a log type's files, by first position, then name.
-
-    Used when a type has too many header variants to list them on the driver.
-    """
-    e = (headers.filter(F.col("log_type") == log_type)
-         .select(F.posexplode(header_columns(F.col("header"))).alias("pos", "name")))
-    rows = e.groupBy("name").agg(F.min("pos").alias("p")).orderBy("p", "name").collect()
-    return [r["name"] for r in rows]
-
-
-def union_columns(headers: list[str]) -> list[str]:
-    """Columns of all headers in order of first appearance, each once."""
-    seen: list[str] = []
-    for h in headers:
-        for n in h.split("\t")[1:]:
-            n = n.replace(".", "_")
-            if n not in seen:
-                seen.append(n)
-    return seen
+    names = F.array(*[F.lit(c) for c in columns]).cast("array<string>")
+    places = F.transform(names, lambda c: F.array_position(header_columns(F.col("header")), c).cast("int"))
+    ok = decoded.filter(F.col("reason").isNull())
+    lines = ok.select(*keep, places.alias("_places"), F.explode(data_lines(F.col("text"))).alias("_line"))
+    lines = lines.withColumn("_fields", F.split("_line", "\t", -1))
+    place = lambda i: F.get("_places", F.lit(i))
+    return lines.select(*keep, *[F.when(place(i) > 0, F.coalesce(F.get("_fields", place(i) - 1), F.lit(""))).alias(c)
+                                 for i, c in enumerate(columns)])
+
+
+def columns_by_type(decoded: DataFrame) -> dict[str, list[str]]:
+    """For each ``log_type`` of readable files, the columns that any of them declares, by first place, then name."""
+    names = headers_of(decoded, keep=("log_type",)).select("log_type", F.posexplode("columns").alias("place", "name"))
+    found: dict[str, list[str]] = {r["log_type"]: [] for r in decoded.filter("reason is null").select("log_type").distinct().collect()}
+    for r in names.groupBy("log_type", "name").agg(F.min("place").alias("place")).orderBy("place", "name").collect():
+        found[r["log_type"]].append(r["name"])
+    return found
 
 
 def unset(c: Column) -> Column:

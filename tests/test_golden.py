@@ -110,20 +110,13 @@ def test_new_devices_host_key(logs):
     assert got == {"C1": "New device seen: 10.0.0.1", "C4": "New device seen: 10.0.0.2"}
 
 
-def test_projection_by_name_matches_inline_cases(spark):
+def test_fields_are_matched_by_header_name(spark):
     from sensorlake.sources import archive as A
     # Made-up lines under two headers with reordered, missing and extra columns.
     h1, h2 = "#fields\tts\tuid\tid.orig_h", "#fields\tuid\tts\textra"
-    lines = spark.createDataFrame([(h1, "1\tC1\t10.0.0.1"), (h1, "2\tC2"), (h2, "C3\t3\tx\ty")],
-                                  "header string, line string")
-    cols = A.union_columns([h1, h2])
-    inline = A.project_by_header(lines, [h1, h2], cols, [])
-    saved = A.INLINE_HEADERS
-    A.INLINE_HEADERS = 1
-    try:
-        lookup = A.project_by_header(lines, [h1, h2], cols, [])
-    finally:
-        A.INLINE_HEADERS = saved
-    want = [("1", "C1", "10.0.0.1", None), ("2", "C2", "", None), ("3", "C3", None, "x")]
-    assert sorted(map(tuple, inline.collect())) == want
-    assert sorted(map(tuple, lookup.collect())) == want
+    decoded = spark.createDataFrame([("a", "conn", None, h1, 0, "1\tC1\t10.0.0.1\n2\tC2\n\n#end\n"), ("b", "conn", None, h2, 0, "C3\t3\tx\ty"),
+                                     ("c", "conn", "bad_gzip", None, 0, None), ("d", "dns", None, h2, 0, "")],
+                                    "path string, log_type string, reason string, header string, block int, text string")
+    assert A.columns_by_type(decoded) == {"conn": ["ts", "uid", "extra", "id_orig_h"], "dns": ["uid", "ts", "extra"]}
+    got = A.file_rows(decoded, ["ts", "uid", "id_orig_h", "extra"], ["path"]).collect()
+    assert sorted(map(tuple, got)) == [("a", "1", "C1", "10.0.0.1", None), ("a", "2", "C2", "", None), ("b", "3", "C3", None, "x")]

@@ -222,7 +222,35 @@ def test_changed_file_replaces_rows(spark, tmp_path):
     assert rep[path][2:] == ("imported", 5)
     t = ingest.read_log_table(spark, wh, "conn")
     assert t.count() == 5
-    assert set(t.columns) >= {"ts", "uid", "id_orig_h", "log_date"}
+    assert set(t.columns) == {"ts", "uid", "id_orig_h", "log_date", "source_path"}
+    # a version without data rows leaves none of the earlier ones
+    rep = _report(ingest.import_archive(spark, mk(log(0)), ingest.stored_ledger(spark, wh), wh))
+    assert rep[path][2:] == ("imported", 0)
+    assert ingest.read_log_table(spark, wh, "conn").count() == 0
+
+
+def test_log_with_the_importers_own_column_names(spark):
+    # Made-up log whose columns are named like those that the importer adds.
+    data = b"#fields\tts\tlog_date\timport_run\n1.5\tx\ty\n"
+    path = "/nsm/x/logs/2024-01-01/odd.log"
+    wh = new_run_dir(spark, "wh-names")
+    ingest.import_archive(spark, spark.createDataFrame([(path, data)], "path string, content binary"),
+                          ingest.stored_ledger(spark, wh), wh)
+    row = ingest.read_log_table(spark, wh, "odd").first()
+    assert (row["log_date_"], row["import_run_"], row["log_date"], row["source_path"]) == ("x", "y", dt.date(2024, 1, 1), path)
+
+
+def test_long_files_are_read_in_blocks(spark):
+    from sensorlake.sources import archive as A
+    # Made-up log of many blocks, with all kinds of line ends and a broken last part.
+    rows = "".join(f"{i}\tC{i}{end}" for i, end in zip(range(150_000), ["\n", "\r\n", "\r"] * 50_000))
+    text = ("# note\n" * 200_000 + "#fields\tts\tuid\n" + rows + "#close\n").encode()
+    files = spark.createDataFrame([("a/conn.log", text), ("b/conn.log", text + b"\xff")], "path string, content binary")
+    decoded = A.decode_files(files)
+    assert {(r["path"], r["reason"]) for r in decoded.collect()} == {("a/conn.log", None), ("b/conn.log", "bad_utf8")}
+    assert decoded.filter("path = 'a/conn.log'").count() > 1
+    got = A.file_rows(decoded, ["uid"], []).distinct().count()
+    assert got == 150_000
 
 
 def test_run_with_nothing_to_decode(spark, data_root):
