@@ -183,14 +183,18 @@ def import_archive(spark: SparkSession, archive: DataFrame, ledger: DataFrame, w
     return done.select(*REPORT_COLUMNS)
 
 
+def table_exists(spark: SparkSession, warehouse: str, name: str) -> bool:
+    """Whether the warehouse has files of this table."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{warehouse.rstrip('/')}/{name}")
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and any(not f.getPath().getName().startswith("_") for f in fs.listStatus(p))
+
+
 def stored_ledger(spark: SparkSession, warehouse: str) -> DataFrame:
     """The ledger rows a warehouse has recorded, or an empty ledger."""
-    path = f"{warehouse.rstrip('/')}/_ledger"
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+    if not table_exists(spark, warehouse, "_ledger"):
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{warehouse.rstrip('/')}/_ledger")
 
 
 def read_log_table(spark: SparkSession, warehouse: str, log_type: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.plans import ingest
+from sensorlake.plans.archive_dashboards import refresh_dashboards
 from sensorlake.session import new_run_dir
 from sensorlake.sources import archive as A
 from sensorlake.tables import load
@@ -104,3 +105,8 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     report = ingest.import_archive(spark, _archive(spark, data_dir), empty,
                                    new_run_dir(spark, "warehouse"))
     return ingest.table_row_counts(report)
+
+
+def archive_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the whole archive into an empty warehouse and return the panels over time."""
+    return refresh_dashboards(spark, _archive(spark, data_dir), new_run_dir(spark, "warehouse"))[0]

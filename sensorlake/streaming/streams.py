@@ -182,48 +182,79 @@ def stream_sql_injection(http: DataFrame, window_s: int = 3600, threshold: int =
 STREAM_RUN_BASE = 1 << 40
 
 
+def _import_stream(spark: SparkSession, files: DataFrame, ledger: DataFrame | None, warehouse: str, checkpoint: str) -> None:
+    """One bounded run over a stream of files in the archive shape; each micro-batch is an import run.
+
+    Its run id is ``STREAM_RUN_BASE + batch id``; a replayed batch ignores its own
+    earlier ledger rows and rewrites its own report, so replays change nothing.
+    """
+    from sensorlake.plans import ingest
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        run_id = STREAM_RUN_BASE + int(batch_id)
+        known = ingest.stored_ledger(spark, warehouse).filter(F.col("run_id") != F.lit(run_id))
+        ingest.import_archive(spark, df, known if ledger is None else ledger.unionByName(known), warehouse, run_id=run_id)
+
+    run_available(files.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint))
+
+
 def stream_import(spark: SparkSession, root: str, ledger: DataFrame, warehouse: str,
                   checkpoint: str, strip_prefix: str | None = None,
                   max_files: int | None = None) -> None:
     """Import newly rotated files below ``root`` in one bounded stream run.
 
     The file source's checkpoint remembers which files were taken, so each
-    file enters exactly one micro-batch across restarts. Each micro-batch is an
-    ordinary import run (see ``sensorlake.plans.ingest.import_archive``) with
-    run id ``STREAM_RUN_BASE + batch id``; a replayed batch ignores its own
-    earlier ledger rows and rewrites its own report, so replays change nothing.
-    ``strip_prefix`` removes a mount prefix from listed paths so they match
-    the ledger's spelling. Use one stream per warehouse.
+    file enters exactly one micro-batch across restarts. ``strip_prefix`` removes
+    a mount prefix from listed paths so they match the ledger's spelling. Use one
+    stream per warehouse.
     """
-    from sensorlake.plans import ingest
-
     src = read_archive_stream(spark, root, max_files)
     if strip_prefix:
         src = src.withColumn("path", F.when(F.col("path").startswith(strip_prefix),
                                             F.col("path").substr(len(strip_prefix) + 1, 1 << 30))
                              .otherwise(F.col("path")))
+    _import_stream(spark, src, ledger, warehouse, checkpoint)
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        run_id = STREAM_RUN_BASE + int(batch_id)
-        known = ledger.unionByName(ingest.stored_ledger(spark, warehouse)
-                                   .filter(F.col("run_id") != F.lit(run_id)))
-        ingest.import_archive(spark, df, known, warehouse, run_id=run_id)
 
-    run_available(src.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint))
+def stream_import_listings(spark: SparkSession, listings: str, warehouse: str, checkpoint: str,
+                           ledger: DataFrame | None = None) -> None:
+    """Import from a table of archive listings in one bounded stream run, trying failed files again.
+
+    Each scheduled run first appends the archive's files (``sources.archive.read_archive``)
+    to ``listings``; the stream takes each listing once. Files listed
+    before are compared with the ledger by content, so unchanged imported files
+    are left alone, changed ones replace their earlier rows, and failed ones,
+    which have no ledger row, are tried in every run until they succeed.
+    ``ledger`` holds imports from before the warehouse's own ledger.
+    """
+    _import_stream(spark, read_table_stream(spark, listings), ledger, warehouse, checkpoint)
 
 
-def stream_import_report(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Report rows of every stream run recorded in ``warehouse``, one per path."""
+def _stream_runs(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The reports of all stream runs recorded in ``warehouse``, with their ``run_id``."""
     from sensorlake.plans import ingest
 
-    path = f"{warehouse.rstrip('/')}/_runs"
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        return spark.createDataFrame([], "path string, log_type string, log_date date, "
-                                         "status string, rows_imported bigint")
-    runs = (spark.read.schema("path string, log_type string, log_date date, file_hash string, "
-                              "status string, rows_imported bigint, run_id bigint").parquet(path)
+    schema = ("path string, log_type string, log_date date, file_hash string, "
+              "status string, rows_imported bigint, run_id bigint")
+    if not ingest.table_exists(spark, warehouse, "_runs"):
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).parquet(f"{warehouse.rstrip('/')}/_runs")
             .filter(F.col("run_id") >= F.lit(STREAM_RUN_BASE)))
+
+
+def stream_import_report(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each path's row in the report of the first stream run that saw it."""
+    from sensorlake.plans import ingest
+
     first = F.min(F.struct("run_id", *ingest.REPORT_COLUMNS[1:])).alias("m")
-    return runs.groupBy("path").agg(first).select("path", *[f"m.{c}" for c in ingest.REPORT_COLUMNS[1:]])
+    return _stream_runs(spark, warehouse).groupBy("path").agg(first).select(
+        "path", *[f"m.{c}" for c in ingest.REPORT_COLUMNS[1:]])
+
+
+def import_attempts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each path's status and rows from the last run that tried it, and in how many runs it failed."""
+    tried = _stream_runs(spark, warehouse).filter(F.col("status") != "unchanged")
+    last = F.max(F.struct("run_id", "log_type", "log_date", "status", "rows_imported")).alias("m")
+    failed = F.count_if(F.col("status") == "failed").cast("int").alias("failed_runs")
+    return tried.groupBy("path").agg(last, failed).select(
+        "path", "m.log_type", "m.log_date", "m.status", "m.rows_imported", "failed_runs")
