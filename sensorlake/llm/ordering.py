@@ -14,11 +14,12 @@ def numbered(rows: DataFrame, *order: Column) -> DataFrame:
 
     Rows are dealt to partitions by range and sorted there, so no task holds
     more than its share; only the partitions' sizes, one row each, are added up
-    in one place. The sorted rows are kept in the checkpoint folder, as another
+    in one place. `rows` are kept in the checkpoint folder first, as finding the
+    ranges reads them once and dealing them out again; so are the sorted rows, as another
     run of the same sort could cut the ranges elsewhere. Rows that tie in
     `order` stay together in one partition, so let it end with what tells rows apart.
     """
-    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = rows.checkpoint().repartitionByRange(*order).sortWithinPartitions(*order)
     placed = placed.withColumn("position", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright("position", ROW_BITS)
     sizes = placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("size"))
