@@ -151,7 +151,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     table = sample.select("doc_id", "quality", _ngram_lists("text").alias("ngrams")).toArrow()
-    texts = [text for chunk in table.column("ngrams").chunks for text in np.split(chunk.flatten().to_numpy(), np.cumsum(chunk.value_lengths())[:-1])]
+    chunks = [chunk for chunk in table.column("ngrams").chunks if len(chunk)]
+    texts = [text for chunk in chunks for text in np.split(chunk.flatten().to_numpy(), np.cumsum(chunk.value_lengths())[:-1])]
     good = table.column("quality").to_numpy()
     order = np.lexsort([[len(text) for text in texts], table.column("doc_id").to_numpy()])  # the same model on each run
     feature = np.concatenate([np.empty(0, np.int32), *(texts[i] for i in order)])

@@ -139,15 +139,6 @@ def sequence_keys(key: np.ndarray, length: int, which: int = 0) -> np.ndarray:
     return mix((total[length:] - total[:-length]) * back[:n])
 
 
-def whole_keys(words: Words, which: int = 0) -> np.ndarray:
-    """A key for the word sequence of each text; zero for a text without words."""
-    power, back = _SEQUENCE_POWERS[which].upto(len(words.key) + 1)
-    total = np.zeros(len(words.key) + 1, np.uint64)
-    np.cumsum((mix(words.key + np.uint64(which)) if which else words.key) * power[: len(words.key)], out=total[1:])
-    a, b = words.first[:-1], words.first[1:]
-    return mix((total[b] - total[a]) * back[a])
-
-
 def windows(words: Words, length: int) -> np.ndarray:
     """First words of the runs of `length` words that lie within one text."""
     n = len(words.key) - length + 1
