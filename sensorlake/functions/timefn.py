@@ -62,17 +62,3 @@ def adaptive_width(from_ms: int, to_ms: int) -> int:
     if length <= 86400:
         return 60
     return 300
-
-
-def prune_log_dates(df: DataFrame, from_ms: int, to_ms: int, max_lag_days: int = 3,
-                    col: str = "log_date") -> DataFrame:
-    """Add an import-date bound so a table partitioned by ``log_date`` skips folders.
-
-    Rows are imported on or after the day their connection started and at
-    most ``max_lag_days`` later, so a range ``[S, E)`` only needs folders dated
-    ``date(S)`` to ``date(E) + max_lag_days``. Apply it only where that lag
-    bound holds; the exact ``ts`` range is still applied by ``in_range``.
-    """
-    lo, hi = range_bounds(from_ms, to_ms)
-    return df.filter((F.col(col) >= F.lit(lo.date()))
-                     & (F.col(col) <= F.lit((hi + _dt.timedelta(days=max_lag_days)).date())))

@@ -66,15 +66,3 @@ def test_name_normalisation(spark):
     assert [tuple(r) for r in got] == [("www.x.example", "www.x.example", "x.example"),
                                        ("École.example", "école.example", "École.example"),
                                        ("a.", "a.", "a."), ("com", "com", "com"), (None, None, None)]
-
-
-def test_log_date_pruning_reaches_partition_filters(spark, sf001, tmp_path):
-    from sensorlake.functions.timefn import in_range, prune_log_dates
-    conn = spark.read.parquet(f"{sf001}/conn_log.parquet")
-    out = str(tmp_path / "conn")
-    conn.write.partitionBy("log_date").parquet(out)
-    part = spark.read.parquet(out)
-    lo, hi = 1772668800000, 1772755200000
-    df = in_range(prune_log_dates(part, lo, hi), lo, hi)
-    assert "PartitionFilters: [isnotnull(log_date" in _plan(df)
-    assert df.count() == in_range(conn, lo, hi).count()
