@@ -180,7 +180,8 @@ def candidates(docs: DataFrame, text: str = "text"):
 
 def _with_score(spans: DataFrame, model: GBTClassificationModel) -> DataFrame:
     scored = model.transform(spans.withColumn("vector", array_to_vector("features")))
-    return scored.withColumn("score", vector_to_array("probability")[1])
+    # equal sums of trees may differ in their last bits, which must not decide at a threshold
+    return scored.withColumn("score", F.round(vector_to_array("probability")[1], 9))
 
 
 def learn(spans: DataFrame, sample_examples: int = SAMPLE_EXAMPLES, precision: float = PRECISION) -> tuple[GBTClassificationModel, dict[int, float]] | None:
