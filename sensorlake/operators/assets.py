@@ -121,7 +121,7 @@ def vulnerable_of(sightings: DataFrame, site_lists: DataFrame, nets: list[Networ
 
 
 def chunked_previous(df: DataFrame, key: list[str], order: list[str], value: str,
-                     chunk_s: int = 86400) -> DataFrame:
+                     chunk_s: int = 300) -> DataFrame:
     """Add ``prev_<value>``: ``value`` of the previous row per key in ``order``.
 
     The first order column must be the timestamp ``ts``. Rows are ordered

@@ -113,13 +113,15 @@ def top_originators(conn: DataFrame, from_ms: int, to_ms: int, limit: int = 20)
 def raw_connections(conn: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
     """Every directed pair with totals and the time and port of its earliest row.
 
-    The earliest row is ``min(struct(ts, id_resp_p))``, an ordinary aggregate
-    that combines map-side like the sums.
+    Time and port are joined into one number, whose least value is the earliest
+    row's. Unlike the least of a struct, it needs no sort before the aggregate.
     """
-    first = F.min(F.struct("ts", "id_resp_p")).alias("first")
-    return (_pair_totals(conn, from_ms, to_ms, first)
-            .select(F.col("first.ts").alias("ts"), "id_orig_h", "id_resp_h",
-                    F.col("first.id_resp_p").alias("id_resp_p"), "total_orig", "total_resp")
+    ports = F.lit(1 << 17).cast("decimal(6,0)")
+    moment = F.unix_micros("ts").cast("decimal(20,0)") * ports + F.coalesce(F.col("id_resp_p") + 1, F.lit(0))
+    return (_pair_totals(conn, from_ms, to_ms, F.min("ts").alias("ts"), F.min(moment).alias("first"))
+            .select("ts", "id_orig_h", "id_resp_h",
+                    F.nullif(F.pmod("first", ports).cast("int"), F.lit(0)).alias("port"), "total_orig", "total_resp")
+            .select("ts", "id_orig_h", "id_resp_h", (F.col("port") - 1).alias("id_resp_p"), "total_orig", "total_resp")
             .orderBy(F.asc("ts"), F.desc("total_resp"), "id_orig_h", "id_resp_h"))
 
 

@@ -78,9 +78,14 @@ def ssh_failures(ssh: DataFrame) -> DataFrame:
 
 def ssh_bruteforce(ssh: DataFrame, window_s: int = 3600, threshold: int = 5) -> DataFrame:
     """Sources with at least ``threshold`` failed logins in a tumbling window."""
-    f = ssh_failures(ssh).withColumn("window_start", tumbling_start(window_s))
-    g = (f.groupBy("window_start", "id_orig_h")
-         .agg(F.count(F.lit(1)).alias("failures"), F.countDistinct("id_resp_h").alias("targets")))
+    return bruteforce_of(ssh_failures(ssh).groupBy(tumbling_start(window_s).alias("window_start"), "id_orig_h", "id_resp_h")
+                         .agg(F.count(F.lit(1)).alias("n")), window_s, threshold)
+
+
+def bruteforce_of(per_target: DataFrame, window_s: int, threshold: int) -> DataFrame:
+    """``ssh_bruteforce`` from ``n`` failed logins per window, source and target."""
+    g = (per_target.groupBy("window_start", "id_orig_h")
+         .agg(F.sum("n").alias("failures"), F.count(F.lit(1)).alias("targets")))
     return (g.filter(F.col("failures") >= threshold)
             .select("window_start",
                     (F.col("window_start") + F.expr(f"INTERVAL {int(window_s)} SECONDS")).alias("window_end"),

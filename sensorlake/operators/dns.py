@@ -6,14 +6,12 @@ removed) except where a job keeps the name exactly as stored.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.addresses import LOCAL_NETS_SQL, Network, is_local, local_addresses_sql
 from sensorlake.functions.names import normalize_name, parent_domain, query_key
 from sensorlake.functions.timefn import utc_day
-from sensorlake.operators.traffic import approx_distinct_exact_small
 
 
 def dns_nxdomain_by_host(dns: DataFrame) -> DataFrame:
@@ -84,63 +82,27 @@ def external_dns_names(dns: DataFrame, nets: list[Network], zones: list[str]) ->
 
 
 def approx_distinct_domains_per_day(dns: DataFrame) -> DataFrame:
-    """Per UTC day: exact requests, estimated distinct names and clients."""
+    """Per UTC day: requests, distinct names and distinct clients, counted in one scan."""
     d = dns.select(utc_day().alias("day"), normalize_name("query").alias("name"), "id_orig_h")
-    req = d.groupBy("day").agg(F.count(F.lit(1)).alias("requests"))
-    names = approx_distinct_exact_small(d, ["day"], "name", "est_names")
-    clients = approx_distinct_exact_small(d, ["day"], "id_orig_h", "est_clients")
-    return (req.join(names, "day", "left").join(clients, "day", "left")
-            .select("day", "requests", F.coalesce("est_names", F.lit(0.0)).alias("est_names"),
-                    F.coalesce("est_clients", F.lit(0.0)).alias("est_clients")))
+    return d.groupBy("day").agg(F.count(F.lit(1)).alias("requests"),
+                                F.countDistinct("name").cast("double").alias("est_names"),
+                                F.countDistinct("id_orig_h").cast("double").alias("est_clients"))
 
 
-def _misra_gries(k: int):
-    """Per-partition frequent-item summary with at most ``k`` counters.
+def approx_top_dns_queries(dns: DataFrame, share: float = 0.01, tracked: int = 20_000, groups: int = 64) -> DataFrame:
+    """Names that hold about ``share`` of all rows or more, with estimated counts, in one pass.
 
-    Each Arrow batch is counted exactly with pandas, merged into the running
-    summary, and the summary is cut back to ``k`` counters by subtracting the
-    (k+1)-th largest count, which undercounts any name by at most n/(k+1).
-    A last row with a null name carries the partition's row count.
+    Each task keeps a sketch of ``tracked`` names, whatever the number of different
+    ones. Sketches are merged in ``groups`` tasks and then in one. All names from
+    ``share`` on are returned, and none below half of it.
     """
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for b in batches:
-            rows += len(b)
-            vc = b["query"].value_counts()
-            summary = summary.add(vc, fill_value=0)
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        names = [str(x) for x in summary.index] + [None]
-        yield pd.DataFrame({"query": names,
-                            "counter": list(summary.values.astype("int64")) + [rows]})
-    return run
-
-
-def approx_top_dns_queries(dns: DataFrame, share: float = 0.01, k: int = 400) -> DataFrame:
-    """Names holding at least ``share`` of all rows, found with bounded memory.
-
-    One pass builds a Misra-Gries summary of ``k`` counters per partition
-    (plus its row count); summed counters undercount by at most N/(k+1).
-    Names whose summed counter reaches ``0.75 * share * N`` (at most
-    1/(0.75 share) of them) are recounted exactly in a second pass through a
-    broadcast semi-join, and those whose exact count reaches the bound are
-    returned.
-    """
-    names = dns.select(query_key().alias("query"))
-    summaries = (names.mapInPandas(_misra_gries(k), "query string, counter long")
-                 .groupBy("query").agg(F.sum("counter").alias("c")).checkpoint(eager=True))
-    total = summaries.filter(F.col("query").isNull()).agg(F.sum("c")).first()[0] or 0
-    bound = 0.75 * share * total
-    cand_list = [r["query"] for r in summaries.filter(F.col("query").isNotNull()
-                                                      & (F.col("c") >= F.lit(bound))).collect()]
-    if len(cand_list) > int(1 / (0.75 * share)) + 1:
-        raise AssertionError("frequent-item summary exceeded its bound")
-    cand_df = dns.sparkSession.createDataFrame([(q,) for q in cand_list], "query string")
-    exact = (names.join(F.broadcast(cand_df), "query", "left_semi")
-             .groupBy("query").agg(F.count(F.lit(1)).cast("double").alias("est_count")))
-    return exact.filter(F.col("est_count") >= F.lit(bound))
+    sketches = (dns.select(query_key().alias("query")).groupBy(F.pmod(F.spark_partition_id(), F.lit(groups)).alias("g"))
+                .agg(F.expr(f"approx_top_k_accumulate(query, {int(tracked)})").alias("sketch"), F.count(F.lit(1)).alias("n")))
+    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {int(tracked)})").alias("sketch"), F.sum("n").alias("n"))
+    top = F.expr(f"approx_top_k_estimate(sketch, {int(2 / share)})")
+    return (merged.filter(F.col("n") > 0).select("n", F.explode(top).alias("top"))
+            .filter(F.col("top.count") >= 0.75 * share * F.col("n"))
+            .select(F.col("top.item").alias("query"), F.col("top.count").cast("double").alias("est_count")))
 
 
 def dns_fast_flux(dns: DataFrame, min_addresses: int = 5, min_networks: int = 3) -> DataFrame:

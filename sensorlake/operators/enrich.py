@@ -1,7 +1,7 @@
 """Enrichment joins: DNS names as of a time, and HTTP requests with their connection.
 
-Spark has no as-of join. ``latest_name_asof`` builds one from windows and
-equi-joins: lookups and DNS answers for one address are interleaved by time
+Spark has no as-of join. ``with_latest_name`` builds one from windows and an
+equi-join: rows and DNS answers for one address are interleaved by time
 inside (address, time chunk) partitions, and an answer from an earlier chunk
 is carried forward through a per-chunk summary. A very busy address (a
 resolver or a proxy) is therefore spread over many tasks.
@@ -23,57 +23,46 @@ def dns_answers(dns: DataFrame) -> DataFrame:
     e = (dns.filter(F.col("query").isNotNull())
          .select("ts", normalize_name("query", ascii_only=False).alias("name"),
                  F.explode(F.array_distinct("answers")).alias("addr")))
-    return e.groupBy("addr", "ts").agg(F.min("name").alias("name"))
+    return e.filter(F.col("addr").isNotNull()).groupBy("addr", "ts").agg(F.min("name").alias("name"))
 
 
-def latest_name_asof(keys: DataFrame, answers: DataFrame, chunk_s: int = 3600) -> DataFrame:
-    """For distinct lookup keys ``(addr, ts)``, the name of the latest answer at or before ts.
+def with_latest_name(rows: DataFrame, addr: str, answers: DataFrame, out: str, chunk_s: int = 60) -> DataFrame:
+    """``rows`` plus ``out``: the name in the latest answer for their address ``addr`` at or before ``ts``.
 
-    ``answers`` is ``(addr, ts, name)`` with one row per (addr, ts). Returns
-    ``(addr, ts, name)`` for every key, name null when no answer precedes it.
+    ``answers`` is ``(addr, ts, name)`` with one row per (addr, ts). ``out`` is null when no answer precedes the row.
     """
-    chunk_us = int(chunk_s) * 1_000_000
-    chunk = F.floor(F.unix_micros("ts") / F.lit(chunk_us)).cast("bigint")
-    k = keys.select("addr", "ts").distinct().withColumn("name", F.lit(None).cast("string")) \
-            .withColumn("kind", F.lit(1))
-    a = answers.select("addr", "ts", "name").withColumn("kind", F.lit(0))
-    u = a.unionByName(k).withColumn("chunk", chunk)
-    w = (Window.partitionBy("addr", "chunk").orderBy("ts", "kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    inside = (u.withColumn("in_chunk", F.last("name", ignorenulls=True).over(w))
-              .filter(F.col("kind") == 1).select("addr", "ts", "chunk", "in_chunk"))
-    last_per_chunk = (a.withColumn("chunk", chunk).groupBy("addr", "chunk")
-                      .agg(F.max(F.struct("ts", "name")).alias("m"))
-                      .select("addr", "chunk", F.col("m.name").alias("name"), F.lit(1).alias("kind")))
-    probe_chunks = (inside.select("addr", "chunk").distinct()
-                    .withColumn("name", F.lit(None).cast("string")).withColumn("kind", F.lit(0)))
-    wc = (Window.partitionBy("addr").orderBy("chunk", "kind")
-          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carry = (last_per_chunk.unionByName(probe_chunks)
-             .withColumn("carried", F.last("name", ignorenulls=True).over(wc))
-             .filter(F.col("kind") == 0).select("addr", "chunk", "carried"))
-    return (inside.join(carry, ["addr", "chunk"], "left")
-            .select("addr", "ts", F.coalesce("in_chunk", "carried").alias("name")))
+    chunk = F.floor(F.unix_micros("_ts") / F.lit(int(chunk_s) * 1_000_000)).alias("_chunk")
+    asked = rows.select(F.col(addr).alias("_addr"), F.col("ts").alias("_ts"), F.lit(None).cast("string").alias("_name"),
+                        F.struct(*rows.columns).alias("_row")).select("*", chunk)
+    told = (answers.select(F.col("addr").alias("_addr"), F.col("ts").alias("_ts"), F.col("name").alias("_name"))
+            .select("*", chunk))
+    # Within a chunk, answers and rows are read in one order; an answer comes before the rows of its own time.
+    so_far = (Window.partitionBy("_addr", "_chunk").orderBy("_ts", F.col("_row").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    inside = (told.unionByName(asked, allowMissingColumns=True)
+              .withColumn("_name", F.last("_name", ignorenulls=True).over(so_far)).filter(F.col("_row").isNotNull()))
+    # Before a chunk's first answer, the last one of an earlier chunk holds.
+    ends = told.groupBy("_addr", "_chunk").agg(F.max(F.struct("_ts", "_name"))["_name"].alias("_end"))
+    earlier = Window.partitionBy("_addr").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (asked.select("_addr", "_chunk").distinct().withColumn("_asked", F.lit(True))
+               .join(ends, ["_addr", "_chunk"], "full")
+               .withColumn("_carried", F.last("_end", ignorenulls=True).over(earlier))
+               .filter(F.col("_asked") & F.col("_carried").isNotNull()).select("_addr", "_chunk", "_carried"))
+    return (inside.join(carried, ["_addr", "_chunk"], "left")
+            .select("_row.*", F.coalesce("_name", "_carried").alias(out)))
 
 
 def notice_hostnames(notices: DataFrame, dns: DataFrame) -> DataFrame:
     """Every notice with the latest resolved name of each endpoint at its time."""
-    keys = (notices.select(F.col("id_orig_h").alias("addr"), "ts")
-            .unionByName(notices.select(F.col("id_resp_h").alias("addr"), "ts")))
-    names = latest_name_asof(keys, dns_answers(dns))
-    o = names.select(F.col("addr").alias("id_orig_h"), "ts", F.col("name").alias("orig_name"))
-    r = names.select(F.col("addr").alias("id_resp_h"), "ts", F.col("name").alias("resp_name"))
-    return (notices.join(o, ["id_orig_h", "ts"], "left").join(r, ["id_resp_h", "ts"], "left")
-            .select(*NOTICE_COLUMNS, "orig_name", "resp_name"))
+    answers = dns_answers(dns)
+    named = with_latest_name(notices.select(*NOTICE_COLUMNS), "id_orig_h", answers, "orig_name")
+    return with_latest_name(named, "id_resp_h", answers, "resp_name")
 
 
 def conn_destination_names(conn: DataFrame, dns: DataFrame) -> DataFrame:
     """Each connection's destination named by the latest DNS answer before it."""
     c = one_per_uid(conn.select("uid", "ts", "id_resp_h", "id_resp_p"))
-    names = latest_name_asof(c.select(F.col("id_resp_h").alias("addr"), "ts"), dns_answers(dns))
-    n = names.select(F.col("addr").alias("id_resp_h"), "ts", F.col("name").alias("resp_name"))
-    return c.join(n, ["id_resp_h", "ts"], "left").select("uid", "ts", "id_resp_h", "id_resp_p",
-                                                         "resp_name")
+    return with_latest_name(c, "id_resp_h", dns_answers(dns), "resp_name")
 
 
 def http_with_conn(http: DataFrame, conn: DataFrame) -> DataFrame:

@@ -104,8 +104,8 @@ def lateral_reach(ssh: DataFrame, conn: DataFrame, nets: list[Network]) -> DataF
 
     Entries reach a local server at the login time. A local-to-local
     established connection reaches its responder at its start time when its
-    originator was reached at or before then. Rounds relax arrival times
-    until none improves.
+    originator was reached at or before then. Each round follows the steps of
+    the hosts whose arrival the last one improved, until none is left.
     """
     entries = (ssh.filter(F.col("auth_success") == F.lit(True))
                .filter(is_local("id_resp_h", nets) & ~is_local("id_orig_h", nets))
@@ -116,18 +116,18 @@ def lateral_reach(ssh: DataFrame, conn: DataFrame, nets: list[Network]) -> DataF
                              & is_local("id_orig_h", nets) & is_local("id_resp_h", nets))
                  .select(F.col("id_orig_h").alias("src"), F.col("id_resp_h").alias("dst"), "ts")
                  .distinct())
-    reached = entries.select("host", F.col("entry_at").alias("reached_at"))
+    reached = entries.select("host", F.col("entry_at").alias("reached_at"), F.lit(True).alias("_changed"))
     while True:
-        hop = (steps.join(reached.select(F.col("host").alias("src"), F.col("reached_at").alias("src_at")), "src")
+        hop = (steps.join(reached.filter("_changed").select(F.col("host").alias("src"), F.col("reached_at").alias("src_at")), "src")
                .filter(F.col("ts") >= F.col("src_at"))
                .groupBy(F.col("dst").alias("host")).agg(F.min("ts").alias("hop_at")))
-        nxt = _cut(reached.join(hop, "host", "full")
+        nxt = _cut(reached.drop("_changed").join(hop, "host", "full")
                    .select("host", F.least("reached_at", "hop_at").alias("reached_at"),
-                           (F.col("reached_at").isNull() | (F.col("hop_at") < F.col("reached_at")))
+                           F.coalesce(F.col("reached_at").isNull() | (F.col("hop_at") < F.col("reached_at")), F.lit(False))
                            .alias("_changed")))
         if nxt.filter(F.col("_changed")).limit(1).count() == 0:
             out = nxt.drop("_changed")
             return (out.join(entries, "host", "left")
                     .select("host", "reached_at",
                             F.coalesce(F.col("entry_at") == F.col("reached_at"), F.lit(False)).alias("entry")))
-        reached = nxt.drop("_changed")
+        reached = nxt

@@ -44,7 +44,7 @@ def host_profiles(conn: DataFrame, dns: DataFrame, http: DataFrame) -> DataFrame
         F.count_if(F.col("id_resp_p").isin(*PROXY_PORTS)).alias("proxy_in"))
     d = dns.groupBy(F.col("id_orig_h").alias("host")).agg(F.count(F.lit(1)).alias("dns_requests"))
     h = http.groupBy(F.col("id_orig_h").alias("host")).agg(F.count(F.lit(1)).alias("http_requests"))
-    p = out.join(inc, "host", "full").join(d, "host", "left").join(h, "host", "left")
+    p = out.join(inc, "host", "full").join(d, "host", "full").join(h, "host", "full")
     p = p.select("host", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in
                            ["conns_out", "peers_out", "ports_out", "conns_in", "clients_in", "ports_in",
                             "dns_requests", "http_requests", "printer_in", "proxy_in"]],
@@ -119,10 +119,15 @@ def conn_anomaly_scores(conn: DataFrame) -> DataFrame:
                          (F.col("z_bytes") + F.col("z_duration") + F.col("port_surprise")).alias("score"))
 
 
-def _label(name):
-    """The registrable label: the one before the last, or the name itself."""
+# Labels under which countries register names, as in example.co.uk.
+REGISTRY_LABELS = ("ac", "co", "com", "edu", "gov", "net", "org")
+
+
+def registrable_label(name):
+    """The label that its owner chose: before ``com`` or ``co.uk``, or the name itself."""
     labels = F.split(name, r"\.", -1)
-    return F.when(F.size(labels) >= 2, F.element_at(labels, -2)).otherwise(name)
+    shared = (F.size(labels) >= 3) & (F.length(F.element_at(labels, -1)) == 2) & F.get(labels, F.size(labels) - 2).isin(*REGISTRY_LABELS)
+    return F.when(F.size(labels) >= 2, F.get(labels, F.size(labels) - F.when(shared, 3).otherwise(2))).otherwise(name)
 
 
 def dga_domain_scores(dns: DataFrame) -> DataFrame:
@@ -141,7 +146,7 @@ def dga_domain_scores(dns: DataFrame) -> DataFrame:
     names = (d.groupBy("name").agg(F.count(F.lit(1)).alias("requests"),
                                    F.approx_count_distinct("id_orig_h").alias("clients"),
                                    F.count_if(F.coalesce("nx", F.lit(False))).alias("nx_requests"))
-             .withColumn("label", _label(F.col("name"))))
+             .withColumn("label", registrable_label(F.col("name"))))
     chars = F.split(F.col("label"), "")
     n = F.length("label")
     entropy = F.aggregate(

@@ -131,9 +131,10 @@ def dedup_connections(conn: DataFrame) -> DataFrame:
 def write_dedup_connections(conn: DataFrame, out_path: str) -> None:
     """Write the deduplicated connections partitioned by import date.
 
-    Rows are first clustered by ``log_date`` so each date folder gets few files.
+    Rows are first clustered by ``log_date`` so each date folder gets few files;
+    adaptive execution deals a date with many rows to several tasks.
     """
-    (dedup_connections(conn).repartition("log_date")
+    (dedup_connections(conn).hint("rebalance", "log_date")
      .write.mode("overwrite").partitionBy("log_date").parquet(out_path))
 
 
@@ -142,7 +143,7 @@ def _chunk(ts_col: str, chunk_s: int):
 
 
 def beaconing_candidates(conn: DataFrame, min_conns: int = 20, max_cv: float = 0.1,
-                         min_gap_s: float = 10.0, chunk_s: int = 3600) -> DataFrame:
+                         min_gap_s: float = 10.0, chunk_s: int = 300) -> DataFrame:
     """(orig, resp, port) triples whose connections come at near-regular intervals.
 
     Gaps between consecutive connections are found in time chunks of
@@ -179,65 +180,40 @@ def beaconing_candidates(conn: DataFrame, min_conns: int = 20, max_cv: float = 0
             .select(*key, "connections", "mean_gap_s", "cv"))
 
 
-def host_activity_sessions(conn: DataFrame, gap_s: float = 1800.0, chunk_s: int = 3600) -> DataFrame:
+def host_activity_sessions(conn: DataFrame, gap_s: float = 1800.0) -> DataFrame:
     """Split each originator's connections into sessions separated by idle gaps.
 
-    Sessions are numbered inside time chunks first, so a busy host's rows are
-    spread over many tasks. A per-chunk summary (first and last time, local
-    session count) is then scanned per host to decide whether a chunk's first
-    session continues the previous chunk's last one, and each row gets a
-    global session number from a running sum over those summaries.
+    Two connections in one slot of ``gap_s`` seconds are never further apart than
+    that, so a slot belongs to one session. Connections are summed per
+    host, slot and destination first; only a host's slots, whose number time
+    bounds, are then put in order.
     """
     gap_us = int(gap_s * 1_000_000)
-    c = (one_per_uid(conn.select("uid", "ts", "id_orig_h", "id_resp_h", "orig_bytes", "resp_bytes"))
-         .withColumn("us", F.unix_micros("ts"))
-         .withColumn("chunk", _chunk("ts", chunk_s)))
-    w_in = Window.partitionBy("id_orig_h", "chunk").orderBy("us")
-    starts = F.coalesce((F.col("us") - F.lag("us").over(w_in)) > F.lit(gap_us), F.lit(True))
-    c = c.withColumn("local_sid", F.sum(starts.cast("int")).over(
-        w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    summ = (c.groupBy("id_orig_h", "chunk")
-            .agg(F.min("us").alias("first_us"), F.max("us").alias("last_us"),
-                 F.max("local_sid").alias("n_local")))
-    w_ch = Window.partitionBy("id_orig_h").orderBy("chunk")
-    cont = F.coalesce((F.col("first_us") - F.lag("last_us").over(w_ch)) <= F.lit(gap_us),
-                      F.lit(False)).cast("int")
-    summ = summ.withColumn("cont", cont)
-    summ = summ.withColumn("base", F.coalesce(F.sum(F.col("n_local") - F.col("cont")).over(
-        w_ch.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    rows = c.join(summ.select("id_orig_h", "chunk", "cont", "base"), ["id_orig_h", "chunk"])
-    rows = rows.withColumn("sid", F.col("base") + F.col("local_sid") - F.col("cont"))
-    return (rows.groupBy("id_orig_h", "sid")
-            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-                 F.count(F.lit(1)).alias("connections"),
-                 F.sum(total_bytes()).alias("bytes"),
-                 F.countDistinct("id_resp_h").alias("destinations"))
-            .drop("sid"))
-
-
-def approx_distinct_exact_small(df: DataFrame, key: list[str], value: str, out: str,
-                                rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
-    """HyperLogLog estimate of distinct ``value`` per key, made exact for small keys.
-
-    Keys whose estimate is under ``exact_below`` get an exact count from
-    their distinct (key, value) pairs, which are few by construction.
-    """
-    est = df.groupBy(*key).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select(*key)
-    exact = (df.select(*key, value).filter(F.col(value).isNotNull())
-             .join(small, key, "left_semi").distinct()
-             .groupBy(*key).agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, key, "left")
-            .select(*key, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(out)))
+    slot = F.floor(F.unix_micros("ts") / F.lit(max(gap_us, 1)))
+    c = one_per_uid(conn.select("uid", "ts", "id_orig_h", "id_resp_h", "orig_bytes", "resp_bytes"))
+    per_peer = (c.groupBy("id_orig_h", slot.alias("slot"), "id_resp_h")
+                .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n"),
+                     F.sum(total_bytes()).alias("b")))
+    in_order = Window.partitionBy("id_orig_h").orderBy("slot")
+    idle = F.unix_micros("first") - F.lag(F.unix_micros("last")).over(in_order)
+    slots = (per_peer.groupBy("id_orig_h", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+             .withColumn("opens", F.when(F.coalesce(idle > gap_us, F.lit(True)), F.col("first")))
+             .select("id_orig_h", "slot", F.max("opens").over(in_order).alias("session_start")))
+    return (per_peer.join(slots, ["id_orig_h", "slot"]).groupBy("id_orig_h", "session_start", "id_resp_h")
+            .agg(F.max("last").alias("last"), F.sum("n").alias("n"), F.sum("b").alias("b"))
+            .groupBy("id_orig_h", "session_start")
+            .agg(F.max("last").alias("session_end"), F.sum("n").alias("connections"), F.sum("b").alias("bytes"),
+                 F.count("id_resp_h").alias("destinations")))
 
 
 def approx_distinct_peers(conn: DataFrame) -> DataFrame:
-    """Estimated distinct destinations and ports per originator."""
-    peers = approx_distinct_exact_small(conn, ["id_orig_h"], "id_resp_h", "est_peers")
-    ports = approx_distinct_exact_small(conn, ["id_orig_h"], "id_resp_p", "est_ports")
-    return peers.join(ports, "id_orig_h", "full").select(
-        "id_orig_h", F.coalesce("est_peers", F.lit(0.0)).alias("est_peers"),
-        F.coalesce("est_ports", F.lit(0.0)).alias("est_ports"))
+    """Distinct destinations and ports per originator, counted in one scan.
+
+    Equal pairs are merged before they are shuffled and lie apart by both their
+    values, so an originator with most of the rows loads no single task.
+    """
+    return conn.groupBy("id_orig_h").agg(F.countDistinct("id_resp_h").cast("double").alias("est_peers"),
+                                         F.countDistinct("id_resp_p").cast("double").alias("est_ports"))
 
 
 def approx_duration_quantiles(conn: DataFrame, accuracy: int = 2000) -> DataFrame:

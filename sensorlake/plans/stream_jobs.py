@@ -7,7 +7,9 @@ second run finding nothing new) and returns the sink table's final content.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sensorlake.operators import detections
 from sensorlake.session import new_run_dir
 from sensorlake.streaming import streams as S
 
@@ -33,6 +35,15 @@ def _upsert(spark: SparkSession, df: DataFrame, label: str, keys: list[str], run
     return sink.read(spark, df.schema.simpleString()[len("struct<"):-1].replace(":", " "))
 
 
+def _totals(spark: SparkSession, df: DataFrame, label: str, runs: int = 2) -> DataFrame:
+    run = new_run_dir(spark, label)
+    sink = S.TotalsSink(f"{run}/out")
+    for _ in range(runs):
+        S.run_available(df.writeStream.outputMode("append").foreachBatch(sink.write_batch)
+                        .option("checkpointLocation", f"{run}/checkpoint"))
+    return sink.read(spark, df.schema)
+
+
 def live_conn_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     conn = S.read_table_stream(spark, _path(data_dir, "conn_log"))
     return _append(spark, S.live_conn_copy(conn), "live_conn_copy")
@@ -63,11 +74,15 @@ def stream_dns_query_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _upsert(spark, S.stream_dns_query_counts(dns), "dns_query_counts", ["query"])
 
 
-def stream_ssh_bruteforce(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ssh_bruteforce(spark: SparkSession, data_dir: str, window_s: int = 3600, threshold: int = 5,
+                          delay_s: int = 3600) -> DataFrame:
     ssh = S.read_table_stream(spark, _path(data_dir, "ssh_log"))
-    return _upsert(spark, S.stream_ssh_bruteforce(ssh), "ssh_bruteforce", ["window_start", "id_orig_h"])
+    failures = _totals(spark, S.failed_logins_once(ssh, window_s, delay_s), "ssh_bruteforce")
+    return detections.bruteforce_of(failures, window_s, threshold)
 
 
-def stream_sql_injection(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sql_injection(spark: SparkSession, data_dir: str, window_s: int = 3600, threshold: int = 5,
+                         delay_s: int = 3600) -> DataFrame:
     http = S.read_table_stream(spark, _path(data_dir, "http_log"))
-    return _upsert(spark, S.stream_sql_injection(http), "sql_injection", ["window_start", "role", "host"])
+    requests = _totals(spark, S.injections_once(http, window_s, delay_s), "sql_injection")
+    return requests.withColumnRenamed("n", "requests").filter(F.col("requests") >= threshold)

@@ -8,7 +8,9 @@ a restart neither repeats nor loses input. Two kinds of sink are used:
   row-level outputs such as copies and notices;
 * ``UpsertSink`` for aggregations in update mode: each micro-batch's changed
   rows are written to their own ``_batch`` partition (rewritten if that batch
-  is replayed after a failure), and readers take the newest row per key.
+  is replayed after a failure), and readers take the newest row per key;
+* ``TotalsSink`` for counts of rows that pass once: each micro-batch adds its own
+  counts in the same way, and readers sum them.
 
 Windowed counts are bounded by an event-time watermark, so their state holds
 only windows that can still change. The bounded runs here publish them in
@@ -23,8 +25,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sensorlake.functions.names import query_key
+from sensorlake.functions.timefn import tumbling_start
 from sensorlake.operators import detections
 from sensorlake.operators.detections import new_device_message, plaintext_http_message
 
@@ -106,6 +110,27 @@ class UpsertSink:
                 .select(*self.keys, *[F.col(f"_m.{v}").alias(v) for v in values]).select(*cols))
 
 
+class TotalsSink:
+    """Rows of an append-mode query counted by all their columns, over all batches."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias("n")).withColumn("_batch", F.lit(int(batch_id)).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_batch").parquet(self.path))
+
+    def read(self, spark: SparkSession, counted: StructType) -> DataFrame:
+        """``n``, the rows so far, for each combination of the columns ``counted``."""
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        schema = StructType([*counted.fields, StructField("n", LongType())])
+        if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.path).groupBy(*counted.names).agg(F.sum("n").alias("n"))
+
+
 def live_conn_copy(conn: DataFrame) -> DataFrame:
     """Connection rows as they arrive, unchanged."""
     return conn
@@ -148,35 +173,23 @@ def stream_dns_query_counts(dns: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count"), F.min("ts").alias("first_seen")))
 
 
-def stream_ssh_bruteforce(ssh: DataFrame, window_s: int = 3600, threshold: int = 5,
-                          delay_s: int = 3600) -> DataFrame:
-    """Failed-login counts per source and tumbling window, reported at ``threshold``.
+def failed_logins_once(ssh: DataFrame, window_s: int = 3600, delay_s: int = 3600) -> DataFrame:
+    """Window, source and target of each failed SSH login; repeated rows pass once.
 
-    Repeated rows are counted once through the set of their uids.
+    State is one small row per login, spread by uid, so a source that tries
+    very often loads no single task. The watermark removes it.
     """
-    f = ssh.filter(F.col("auth_success") == F.lit(False)).withWatermark("ts", f"{int(delay_s)} seconds")
-    g = (f.groupBy(F.window("ts", f"{int(window_s)} seconds"), "id_orig_h")
-         .agg(F.size(F.collect_set("uid")).cast("bigint").alias("failures"),
-              F.size(F.collect_set("id_resp_h")).cast("bigint").alias("targets")))
-    return (g.filter(F.col("failures") >= threshold)
-            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                    "id_orig_h", "failures", "targets"))
-
-
-def stream_sql_injection(http: DataFrame, window_s: int = 3600, threshold: int = 5,
-                         delay_s: int = 3600) -> DataFrame:
-    """Injection-like requests per attacker and victim and tumbling window."""
-    d = (http.filter(F.col("uri").isNotNull())
-         .withColumn("decoded_uri", detections.decode_uri(F.col("uri")))
-         .filter(F.col("decoded_uri").rlike("(?i)" + detections.SQL_INJECTION))
-         .withWatermark("ts", f"{int(delay_s)} seconds"))
-    roles = d.select("ts", F.struct("uid", "trans_depth").alias("req"), F.explode(F.array(
-        F.struct(F.lit("attacker").alias("role"), F.col("id_orig_h").alias("host")),
-        F.struct(F.lit("victim").alias("role"), F.col("id_resp_h").alias("host")))).alias("r"))
-    g = (roles.groupBy(F.window("ts", f"{int(window_s)} seconds"), "r.role", "r.host")
-         .agg(F.size(F.collect_set("req")).cast("bigint").alias("requests")))
-    return (g.filter(F.col("requests") >= threshold)
-            .select(F.col("window.start").alias("window_start"), "role", "host", "requests"))
+    return (ssh.filter(F.col("auth_success") == F.lit(False)).withWatermark("ts", f"{int(delay_s)} seconds")
+            .dropDuplicates(["uid", "ts"])
+            .select(tumbling_start(window_s).alias("window_start"), "id_orig_h", "id_resp_h"))
+
+
+def injections_once(http: DataFrame, window_s: int = 3600, delay_s: int = 3600) -> DataFrame:
+    """Window, role and host of both ends of each injection-like request; repeated rows pass once."""
+    flagged = (http.withColumn("decoded_uri", detections.decode_uri(F.col("uri")))
+               .filter(F.col("decoded_uri").rlike("(?i)" + detections.SQL_INJECTION))
+               .withWatermark("ts", f"{int(delay_s)} seconds").dropDuplicates(["uid", "trans_depth", "ts"]))
+    return detections.injection_roles(flagged, window_s)
 
 
 STREAM_RUN_BASE = 1 << 40
