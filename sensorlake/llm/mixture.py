@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: The mix has two to this power slots, whatever its size, and at most one more for each source.
-SLOT_BITS = 16
+#: Words in a slot, at most: a mix of any size changes its source this often.
+SLOT_WORDS = 4096
+#: Slots that are numbered in one task are two to this power, at most.
+STRETCH_BITS = 16
 #: Rows of a source that are laid end to end in one task.
 ROWS_PER_STRETCH = 20_000
 
@@ -51,13 +53,23 @@ def _slots(lines: DataFrame, point_bits: int) -> DataFrame:
     """`slot, slot_source, slot_block`: the source and block that each slot takes.
 
     `lines` holds `source` and the number of its `blocks`; all of them together fit into `point_bits` bits.
+    Slots are made and ranked in stretches, so a source with most of the mix is many tasks' work.
     """
     order = Window.orderBy(F.col("source").asc_nulls_last())
+    step = 1 << STRETCH_BITS
     ends = lines.select("source", "blocks", F.sum("blocks").over(order).alias("end"))
-    points = ends.select("source", F.explode(F.sequence(F.col("end") - F.col("blocks"), F.col("end") - 1)).alias("point"))
+    runs = ends.select("source", "end", F.explode(F.sequence(F.col("end") - F.col("blocks"), F.col("end") - 1, F.lit(step))).alias("from"))
+    runs = runs.repartition((1 << point_bits) // (step << 4) + 1, "from")
+    points = runs.select("source", F.explode(F.sequence("from", F.least(F.col("from") + step, "end") - 1)).alias("point"))
     slot = F.conv(F.reverse(F.lpad(F.bin("point"), point_bits, "0")), 2, 10).cast("long")
-    block = F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1
-    return points.withColumn("slot", slot).select("slot", F.col("source").alias("slot_source"), block.cast("long").alias("slot_block"))
+    slots = points.select("source", slot.alias("slot")).withColumn("stretch", F.shiftright("slot", STRETCH_BITS))
+    earlier = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = slots.groupBy("source", "stretch").agg(F.count(F.lit(1)).alias("n")).select(
+        F.col("source").alias("slot_source"), F.col("stretch").alias("in_stretch"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
+    )
+    rank = F.row_number().over(Window.partitionBy("source", "stretch").orderBy("slot")) - 1
+    same = F.col("source").eqNullSafe(F.col("slot_source")) & (F.col("stretch") == F.col("in_stretch"))
+    return slots.withColumn("rank", rank).join(before, same).select("slot", "slot_source", (F.col("before") + F.col("rank")).alias("slot_block"))
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:
@@ -96,7 +108,7 @@ def _laid_out(sized: DataFrame, lines: DataFrame, seed: int) -> DataFrame:
 
 
 def mix_sources(
-    sized: DataFrame, weight: Column, most_repeats: int = 3, slot_bits: int = SLOT_BITS, seed: int = 1
+    sized: DataFrame, weight: Column, most_repeats: int = 3, slot_words: int = SLOT_WORDS, seed: int = 1
 ) -> tuple[DataFrame, DataFrame]:
     """The mix as pieces of documents, and the sources' targets.
 
@@ -113,10 +125,9 @@ def mix_sources(
     targets = source_targets(sizes.withColumn("source_number", number).withColumn("weight", weight), most_repeats)
     targets = targets.drop("source_number").checkpoint()
     total, sources = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0)), F.count(F.lit(1))).first()
-    slot_words = max(1, -(-total // (1 << slot_bits)))
     lines = targets.select("source", "source_size", F.round("target").cast("long").alias("line")).where("line > 0")
     lines = lines.withColumn("blocks", F.ceil(F.col("line") / slot_words))
-    slots = _slots(lines, ((1 << slot_bits) + 2 * sources).bit_length())
+    slots = _slots(lines, (total // slot_words + 2 * sources + 1).bit_length())
 
     passes = F.explode(F.sequence(F.lit(0), F.expr("(line - 1 - begin) div source_size"))).alias("pass")
     laid = _laid_out(sized, lines, seed).where("begin < line")
@@ -137,7 +148,16 @@ def mix_sources(
 def mixed_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """The mix itself: `slot, place, pass, doc_id, source, text`, each piece with the white space after its words."""
     texts = docs.groupBy("doc_id", F.xxhash64("text").alias("text_key")).agg(F.first("text").alias("text"))
+    piece = F.struct("slot", "place", "pass", "source", F.col("first_word").cast("int").alias("first"), F.col("words").cast("int").alias("n"))
+    of_text = pieces.groupBy("doc_id", "text_key").agg(F.collect_list(piece).alias("pieces"))
     words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    piece = F.array_join(F.slice(words, F.col("first_word").cast("int") + 1, F.col("words").cast("int")), "")
-    same = pieces.doc_id.eqNullSafe(texts.doc_id) & (pieces.text_key == texts.text_key)
-    return pieces.join(texts, same).select("slot", "place", "pass", pieces.doc_id, "source", piece.alias("text"))
+
+    def cut(split: Column) -> Column:
+        text = lambda p: F.array_join(F.slice(split, p["first"] + 1, p["n"]), "")
+        return F.transform("pieces", lambda p: F.struct(*[p[c].alias(c) for c in ("slot", "place", "pass", "source")], text(p).alias("text")))
+
+    # As an array's only element, a text is split once for all its pieces.
+    cuts = F.flatten(F.transform(F.array(words), cut))
+    same = of_text.doc_id.eqNullSafe(texts.doc_id) & (of_text.text_key == texts.text_key)
+    out = of_text.join(texts, same).select(of_text.doc_id, F.explode(cuts).alias("cut"))
+    return out.select("cut.slot", "cut.place", "cut.pass", "doc_id", "cut.source", "cut.text")

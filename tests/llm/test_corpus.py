@@ -170,13 +170,23 @@ def test_small_sources_meet_their_targets(spark):
     sizes = {"a": 40_000, "b": 7, "c": 150, "d": 1300, "e": 20_000}
     docs = [(i, "w " * min(90, n - at), s) for s, n in sizes.items() for i, at in enumerate(range(0, n, 90))]
     sized = mixture.sized_documents(spark.createDataFrame(docs, "doc_id long, text string, source string"))
-    pieces, targets = mixture.mix_sources(sized, F.col("source_number") % 3 + 1, slot_bits=6)
+    pieces, targets = mixture.mix_sources(sized, F.col("source_number") % 3 + 1, slot_words=1000)
     taken = {r.source: r.taken for r in pieces.groupBy("source").agg(F.sum("words").alias("taken")).collect()}
     assert all(abs(taken[t.source] - t.target) <= 0.5 for t in targets.collect())
     by_row = pieces.groupBy("row", "size").agg(F.sum("words").alias("taken"), F.min("words").alias("least"))
     assert by_row.where("taken > 3 * size or least < 1").count() == 0
     slots = [r.slot for r in pieces.select("slot", "source").distinct().collect()]
-    assert len(slots) == len(set(slots)) <= 64 + len(sizes)
+    assert len(slots) == len(set(slots)) <= sum(sizes.values()) / 1000 + len(sizes)
+
+
+def test_slots_ranked_in_stretches(spark, monkeypatch):
+    """Each source's blocks take its slots in order, also where these fill many stretches."""
+    monkeypatch.setattr(mixture, "STRETCH_BITS", 3)
+    lines = spark.createDataFrame([("a", 50), (None, 30), ("b", 1)], "source string, blocks long")
+    found: dict[str | None, list] = {}
+    for r in sorted(mixture._slots(lines, 7).collect()):
+        found.setdefault(r.slot_source, []).append(r.slot_block)
+    assert found == {"a": [*range(50)], "b": [0], None: [*range(30)]}
 
 
 def test_mixed_texts_keep_every_character(spark):
