@@ -48,9 +48,9 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document, those inside passages of benchmark items, and a digest of these items' ids."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
-    found = docs.select("doc_id", benchmark.find_items(docs, load(spark, data_dir, "benchmark")).alias("found"))
+    found = benchmark.find_items(docs, load(spark, data_dir, "benchmark"))
     return found.select(
-        "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+        "doc.doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"),
     )
 

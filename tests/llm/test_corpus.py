@@ -145,9 +145,11 @@ def test_benchmark_overlap(spark, docs, rows):
                         hit.update(range(at, at + len(run)))
                         found.add(str(item))
         want[i, len(w), len(hit), tuple(sorted(found))] += 1
-    got = docs.select("doc_id", benchmark_overlap.find_items(docs, table).alias("f")).select("doc_id", "f.*")
-    assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in got.collect()) == want
-    assert docs.select(benchmark_overlap.find_items(docs, table.limit(0))["n_hit"].alias("n")).agg(F.max("n")).first()[0] == 0
+    for block_bytes in (benchmark_overlap.BLOCK_BYTES, 60):  # all items at once, or a few at a time
+        got = benchmark_overlap.find_items(docs, table.union(table), block_bytes=block_bytes).select("doc.doc_id", "found.*")
+        assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in got.collect()) == want
+    assert benchmark_overlap.find_items(docs, table.limit(0)).agg(F.max("found.n_hit")).first()[0] == 0
+    assert benchmark_overlap.find_items(docs.limit(0), table).count() == 0
 
 
 def test_mixture(spark, docs, empty):
