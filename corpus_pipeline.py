@@ -37,7 +37,7 @@ def dissimilar_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def clean_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of an item in `benchmark`."""
     found = benchmark_overlap.find_items(docs, load(spark, data_dir, "benchmark"))
-    return docs.where(found["n_hit"] == 0)
+    return found.where("found.n_hit = 0").select("doc.*")
 
 
 def mixed_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
