@@ -7,11 +7,13 @@ a restart neither repeats nor loses input. Two kinds of sink are used:
 * append-only Parquet file sinks (exactly once through the checkpoint) for
   row-level outputs such as copies and notices;
 * ``UpsertSink`` for aggregations in update mode: each micro-batch's changed
-  rows are written to their own ``_batch`` partition (rewritten if that batch
-  is replayed after a failure), and readers take the newest row per key;
+  rows are written to their own folder (rewritten if that batch is replayed
+  after a failure), and readers take the newest row per key;
 * ``TotalsSink`` for counts of rows that pass once: each micro-batch adds its own
   counts in the same way, and readers sum them.
 
+Both merge their batches' folders as they grow in number.
+
 Windowed counts are bounded by an event-time watermark, so their state holds
 only windows that can still change. The bounded runs here publish them in
 update mode, because a bounded run has no later event to close its last
@@ -84,51 +86,94 @@ def run_available(writer: DataStreamWriter) -> None:
         raise RuntimeError(str(q.exception()))
 
 
-class UpsertSink:
+#: So many batches, and so many merged ones, are merged into one.
+MERGED_BATCHES = 16
+
+
+class _BatchFolders:
+    """One table folder per micro-batch, merged step by step.
+
+    After every ``MERGED_BATCHES`` batches these are merged into one more folder, after
+    as many of those again, and so on. Readers take the merged folders, so their number
+    grows only with the logarithm of the batches. A replayed batch writes the
+    same folders again; a folder counts once it is complete.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def _folder(self, level: int, number: int) -> str:
+        return f"{self.path}/{level}-{number}"
+
+    def _save(self, rows: DataFrame, batch_id: int) -> None:
+        level, number = 0, int(batch_id)
+        rows.write.mode("overwrite").parquet(self._folder(level, number))
+        while (number + 1) % MERGED_BATCHES == 0:
+            parts = [self._folder(level, i) for i in range(number + 1 - MERGED_BATCHES, number + 1)]
+            level, number = level + 1, number // MERGED_BATCHES
+            merged = self._merge(rows.sparkSession.read.schema(rows.schema).parquet(*parts))
+            merged.write.mode("overwrite").parquet(self._folder(level, number))
+
+    def folders(self, spark: SparkSession) -> list[str]:
+        """The fewest complete folders that hold all batches up to the last one."""
+        jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+        def complete(level: int, number: int) -> bool:
+            mark = jvm.org.apache.hadoop.fs.Path(self._folder(level, number) + "/_SUCCESS")
+            return mark.getFileSystem(conf).exists(mark)
+
+        level, number, found = 0, 0, []
+        while complete(level + 1, 0):
+            level += 1
+        while level >= 0:
+            if complete(level, number):
+                found.append(self._folder(level, number))
+                number += 1
+            else:
+                level, number = level - 1, number * MERGED_BATCHES
+        return found
+
+
+class UpsertSink(_BatchFolders):
     """Keyed results of an update-mode query, newest row per key wins."""
 
     def __init__(self, path: str, keys: list[str]):
-        self.path = path.rstrip("/")
+        super().__init__(path)
         self.keys = keys
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("_batch", F.lit(int(batch_id)).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_batch").parquet(self.path))
+        self._save(batch.withColumn("_batch", F.lit(int(batch_id)).cast("bigint")), batch_id)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in self.keys and c != "_batch"]
+        newest = F.max(F.struct("_batch", *values)).alias("_m")
+        return rows.groupBy(*self.keys).agg(newest).select(*self.keys, "_m.*").select(*rows.columns)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """Current table: one row per key from the newest batch holding it."""
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        folders = self.folders(spark)
+        if not folders:
             return spark.createDataFrame([], schema)
-        df = spark.read.schema(f"{schema}, _batch bigint").parquet(self.path)
-        values = [c for c in df.columns if c not in self.keys and c != "_batch"]
-        newest = F.max(F.struct("_batch", *values)).alias("_m")
-        cols = spark.createDataFrame([], schema).columns
-        return (df.groupBy(*self.keys).agg(newest)
-                .select(*self.keys, *[F.col(f"_m.{v}").alias(v) for v in values]).select(*cols))
+        return self._merge(spark.read.schema(f"{schema}, _batch bigint").parquet(*folders)).drop("_batch")
 
 
-class TotalsSink:
+class TotalsSink(_BatchFolders):
     """Rows of an append-mode query counted by all their columns, over all batches."""
 
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias("n")).withColumn("_batch", F.lit(int(batch_id)).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_batch").parquet(self.path))
+        self._save(batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias("n")), batch_id)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*[c for c in rows.columns if c != "n"]).agg(F.sum("n").alias("n"))
 
     def read(self, spark: SparkSession, counted: StructType) -> DataFrame:
         """``n``, the rows so far, for each combination of the columns ``counted``."""
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
         schema = StructType([*counted.fields, StructField("n", LongType())])
-        if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self.path).groupBy(*counted.names).agg(F.sum("n").alias("n"))
+        folders = self.folders(spark)
+        return self._merge(spark.read.schema(schema).parquet(*folders)) if folders else spark.createDataFrame([], schema)
 
 
 def live_conn_copy(conn: DataFrame) -> DataFrame:
