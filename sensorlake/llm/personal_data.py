@@ -7,7 +7,7 @@ without its plus sign or a spelled-out mail address. Boosted trees score each
 proposal by its format and its surroundings, and those above a threshold,
 calibrated to a precision for each kind, are reported as well.
 
-The model is learnt from the texts themselves. Positive examples are what the
+The model is learnt from every example in the texts themselves. Positive ones are what the
 rules find, as it stands and rewritten in forms that people also use. Negative
 ones are surely no personal data: numbers that fail their check, dates, amounts
 and times, found in the texts or written with the same surroundings. Other proposals
@@ -18,17 +18,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from math import isqrt
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-#: Examples from which the model is learnt, about, and the precision at which thresholds are set.
-SAMPLE_EXAMPLES = 20_000
+#: The precision at which thresholds are set.
 PRECISION = 0.98
 PROPOSED, RULE, REWRITTEN, NONE = 0, 1, 2, 3
 
@@ -180,34 +180,33 @@ def candidates(docs: DataFrame, text: str = "text"):
 
 def _with_score(spans: DataFrame, model: GBTClassificationModel) -> DataFrame:
     scored = model.transform(spans.withColumn("vector", array_to_vector("features")))
-    # equal sums of trees may differ in their last bits, which must not decide at a threshold
-    return scored.withColumn("score", F.round(vector_to_array("probability")[1], 9))
+    # equal sums of trees may differ in their last bits, which must not decide at a threshold;
+    # six decimals also bound how many scores there are to choose a threshold from
+    return scored.withColumn("score", F.round(vector_to_array("probability")[1], 6))
 
 
-def learn(spans: DataFrame, sample_examples: int = SAMPLE_EXAMPLES, precision: float = PRECISION) -> tuple[GBTClassificationModel, dict[int, float]] | None:
+def learn(spans: DataFrame, precision: float = PRECISION) -> tuple[GBTClassificationModel, dict[int, float]] | None:
     """The model, and for each kind the least score at which rewritten examples held back reach `precision`.
 
-    `spans` holds candidates, one a row. None if they don't include both positive and negative examples.
+    `spans` holds candidates, one a row. Every example counts: equal ones are fitted once, with their number
+    as weight. None if the examples don't include both positive and negative ones.
     """
-    examples = spans.where(F.col("role") != PROPOSED).select("kind", "role", "features", (F.col("role") != NONE).cast("double").alias("label"))
-    share = min(1.0, sample_examples / max(examples.count(), 1))
-    part = F.pmod(F.xxhash64("kind", "features"), F.lit(1_000_000))
-    examples = examples.where(part < int(share * 1_000_000)).withColumn("held", F.pmod(F.xxhash64("features", F.lit(1)), F.lit(10)) < 3)
-    examples = examples.orderBy("label", "kind", "features").coalesce(1).checkpoint()
+    examples = spans.where(F.col("role") != PROPOSED).groupBy("kind", "role", "features").agg(F.count("*").alias("n"))
+    examples = examples.withColumn("label", (F.col("role") != NONE).cast("double")).withColumn("held", F.pmod(F.xxhash64("features", F.lit(1)), F.lit(10)) < 3)
+    examples = examples.sortWithinPartitions("label", "kind", "role", "features").checkpoint()
     fitting = examples.where("not held").withColumn("vector", array_to_vector("features"))
-    if fitting.select("label").distinct().count() < 2:
+    different, labels = fitting.agg(F.count("*"), F.countDistinct("label")).first()
+    if labels < 2:
         return None
-    trees = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=15, maxDepth=3, seed=1)
+    # Spark looks for places to split in at most maxBins ** 2 rows, so this many bins let it see them all
+    bins = max(32, isqrt(different) + 1)
+    trees = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="n", maxBins=bins, maxIter=15, maxDepth=3, seed=1)
     model = trees.fit(fitting)
-    thresholds = {}
-    held = _with_score(examples.where("held").where(F.col("role") != RULE), model).select("kind", "score", "label").toPandas().sort_values("score", ascending=False)
-    for kind, rows in held.groupby("kind"):
-        right = rows.label.cumsum() / range(1, len(rows) + 1)
-        last_of_score = rows.score != rows.score.shift(-1)
-        good = rows.score[(right >= precision) & last_of_score]
-        if len(good):
-            thresholds[int(kind)] = max(0.5, float(good.min()))
-    return model, thresholds
+    held = _with_score(examples.where("held").where(F.col("role") != RULE), model)
+    scores = held.groupBy("kind", "score").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("right"))
+    down = Window.partitionBy("kind").orderBy(F.desc("score"))
+    reached = scores.withColumn("precision", F.sum("right").over(down) / F.sum("n").over(down)).where(F.col("precision") >= precision)
+    return model, {r.kind: max(0.5, r.least) for r in reached.groupBy("kind").agg(F.min("score").alias("least")).collect()}
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:

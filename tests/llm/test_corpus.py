@@ -276,6 +276,31 @@ def test_personal_data_in_other_forms(spark):
     assert found[0] >= 180 and found[3] >= 180 and found[None] == 0
 
 
+def test_personal_data_learns_from_every_example(spark):
+    """However often forms repeat, none is left out when the model and the thresholds are set."""
+    form = F.col("id") % 150
+    forms = spark.range(1_000_000).select(
+        F.lit(3).alias("kind"), F.when(form % 30 < 15, personal_data.REWRITTEN).otherwise(personal_data.NONE).alias("role"),
+        F.array((form % 30).cast("double"), F.floor(form / 30).cast("double")).alias("features"),
+    )
+    model, thresholds = personal_data.learn(forms)
+    scored = personal_data._with_score(forms.distinct(), model).collect()
+    assert len(scored) == 150 and {r.role == personal_data.REWRITTEN for r in scored} == {True, False}
+    assert all((r.score >= thresholds[3]) == (r.role == personal_data.REWRITTEN) for r in scored)
+
+
+def test_personal_data_counts_repeated_examples(spark):
+    """The precision behind a threshold is that of all examples held back, however often each form occurs."""
+    def threshold(wrong: int) -> float | None:
+        # the second value doesn't separate, so one score stands for both labels
+        rows = [(0, role, [0.0, float(i)], n) for i in range(40) for role, n in ((personal_data.REWRITTEN, 1000), (personal_data.NONE, wrong))]
+        examples = spark.createDataFrame(rows, "kind int, role int, features array<double>, n int")
+        learnt = personal_data.learn(examples.select("kind", "role", "features", F.explode(F.sequence(F.lit(1), "n"))))
+        return learnt[1].get(0)
+
+    assert threshold(10) is not None and threshold(30) is None
+
+
 def test_preferences(spark):
     a, b, c = ("user", "hi"), ("assistant", "hello"), ("assistant", None)
     pairs = [(1, [a, b, a, b], [a, b, a, c]), (2, [a], [a]), (3, None, [a, b]), (4, [b], [a]), (5, [a, c], [a, c, b])]
